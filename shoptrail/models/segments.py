@@ -41,7 +41,9 @@ def shopper_segments(actions: DataFrame, segments: int = 5, restarts: int = 3) -
     features = [F.log("action_count"), *map(F.col, SHARE_COLUMNS)]
     point = array_to_vector(F.array(*standard_scores(profiles, features)))
     points = profiles.withColumn("features", point)
-    fits = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(restarts)]
+    # The default solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, maxIter=50, tol=0.01, solver="row")
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(restarts)]
     best = min(fits, key=lambda model: model.summary.trainingCost)
     segment_no = (F.col("prediction") + 1).cast("long")
     return best.transform(points).select(*profiles.columns, segment_no.alias("segment_no"))

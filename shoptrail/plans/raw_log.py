@@ -33,6 +33,7 @@ def top_categories_pivoted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_CATEGORIES_SQL = f"{LINE_VIEWS} SELECT * FROM league WHERE category_rank <= 10"
+TOP_CATEGORIES_PIVOTED_SQL = TOP_CATEGORIES_SQL
 
 
 def top_category_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_action_log(spark, _restored_log(spark, data_dir), _output(spark))
 
 
-PARSED_ACTIONS_SQL = f"{LINE_VIEWS} SELECT * FROM parsed"
+PARSE_ACTIONS_SQL = f"{LINE_VIEWS} SELECT * FROM parsed"
+INGEST_ACTION_LOG_SQL = PARSE_ACTIONS_SQL
 
 
 def strict_log_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,13 +41,14 @@ def _origin(path: Column) -> tuple[Column, Column]:
 def list_log_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, path)`` of the files and segments under ``path``, without opening any.
 
-    A name that was delivered to several folders is listed once.
+    A name that was delivered to several folders is listed once. Readers take paths as globs, so
+    the characters that are special in a glob come escaped.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return (
         found.select(*_origin(F.col("_metadata.file_path")), "path")
         .groupBy("file_name", "first_line")
-        .agg(F.min("path").alias("path"))
+        .agg(F.regexp_replace(F.min("path"), r"[*?\[\]{}\\]", r"\\$0").alias("path"))
         .drop("first_line")
     )
 
