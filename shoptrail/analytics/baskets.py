@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_order, product_ids
 from shoptrail.operators.pairs import frequent_pairs
 from shoptrail.operators.support import Support
-from shoptrail.storage.scratch import materialize, materialize_measuring
+from shoptrail.session import shuffle_partitions
+from shoptrail.storage.scratch import materialize
 
 CATEGORY_SET_SUPPORT = Support(at_least=5, one_in=500)
 
 
-def _baskets(actions: DataFrame, items: Column) -> tuple[DataFrame, int]:
-    """The distinct ``items`` of every order that has any, and the number of those orders."""
+def _baskets(actions: DataFrame, items: Column) -> DataFrame:
+    """The distinct ``items`` of every order that has any."""
     baskets = actions.filter(is_order()).select(F.array_distinct(items).alias("items"))
-    return materialize_measuring(baskets.filter(F.size("items") > 0), F.count("*"))
+    return materialize(baskets.filter(F.size("items") > 0))
 
 
 def products_ordered_together(actions: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share ``min_orders`` orders, with their lift over pure chance."""
-    baskets, basket_count = _baskets(actions, product_ids("order_product_ids"))
+    baskets = _baskets(actions, product_ids("order_product_ids"))
+    basket_count = baskets.count()
     totals = materialize(
         baskets.select(F.explode("items").alias("item"))
         .groupBy("item")
@@ -42,12 +44,12 @@ def frequent_category_sets(
     actions: DataFrame, support: Support = CATEGORY_SET_SUPPORT
 ) -> DataFrame:
     """All sets of categories, of any size, that many orders hold, by parallel FP-growth."""
-    tokens = F.array_remove(F.split("order_category_ids", ","), "")
-    baskets, basket_count = _baskets(actions, tokens)
+    baskets = _baskets(actions, F.array_remove(F.split("order_category_ids", ","), ""))
+    basket_count = baskets.count()
     min_baskets = support.among(basket_count)
     # FP-growth takes a fraction and rounds up, so half a basket less lands exactly on the count.
     min_share = (min_baskets - 0.5) / max(basket_count, min_baskets)
-    partitions = int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(actions.sparkSession)
     model = FPGrowth(itemsCol="items", minSupport=min_share, numPartitions=partitions).fit(baskets)
     return model.freqItemsets.filter(F.col("freq") >= min_baskets).select(
         F.array_join(F.sort_array("items"), ",").alias("category_list"),

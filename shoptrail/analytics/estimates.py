@@ -15,32 +15,47 @@ SKETCH_BITS = 14
 # A quantile's place is off by at most one in this many rows.
 QUANTILE_ACCURACY = 10_000
 
+_TASKS_PER_MERGE = 1_000
+
+
+def _merge_group() -> Column:
+    """A first grouping key that merges sketches in two levels.
+
+    Each scan task makes a sketch per key. Without this, one task would merge all those of a key.
+    """
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("merge_group")
+
 
 def _signed_in_user() -> Column:
     return F.when(is_signed_in(), F.col("user_id"))
 
 
-def _distinct_count(sketch: Column) -> Column:
-    """Read a HyperLogLog sketch.
+def _distinct_count(sketches: Column) -> Column:
+    """An aggregate that merges HyperLogLog sketches and reads the result.
 
     A sketch that was never merged uses an estimator that depends on the order of its input.
     Merging it with itself makes the estimate depend on the set of values alone.
     """
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
 
 def category_reach(actions: DataFrame) -> DataFrame:
     """Each category's exact clicks, and estimates of the users and sessions that made them."""
-    # Sessions are hashed first, because a sketch would ignore the empty id.
-    sessions = F.hll_sketch_agg(F.xxhash64("session_id"), SKETCH_BITS)
-    users = F.hll_sketch_agg(_signed_in_user(), SKETCH_BITS)
     return (
         click_actions(actions)
+        .groupBy("category_id", _merge_group())
+        .agg(
+            F.count("*").alias("clicks"),
+            F.hll_sketch_agg(_signed_in_user(), SKETCH_BITS).alias("users"),
+            # Sessions are hashed first, because a sketch would ignore the empty id.
+            F.hll_sketch_agg(F.xxhash64("session_id"), SKETCH_BITS).alias("sessions"),
+        )
         .groupBy("category_id")
         .agg(
-            F.count("*").alias("click_count"),
-            _distinct_count(users).alias("user_estimate"),
-            _distinct_count(sessions).alias("session_estimate"),
+            F.sum("clicks").alias("click_count"),
+            _distinct_count(F.col("users")).alias("user_estimate"),
+            _distinct_count(F.col("sessions")).alias("session_estimate"),
         )
     )
 
@@ -49,27 +64,24 @@ def daily_user_sketches(actions: DataFrame) -> DataFrame:
     """A summary per day, of at most 16 kB, from which the users of any period can be estimated."""
     return (
         timed_actions(actions.filter(is_signed_in()))
-        .groupBy(F.col("acted_at").cast("date").alias("action_day"))
-        .agg(
-            F.count("*").alias("action_count"),
-            F.hll_sketch_agg("user_id", SKETCH_BITS).alias("user_sketch"),
-        )
+        .groupBy(F.col("acted_at").cast("date").alias("action_day"), _merge_group())
+        .agg(F.count("*").alias("actions"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+        .groupBy("action_day")
+        .agg(F.sum("actions").alias("action_count"), F.hll_union_agg("users").alias("user_sketch"))
     )
 
 
 def active_users_between(sketches: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """One row with the estimated ``active_users`` of a period, both days included."""
     period = sketches.filter(F.col("action_day").between(first_day, last_day))
-    return period.agg(_distinct_count(F.hll_union_agg("user_sketch")).alias("active_users"))
+    return period.agg(_distinct_count(F.col("user_sketch")).alias("active_users"))
 
 
 def rolling_active_users(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """For each day with a summary, ``users_<n>d``: the users of the n days that end on it."""
     age = F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1)))
     estimates = [
-        _distinct_count(F.hll_union_agg(F.when(F.col("age") < span, F.col("user_sketch")))).alias(
-            f"users_{span}d"
-        )
+        _distinct_count(F.when(F.col("age") < span, F.col("user_sketch"))).alias(f"users_{span}d")
         for span in spans
     ]
     own_actions = F.sum(F.when(F.col("age") == 0, F.col("action_count")))
@@ -90,8 +102,10 @@ def category_audience_overlap(actions: DataFrame, n: int = 10) -> DataFrame:
     top = clicks.groupBy("category_id").count().orderBy(F.desc("count"), "category_id").limit(n)
     audiences = (
         clicks_in_categories(clicks, top)
-        .groupBy("category_id")
+        .groupBy("category_id", _merge_group())
         .agg(F.theta_sketch_agg(_signed_in_user(), SKETCH_BITS).alias("users"))
+        .groupBy("category_id")
+        .agg(F.theta_union_agg("users", SKETCH_BITS).alias("users"))
     )
     later = Window.orderBy("category_id").rowsBetween(1, n)
     pairs = audiences.withColumn(
@@ -129,11 +143,17 @@ def frequent_search_terms(actions: DataFrame, one_in: int = 500) -> DataFrame:
     Terms of half that share or less are never returned. The sketch tracks enough terms to be off by
     under a quarter of the share, and the cut lies midway between the two limits.
     """
-    leaders = F.expr(f"approx_top_k(term, {2 * one_in}, {20 * one_in})")
+    tracked, listed = 20 * one_in, 2 * one_in
+    sketch = F.expr(f"approx_top_k_accumulate(term, {tracked})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
         actions.filter(is_search())
         .select(normalized_keyword().alias("term"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_searches"))
+        .groupBy(_merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("searches"))
+        # Without a key, even a task with no rows would combine its sketches, and fail on that.
+        .groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("searches").alias("total_searches"))
         .select(F.inline("leaders").alias("term", "search_estimate"), "total_searches")
         .filter(4 * one_in * F.col("search_estimate") >= 3 * F.col("total_searches"))
     )

@@ -7,7 +7,7 @@ from shoptrail.analytics.actions import SESSION_ORDER, in_sessions
 from shoptrail.analytics.categories import category_mentions
 from shoptrail.operators.sequences import Sequences
 from shoptrail.operators.subsequences import matched_depths
-from shoptrail.storage.scratch import materialize_measuring
+from shoptrail.storage.scratch import materialize
 
 
 def category_purchase_funnel(actions: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def category_purchase_funnel(actions: DataFrame) -> DataFrame:
 
 def ordered_page_funnel(actions: DataFrame, paths: DataFrame) -> DataFrame:
     """For each step of each path, the sessions that reach it in order, with detours allowed."""
-    on_paths = actions.join(paths.select("page_id").distinct(), "page_id", "left_semi")
+    on_paths = actions.join(paths, "page_id", "left_semi")
     endings = (
         matched_depths(on_paths, "session_id", SESSION_ORDER, "page_id", _path_patterns(paths))
         .groupBy("pattern_id", "depth")
@@ -55,8 +55,9 @@ def direct_page_funnel(actions: DataFrame, paths: DataFrame) -> DataFrame:
     Every action on a path's first page starts a run, whose depth is the number of pages in which
     the path and the session agree from there on.
     """
-    patterns, longest = materialize_measuring(_path_patterns(paths), F.max(F.size("pattern")))
-    ahead = in_sessions(actions, "page_id").with_upcoming("page_id", longest or 1, "upcoming").rows
+    patterns = materialize(_path_patterns(paths))
+    longest = patterns.agg(F.max(F.size("pattern"))).first()[0] or 1
+    ahead = in_sessions(actions, "page_id").with_upcoming("page_id", longest, "upcoming").rows
     walked = F.concat(F.array("page_id"), "upcoming")
     agreement = F.zip_with("pattern", walked, lambda wanted, seen: wanted.eqNullSafe(seen))
     depth = F.array_position(F.array_append(agreement, False), False) - 1

@@ -15,7 +15,7 @@ from shoptrail.functions.actions import clicked_category, is_signed_in
 from shoptrail.operators.joins import join_per_key
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.sequences import Sequences
-from shoptrail.storage.scratch import materialize, materialize_measuring
+from shoptrail.storage.scratch import materialize
 
 _WHOLE_SHOP = "all"
 
@@ -26,9 +26,7 @@ def recommend_products(actions: DataFrame, k: int = 10, prior_products: float =
     A user's own taste outweighs the crowd's once they have clicked ``prior_products`` products.
     """
     clicks = with_markers(product_clicks(actions.filter(is_signed_in())))
-    seen, seen_count = materialize_measuring(
-        clicks.select("user_id", "product_id").distinct(), F.count("*")
-    )
+    seen = materialize(clicks.select("user_id", "product_id").distinct())
     shelves = materialize(_shelves(clicks, seen))
     seen_on_shelves = materialize(
         seen.join(shelves, "product_id").select("user_id", "shelf", "shelf_rank")
@@ -38,7 +36,7 @@ def recommend_products(actions: DataFrame, k: int = 10, prior_products: float =
         .groupBy("user_id", F.col("shelf").alias("category_id"))
         .agg(F.count("*").alias("own_products"))
     )
-    expected = prior_products * F.col("category_clickers") / max(seen_count, 1)
+    expected = prior_products * F.col("category_clickers") / max(seen.count(), 1)
     score = F.col("clickers") * (1 + F.coalesce("own_products", F.lit(0)) / expected)
     candidates = (
         _first_unseen_ranks(seen_on_shelves, k)

@@ -59,22 +59,22 @@ def _session_measures(actions: DataFrame) -> DataFrame:
     moves = materialize(_session_moves(actions))
     hops = (
         moves.filter(F.col("to_page").isNotNull())
-        .groupBy("page_id", "to_page")
-        .agg(F.count("*").alias("hop_count"))
+        .groupBy("from_page", "to_page")
+        .agg(F.sum("move_count").alias("hop_count"))
     )
-    departures = hops.groupBy("page_id").agg(F.sum("hop_count").alias("departures"))
-    surprises = join_per_key(hops, departures, "page_id").select(
-        "page_id", "to_page", F.log(F.col("departures") / F.col("hop_count")).alias("surprise")
+    departures = hops.groupBy("from_page").agg(F.sum("hop_count").alias("departures"))
+    surprises = join_per_key(hops, departures, "from_page").select(
+        "from_page", "to_page", F.log(F.col("departures") / F.col("hop_count")).alias("surprise")
     )
     return (
-        moves.join(surprises, ["page_id", "to_page"], "left")
+        join_per_key(moves, surprises, ["from_page", "to_page"], "left")
         .groupBy("session_id")
         .agg(
-            F.count("*").alias("action_count"),
-            F.count("haste").alias("timed_hops"),
+            F.sum("move_count").alias("action_count"),
+            F.sum("timed_hops").alias("timed_hops"),
             F.sum("haste").alias("haste"),
-            F.count("surprise").alias("hops"),
-            F.sum("surprise").alias("surprise"),
+            (F.sum("move_count") - 1).alias("hops"),
+            F.sum(F.col("move_count") * F.col("surprise")).alias("surprise"),
             F.max("basket").alias("largest_basket"),
             F.sum("payment_balance").alias("surplus_payments"),
         )
@@ -82,6 +82,7 @@ def _session_measures(actions: DataFrame) -> DataFrame:
 
 
 def _session_moves(actions: DataFrame) -> DataFrame:
+    """Each session's actions, summed up by their page and the next action's page."""
     basket = F.when(is_order() | is_pay(), F.array_size(mentioned_products()))
     rows = actions.withColumns(
         {
@@ -90,12 +91,20 @@ def _session_moves(actions: DataFrame) -> DataFrame:
             "stop": F.struct("page_id", strict_timestamp(F.col("action_time")).alias("at")),
         }
     )
-    moves = in_sessions(rows, "stop", "basket", "payment_balance").with_next("stop", "next_stop")
-    return moves.rows.select(
-        "session_id",
-        "stop.page_id",
-        F.col("next_stop.page_id").alias("to_page"),
-        (-F.log1p(seconds_between(F.col("stop.at"), F.col("next_stop.at")))).alias("haste"),
-        "basket",
-        "payment_balance",
+    haste = -F.log1p(seconds_between(F.col("stop.at"), F.col("next_stop.at")))
+    return (
+        in_sessions(rows, "stop", "basket", "payment_balance")
+        .with_next("stop", "next_stop")
+        .rows.groupBy(
+            "session_id",
+            F.col("stop.page_id").alias("from_page"),
+            F.col("next_stop.page_id").alias("to_page"),
+        )
+        .agg(
+            F.count("*").alias("move_count"),
+            F.count(haste).alias("timed_hops"),
+            F.sum(haste).alias("haste"),
+            F.max("basket").alias("basket"),
+            F.sum("payment_balance").alias("payment_balance"),
+        )
     )

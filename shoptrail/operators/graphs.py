@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_per_key
-from shoptrail.storage.scratch import materialize, materialize_measuring
+from shoptrail.storage.scratch import materialize
 
 _PASSES_PER_TABLE = 4
 
 
 def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply a step that reads the state once, so that a few passes can share one plan."""
     for done in range(times):
         if done and done % _PASSES_PER_TABLE == 0:
             state = materialize(state)
@@ -41,27 +42,25 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     A node without edges passes its score evenly to all nodes. That and the random jumps make up
     whatever did not travel along an edge, so one sum per pass gives the share of every node.
     """
-    silent, node_count = materialize_measuring(
-        nodes.select("node", F.lit(0.0).alias("received")), F.count("*")
-    )
+    silent = materialize(nodes.select("node", F.lit(0.0).alias("received")))
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     share = damping * F.col("weight") / F.col("out_weight")
     links = materialize(
         join_per_key(edges, out_weights, "source").select("source", "target", share.alias("share"))
     )
 
-    def scores(state: DataFrame, travelled: float | None) -> DataFrame:
-        even_share = (1 - (travelled or 0)) / max(node_count, 1)
+    def scores(state: DataFrame) -> DataFrame:
+        even_share = state.agg(F.try_divide(1 - F.sum("received"), F.count("*"))).scalar()
         return state.select("node", (F.col("received") + even_share).alias("score"))
 
-    current = scores(silent, 0)
+    state = silent
     for _ in range(iterations):
-        messages = links.join(_as(current, "source"), "source").select(
+        messages = links.join(_as(scores(state), "source"), "source").select(
             F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
         )
-        state = messages.unionByName(silent).groupBy("node").agg(F.sum("received").alias("received"))
-        current = scores(*materialize_measuring(state, F.sum("received")))
-    return current
+        received = F.sum("received").alias("received")
+        state = materialize(messages.unionByName(silent).groupBy("node").agg(received))
+    return scores(state)
 
 
 def reach_probability(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
@@ -73,12 +72,12 @@ def reach_probability(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFra
     direct = nodes.select("node", F.col("chance").alias("probability"))
 
     def step(state: DataFrame) -> DataFrame:
-        onward = edges.join(_as(state, "target"), "target").select(
+        onward = join_per_key(edges, _as(state, "target"), "target").select(
             F.col("source").alias("node"),
             (F.col("chance") * F.col("probability")).alias("probability"),
         )
         total = F.sum("probability").alias("probability")
-        return onward.unionByName(direct).groupBy("node").agg(total).hint("rebalance")
+        return onward.unionByName(direct).groupBy("node").agg(total)
 
     return _iterate(direct.withColumn("probability", F.lit(0.0)), step, steps)
 
@@ -98,12 +97,11 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> Dat
 
     def step(labels: DataFrame) -> DataFrame:
         return (
-            ballots.join(_as(labels, "source"), "source")
+            join_per_key(ballots, _as(labels, "source"), "source")
             .groupBy(F.col("target").alias("node"), "label")
             .agg(F.sum("weight").alias("votes"))
             .groupBy("node")
             .agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label"))
-            .hint("rebalance")
         )
 
     return _iterate(nodes.select("node", F.col("node").alias("label")), step, iterations)
@@ -116,20 +114,19 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """
     no_parent = F.lit(None).cast(starts.schema["node"].dataType)
     reached = starts.select("node", F.lit(0).cast("long").alias("depth"), no_parent.alias("parent"))
-    depth = 0
-    while True:
-        frontier = _as(reached.filter(F.col("depth") == depth), "source")
+    frontier, depth = reached, 0
+    while not frontier.isEmpty():
         depth += 1
         fresh = (
-            edges.join(frontier, "source", "left_semi")
+            edges.join(_as(frontier, "source"), "source", "left_semi")
             .groupBy(F.col("target").alias("node"))
             .agg(F.min("source").alias("parent"))
             .join(reached, "node", "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        reached, deepest = materialize_measuring(reached.unionByName(fresh), F.max("depth"))
-        if deepest != depth:
-            return reached
+        reached = materialize(reached.unionByName(fresh))
+        frontier = reached.filter(F.col("depth") == depth)
+    return reached
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -149,14 +146,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        neighbourhoods = (
+        neighbourhoods = materialize(
             both_directions(edges)
             .groupBy(F.col("source").alias("node"))
             .agg(F.min(F.least("source", "target")).alias("least"), F.count("*").alias("degree"))
         )
         is_unsettled = (F.col("least") < F.col("node")) & (F.col("degree") > 1)
-        neighbourhoods, unsettled = materialize_measuring(neighbourhoods, F.count_if(is_unsettled))
-        if not unsettled:
+        if neighbourhoods.filter(is_unsettled).isEmpty():
             return edges.select(F.col("source").alias("node"), F.col("target").alias("component"))
         large_star = edges.join(_as(neighbourhoods, "target"), "target").select(
             "source", F.col("least").alias("target")
@@ -185,13 +181,13 @@ def ancestors(nodes: DataFrame) -> DataFrame:
     known = selves.unionByName(parents.join(selves.select("ancestor"), "ancestor", "left_semi"))
     covered = 1
     while True:
-        shortest = known.groupBy("node", "ancestor").agg(F.min("distance").alias("distance"))
-        known, farthest = materialize_measuring(shortest, F.max("distance"))
-        if farthest != covered:
-            return known.drop("distance")
+        shortest = F.min("distance").alias("distance")
+        known = materialize(known.groupBy("node", "ancestor").agg(shortest))
         ends = known.filter(F.col("distance") == covered).select(
             "node", F.col("ancestor").alias("end")
         )
+        if ends.isEmpty():
+            return known.drop("distance")
         beyond = ends.join(_as(known, "end"), "end").select(
             "node", "ancestor", (F.col("distance") + covered).alias("distance")
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_per_key
 from shoptrail.operators.ranking import top_per_group
+from shoptrail.session import shuffle_partitions
 from shoptrail.storage.scratch import materialize
 
 BLOCK_ITEMS = 128
@@ -47,9 +48,8 @@ def tiled_pairs(
     )
     # A tile is few bytes but much work, so a fixed partition count keeps tiles from being coalesced.
     tile = [*group, "low", "high"]
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across_blocks = (
-        lower.repartition(partitions, *tile)
+        lower.repartition(shuffle_partitions(members.sparkSession), *tile)
         .join(upper, tile)
         .select(*group, F.explode("items").alias("item"), "others")
         .select(*group, "item", F.explode("others").alias("other"))

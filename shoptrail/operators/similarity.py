@@ -1,47 +1,50 @@
-"""Pairs of nearly equal sets: candidates by MinHash, figures by an exact count."""
+"""Pairs of nearly equal sets, without comparing all pairs and without a set in any one row.
 
-from pyspark.sql import DataFrame
+Three filters narrow the search before the overlaps are counted exactly:
+
+- Equal sets take part through one leader, so a crowd of copies costs only its own output.
+- Similar sets must share one of their rarest few elements (the prefix filter of Xiao et al., 2008).
+- Where even that element is common, they must also agree in a band of MinHashes.
+
+Only the last filter can lose a pair, and it loses at most one in a thousand.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import join_per_key
+from shoptrail.operators.joins import join_per_key, with_group_size
 from shoptrail.operators.pairs import tiled_pairs
+from shoptrail.operators.sequences import Sequences
 from shoptrail.storage.scratch import materialize
 
+# An element is common if more sets than this hold it.
+COMMON_ELEMENT_SETS = 200
+
 _HASHES_PER_BAND = 5
 _MISS_RATE = 0.001
 
 
-def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> DataFrame:
+def similar_sets(
+    members: DataFrame, min_similarity: float, min_size: int, common: int = COMMON_ELEMENT_SETS
+) -> DataFrame:
     """``(set_a, set_b, shared, similarity)`` for sets of at least this Jaccard similarity and size.
 
-    ``members`` has the columns ``set_id`` and ``element`` and may repeat rows. Equal sets are
-    always found, and take part in the search through one leader, so a crowd of copies costs
-    nothing but its own output. Any other pair is missed at most once in a thousand. No set is ever
-    held in one row, so sets may have any size.
+    ``members`` has the columns ``set_id`` and ``element``, and may repeat rows.
     """
     if not 0.5 <= min_similarity <= 1:
         raise ValueError("min_similarity must lie between 0.5 and 1")
-    # With each set's rows together, the wide signatures are complete before they are shuffled.
-    members = materialize(members.distinct().hint("rebalance", "set_id"))
+    members = materialize(members.distinct())
     sets = materialize(_sets_with_leaders(members, min_size))
-    leaders = sets.filter(F.col("set_id") == F.col("leader")).select("set_id")
-    leader_members = materialize(members.join(leaders, "set_id", "left_semi"))
+    leaders = sets.filter(F.col("set_id") == F.col("leader")).drop("leader")
+    ranked = materialize(_rarest_first(materialize(members.join(leaders, "set_id"))))
 
-    candidates = _candidates(leader_members, min_similarity)
-    near = _measure(candidates, leader_members).filter(F.col("similarity") >= min_similarity)
-    for side in ("a", "b"):
-        followers = sets.select(F.col("leader").alias(side), F.col("set_id").alias(f"item_{side}"))
-        near = join_per_key(followers, near, side)
-    equal = tiled_pairs(sets.withColumnRenamed("set_id", "item"), ["leader", "size"]).withColumns(
-        {"shared": F.col("size"), "similarity": F.lit(1.0)}
-    )
-    result = [
-        F.least("item_a", "item_b").alias("set_a"),
-        F.greatest("item_a", "item_b").alias("set_b"),
-        "shared",
-        "similarity",
-    ]
-    return near.select(result).unionByName(equal.select(result))
+    keys = materialize(_search_keys(ranked, min_similarity, common))
+    near = _measure(materialize(_candidates(keys, min_similarity)), ranked)
+    return _expand_leaders(near.filter(F.col("similarity") >= min_similarity), sets)
+
+
+def _jaccard(shared: Column, size_sum: Column) -> Column:
+    return shared / (size_sum - shared)
 
 
 def _sets_with_leaders(members: DataFrame, min_size: int) -> DataFrame:
@@ -56,46 +59,81 @@ def _sets_with_leaders(members: DataFrame, min_size: int) -> DataFrame:
     return join_per_key(sets, leaders, ["size", "fingerprint"]).drop("fingerprint")
 
 
-def band_count(min_similarity: float) -> int:
-    """The fewest bands with which a pair at the threshold is missed no more than is allowed."""
-    band_miss = 1 - min_similarity**_HASHES_PER_BAND
-    bands = 1
-    while band_miss**bands > _MISS_RATE:
-        bands += 1
-    return bands
+def _rarest_first(members: DataFrame) -> DataFrame:
+    """Add each element's ``frequency``, and ``rest``: how many of the set's are no rarer."""
+    weighed = materialize(with_group_size(members, "element", "frequency"))
+    placed = Sequences.of(weighed, ["set_id"], ["frequency", "element"]).with_position("place").rows
+    return placed.withColumn("rest", F.col("size") - F.col("place") + 1).drop("place")
 
 
-def _candidates(members: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of sets that agree in a whole band of MinHashes and are close enough in size."""
-    hash_count = band_count(min_similarity) * _HASHES_PER_BAND
-    minima = [F.min(F.xxhash64(F.lit(seed), "element")) for seed in range(hash_count)]
-    bands = [
-        F.xxhash64(*minima[start : start + _HASHES_PER_BAND])
-        for start in range(0, hash_count, _HASHES_PER_BAND)
-    ]
-    signatures = materialize(
-        members.groupBy("set_id").agg(F.count("*").alias("size"), F.array(*bands).alias("bands"))
+def _search_keys(ranked: DataFrame, min_similarity: float, common: int) -> DataFrame:
+    """The elements that could be the rarest one shared with a similar set, each with a ``band``."""
+    is_prefix = F.col("rest") / F.col("size") >= min_similarity
+    prefixes = ranked.filter(is_prefix & (F.col("frequency") > 1))
+    rare = prefixes.filter(F.col("frequency") <= common).withColumn("band", F.lit(0))
+    crowded = prefixes.filter(F.col("frequency") > common)
+    signatures = (
+        ranked.join(crowded, "set_id", "left_semi")
+        .groupBy("set_id")
+        .agg(_min_hash_bands(min_similarity).alias("bands"))
     )
-    buckets = signatures.select(
-        F.explode("bands").alias("bucket"), F.struct("size", "set_id").alias("item")
-    )
-    return materialize(
-        tiled_pairs(buckets, ["bucket"])
-        .filter(F.col("item_a.size") / F.col("item_b.size") >= min_similarity)
-        .select(
-            F.col("item_a.set_id").alias("a"),
-            F.col("item_b.set_id").alias("b"),
-            (F.col("item_a.size") + F.col("item_b.size")).alias("size_sum"),
-        )
+    banded = join_per_key(crowded, signatures, "set_id").withColumn("band", F.explode("bands"))
+    return rare.unionByName(banded.drop("bands"))
+
+
+def _min_hash_bands(min_similarity: float) -> Column:
+    """An aggregate of as many bands as it takes to catch a pair right at the threshold."""
+    bands, miss_rate = [], 1.0
+    while miss_rate > _MISS_RATE:
+        seeds = range(len(bands) * _HASHES_PER_BAND, (len(bands) + 1) * _HASHES_PER_BAND)
+        bands.append(F.xxhash64(*(F.min(F.xxhash64(F.lit(seed), "element")) for seed in seeds)))
+        miss_rate *= 1 - min_similarity**_HASHES_PER_BAND
+    return F.array(*bands)
+
+
+def _candidates(keys: DataFrame, min_similarity: float) -> DataFrame:
+    """Sets that share a key and have enough elements left after it; ``a`` is the smaller one."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("element", "band", F.struct("size", "set_id", "rest").alias(name))
+
+    # Its partner is at least as large, so the smaller set can afford even fewer misses.
+    smaller = keys.filter(_jaccard(F.col("rest"), 2 * F.col("size")) >= min_similarity)
+    size_sum = F.col("a.size") + F.col("b.size")
+    return (
+        side(smaller, "a")
+        .join(side(keys, "b"), ["element", "band"])
+        .filter(F.col("a") < F.col("b"))
+        .filter(_jaccard(F.least("a.rest", "b.rest"), size_sum) >= min_similarity)
+        .select("a.set_id", "b.set_id", size_sum)
+        .toDF("a", "b", "size_sum")
         .distinct()
     )
 
 
 def _measure(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    elements = members.select("set_id", "element")
     return (
-        candidates.join(members.withColumnRenamed("set_id", "a"), "a")
-        .join(members.withColumnRenamed("set_id", "b"), ["b", "element"], "left_semi")
+        candidates.join(elements.toDF("a", "element"), "a")
+        .join(elements.toDF("b", "element"), ["b", "element"], "left_semi")
         .groupBy("a", "b", "size_sum")
         .agg(F.count("*").alias("shared"))
-        .withColumn("similarity", F.col("shared") / (F.col("size_sum") - F.col("shared")))
+        .withColumn("similarity", _jaccard(F.col("shared"), F.col("size_sum")))
     )
+
+
+def _expand_leaders(near: DataFrame, sets: DataFrame) -> DataFrame:
+    """From pairs of leaders to the pairs of all sets that they stand for, and of equal sets."""
+    for side in ("a", "b"):
+        followers = sets.select(F.col("leader").alias(side), F.col("set_id").alias(f"item_{side}"))
+        near = join_per_key(followers, near, side)
+    equal = tiled_pairs(sets.withColumnRenamed("set_id", "item"), ["leader", "size"]).withColumns(
+        {"shared": F.col("size"), "similarity": F.lit(1.0)}
+    )
+    result = [
+        F.least("item_a", "item_b").alias("set_a"),
+        F.greatest("item_a", "item_b").alias("set_b"),
+        "shared",
+        "similarity",
+    ]
+    return near.select(result).unionByName(equal.select(result))

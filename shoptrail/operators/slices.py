@@ -1,11 +1,14 @@
 """A salt that keeps order, for hot keys such as the session shared by all cookieless clients."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from shoptrail.session import shuffle_partitions
+
 IS_HOT = "_is_hot"
 SLICE = "_slice"
 
@@ -17,8 +20,15 @@ _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 
 
+def rows_per_slice(spark: SparkSession, row_count: int) -> int:
+    """The rows of one key that may stay together: a fraction of a shuffle partition."""
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
+    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    return max(math.ceil(row_count / slices), least)
+
+
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut the rows of each hot key into consecutive slices of a fraction of a shuffle partition.
+    """Cut the rows of each hot key into consecutive slices of about ``rows_per_slice``.
 
     Adds ``IS_HOT`` and ``SLICE``, a number that never falls along ``order`` and is null unless the
     key is hot. Cuts can fall between any two rows that differ in ``order``, so a key is split even
@@ -45,11 +55,8 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def _sample_cuts(places: DataFrame) -> list[Row]:
     """Sorted places, about one slice apart within each key; at most twice ``_MAX_SLICES``."""
-    conf = places.sparkSession.conf
-    slices = min(_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-    min_slice_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     row_count = places.count()
-    slice_rows = max(row_count // slices, min_slice_rows)
+    slice_rows = rows_per_slice(places.sparkSession, row_count)
     if row_count <= slice_rows:
         return []
 
@@ -57,7 +64,7 @@ def _sample_cuts(places: DataFrame) -> list[Row]:
     sample_no = F.row_number().over(Window.partitionBy("key_hash").orderBy("place"))
     return (
         places.sample(per_slice / slice_rows, seed=0)
-        .limit(2 * slices * per_slice)
+        .limit(2 * per_slice * row_count // slice_rows)
         .withColumn("is_cut", sample_no % per_slice == 0)
         .filter("is_cut")
         .orderBy("place")

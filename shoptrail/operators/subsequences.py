@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.operators.sequences import Sequences
-from shoptrail.storage.scratch import materialize, materialize_measuring
+from shoptrail.storage.scratch import materialize
 
 PIECE_ITEMS = 1_000
 
@@ -47,9 +47,8 @@ def matched_depths(
     depth. These jumps compose, so those of a long sequence are combined in a tree, ``piece_items``
     at a time. A sequence of one piece is done after the first step.
     """
-    pieces, most_pieces = materialize_measuring(
-        sequence_pieces(rows, key, order, item, piece_items), F.max("piece_no")
-    )
+    pieces = materialize(sequence_pieces(rows, key, order, item, piece_items))
+    most_pieces = pieces.agg(F.max("piece_no")).first()[0] or 0
     steps = broadcast_if_small(
         patterns.select("pattern_id", "pattern", F.posexplode("pattern").alias("entry", "awaited")),
         _MAX_BROADCAST_STEPS,
@@ -57,7 +56,7 @@ def matched_depths(
     is_whole = (F.col("piece_no") == 1) & (F.size("items") < piece_items)
     jumps = _piece_jumps(pieces.filter(~is_whole), key, steps)
     pieces_combined = 1
-    while pieces_combined < (most_pieces or 0):
+    while pieces_combined < most_pieces:
         jumps = _combine_jumps(jumps, key, piece_items)
         pieces_combined *= piece_items
     return (
@@ -130,10 +129,8 @@ def frequent_subsequences(
     for _ in range(1, max_length):
         grown = materialize(_grow(matches.join(index, [key, "block"]), key, piece_items))
         counted = grown.groupBy("pattern").agg(F.count("*").alias("support"))
-        frequent, frequent_count = materialize_measuring(
-            counted.filter(F.col("support") >= min_support), F.count("*")
-        )
-        if not frequent_count:
+        frequent = materialize(counted.filter(F.col("support") >= min_support))
+        if frequent.isEmpty():
             break
         found.append(frequent)
         matches = grown.join(frequent, "pattern", "left_semi")

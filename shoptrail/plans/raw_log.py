@@ -1,5 +1,7 @@
 """Queries that start from raw text. Each restores the archived log files and runs a job on them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs import ingest, log_reports, quarantine
@@ -7,7 +9,7 @@ from shoptrail.plans.log_views import IS_PATH_STEP, LINE_VIEWS
 from shoptrail.sources import log_files, parsing
 from shoptrail.sources.archive import file_deliveries, restore_log_files
 from shoptrail.sources.tables import read_table
-from shoptrail.storage.scratch import materialize, scratch_path
+from shoptrail.storage.scratch import materialize, scratch_path, scratch_scope
 
 
 def _restored_log(spark: SparkSession, data_dir: str) -> str:
@@ -16,20 +18,23 @@ def _restored_log(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _output(spark: SparkSession) -> str:
-    return scratch_path(spark, "output")
+def _run(
+    job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, **options: object
+) -> DataFrame:
+    """Run a job on the restored files, and keep its output but not the files."""
+    output = scratch_path(spark, "output")
+    with scratch_scope(spark):
+        return job(spark, _restored_log(spark, data_dir), output, **options)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular categories, from log files to a report."""
-    logs = _restored_log(spark, data_dir)
-    return log_reports.report_top_categories(spark, logs, _output(spark), quarantine=True)
+    return _run(log_reports.report_top_categories, spark, data_dir, quarantine=True)
 
 
 def top_categories_pivoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ten categories, by way of stored counts per category and action type."""
-    logs = _restored_log(spark, data_dir)
-    return log_reports.report_top_categories_pivoted(spark, logs, _output(spark), quarantine=True)
+    return _run(log_reports.report_top_categories_pivoted, spark, data_dir, quarantine=True)
 
 
 TOP_CATEGORIES_SQL = f"{LINE_VIEWS} SELECT * FROM league WHERE category_rank <= 10"
@@ -38,8 +43,7 @@ TOP_CATEGORIES_PIVOTED_SQL = TOP_CATEGORIES_SQL
 
 def top_category_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active sessions of the ten most popular categories, from log files to a report."""
-    logs = _restored_log(spark, data_dir)
-    report = log_reports.report_top_category_sessions(spark, logs, _output(spark), quarantine=True)
+    report = _run(log_reports.report_top_category_sessions, spark, data_dir, quarantine=True)
     return report.drop("category_rank")
 
 
@@ -51,8 +55,7 @@ WHERE category_rank <= 10 AND session_rank <= 10
 
 def page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion rate of each step along pages 1 to 6, from log files to a report."""
-    logs = _restored_log(spark, data_dir)
-    return log_reports.report_page_conversion(spark, logs, _output(spark), quarantine=True)
+    return _run(log_reports.report_page_conversion, spark, data_dir, quarantine=True)
 
 
 PAGE_CONVERSION_SQL = f"{LINE_VIEWS} SELECT * FROM rates WHERE {IS_PATH_STEP}"
@@ -75,7 +78,7 @@ def parse_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same actions, read back from the table that the ingest job stores by day."""
-    return ingest.ingest_action_log(spark, _restored_log(spark, data_dir), _output(spark))
+    return _run(ingest.ingest_action_log, spark, data_dir)
 
 
 PARSE_ACTIONS_SQL = f"{LINE_VIEWS} SELECT * FROM parsed"
@@ -84,7 +87,7 @@ INGEST_ACTION_LOG_SQL = PARSE_ACTIONS_SQL
 
 def strict_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a load in which one invalid line fails its whole file."""
-    return ingest.strict_log_load(spark, _restored_log(spark, data_dir), _output(spark))
+    return _run(ingest.strict_log_load, spark, data_dir)
 
 
 STRICT_LOG_LOAD_SQL = f"""{LINE_VIEWS}
@@ -98,7 +101,7 @@ FROM checked_lines GROUP BY file_name
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that cannot be parsed, with the reason."""
-    return quarantine.quarantine_bad_lines(spark, _restored_log(spark, data_dir), _output(spark))
+    return _run(quarantine.quarantine_bad_lines, spark, data_dir)
 
 
 QUARANTINE_BAD_LINES_SQL = f"""{LINE_VIEWS}
@@ -115,10 +118,12 @@ FROM checked_lines WHERE bad_place IS NOT NULL
 
 def incremental_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct action, merged from log files that land in several deliveries."""
-    landing, output = scratch_path(spark, "logs"), _output(spark)
-    for delivery in file_deliveries(read_table(spark, data_dir, "action_lines")):
-        restore_log_files(delivery, landing)
-        merged = ingest.merge_log_files(spark, landing, output)
+    output = scratch_path(spark, "output")
+    with scratch_scope(spark):
+        landing = scratch_path(spark, "logs")
+        for delivery in file_deliveries(read_table(spark, data_dir, "action_lines")):
+            restore_log_files(delivery, landing)
+            merged = ingest.merge_log_files(spark, landing, output)
     return merged
 
 

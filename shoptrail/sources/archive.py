@@ -4,23 +4,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import epoch_seconds
+from shoptrail.operators.slices import rows_per_slice
+from shoptrail.session import shuffle_partitions
 from shoptrail.sources.log_files import SEGMENT_FOLDER, segment_label
 
-SEGMENT_LINES = 1_000_000
 
-
-def restore_log_files(lines: DataFrame, folder: str, segment_lines: int = SEGMENT_LINES) -> None:
+def restore_log_files(lines: DataFrame, folder: str, segment_lines: int | None = None) -> None:
     """Add archived ``(file_name, line_no, line_text)`` rows to ``folder`` as text files.
 
-    Each run of consecutive lines becomes a segment of at most ``segment_lines``. A huge file is
-    thus written by many tasks, and every line is read back under its archived name and number.
+    Each run of consecutive lines becomes a segment of at most ``segment_lines``, by default a
+    fraction of a task's share. A huge file is thus written by many tasks, and every line is read
+    back under its archived name and number.
     """
+    segment_lines = segment_lines or rows_per_slice(lines.sparkSession, lines.count())
     block = F.floor(F.col("line_no") / segment_lines)
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
     continues = F.lag("line_no").over(in_block).eqNullSafe(F.col("line_no") - 1)
     label = segment_label(F.col("file_name"), F.max("run_start").over(in_block))
+    # Creating a file costs more than its bytes suggest, so small partitions are not coalesced.
     (
         lines.withColumn("block", block)
+        .repartition(shuffle_partitions(lines.sparkSession), "file_name", "block")
         .withColumn("run_start", F.when(~continues, F.col("line_no")))
         .withColumn(SEGMENT_FOLDER, label)
         .sortWithinPartitions(SEGMENT_FOLDER, "line_no")

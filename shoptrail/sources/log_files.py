@@ -90,22 +90,24 @@ def locate_lines(lines: DataFrame) -> DataFrame:
     return lines.select(action_seq.alias("action_seq"), "line_text")
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, only: Column | None = None) -> DataFrame:
     """Replace the ``action_seq`` of all materialized lines of a scan by ``file_name, line_no``.
 
     Row ids run without gaps within a split. Adding up the sizes of a file's earlier splits turns
-    them into line numbers, so no task needs to see a whole file.
+    them into line numbers, so no task needs to see a whole file. ``only`` picks a few lines to
+    return; filtering beforehand would falsify the sizes.
     """
-    split = ["file_id", "split_start"]
-    spread = lines.select("action_seq.*", *lines.drop("action_seq").columns)
+    split, content = ["file_id", "split_start"], lines.drop("action_seq").columns
+    spread = lines.select("action_seq.*", *content)
     through_split = F.sum("line_count").over(Window.partitionBy("file_id").orderBy("split_start"))
     shifts = (
         spread.groupBy(split)
         .agg(F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id"))
         .select(*split, (through_split - 1 - F.col("last_row_id")).alias("shift"))
     )
-    return spread.join(broadcast_if_small(shifts, _MAX_BROADCAST_SPLITS), split).select(
-        "file_name",
-        (F.col("first_line") + F.col("row_id") + F.col("shift")).alias("line_no"),
-        *lines.drop("action_seq").columns,
-    )
+    if only is None:
+        shifted = spread.join(broadcast_if_small(shifts, _MAX_BROADCAST_SPLITS), split)
+    else:
+        shifted = spread.filter(only).join(shifts, split)
+    line_no = F.col("first_line") + F.col("row_id") + F.col("shift")
+    return shifted.select("file_name", line_no.alias("line_no"), *content)

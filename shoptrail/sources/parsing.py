@@ -94,7 +94,7 @@ class ParsedLog:
             .otherwise("bad_number")
         )
         return (
-            self._numbered_lines.filter(F.col("bad_text").isNotNull())
+            number_lines(self._lines, only=F.col("bad_text").isNotNull())
             .select("file_name", "line_no", F.col("bad_text").alias("line_text"))
             .withColumns(
                 {

@@ -41,7 +41,8 @@ def days_around(rows: DataFrame, column: str, margin_seconds: int) -> set[str]:
     """The labels of the days that lie within a margin of any time in the column."""
     first = (F.col(column) - seconds(margin_seconds)).cast("date")
     last = (F.col(column) + seconds(margin_seconds)).cast("date")
-    return days_in(rows.select(F.explode(F.sequence(first, last)).alias("day")), "day")
+    periods = rows.select(first.alias("first"), last.alias("last")).distinct()
+    return days_in(periods.select(F.explode(F.sequence("first", "last")).alias("day")), "day")
 
 
 @dataclass(frozen=True)

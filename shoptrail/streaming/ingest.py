@@ -1,9 +1,10 @@
 """Streams that fill the action table: parsing arriving files, and removing resent actions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.analytics.actions import distinct_actions
+from shoptrail.analytics.actions import with_markers
 from shoptrail.jobs.ingest import append_log
 from shoptrail.schema import LOG_DDL, LOG_FIELDS
 from shoptrail.sources.log_files import locate_lines
@@ -13,6 +14,8 @@ from shoptrail.streaming.runner import start_job
 
 DISTINCT_ACTIONS = Table("distinct_actions", LOG_DDL, day_column="action_date")
 
+_MAX_BROADCAST_DIGESTS = 5_000_000
+
 
 def start_log_ingest(
     lines: DataFrame, output_dir: str, interval: str | None = None
@@ -37,7 +40,10 @@ def start_dedupe_actions(
 
     def apply(rows: DataFrame, store: BatchStore, batch: Batch) -> None:
         seen = store.read(DISTINCT_ACTIONS, days_in(rows, "action_date"))
-        unseen = distinct_actions(rows).join(seen, list(LOG_FIELDS), "left_anti")
-        batch.write(DISTINCT_ACTIONS, unseen)
+        if rows.count() <= _MAX_BROADCAST_DIGESTS:
+            # A small batch picks out its possible copies in the scan, and whole days go unshuffled.
+            digest = F.xxhash64(*LOG_FIELDS).alias("digest")
+            seen = seen.select("*", digest).join(F.broadcast(rows.select(digest)), "digest", "semi")
+        batch.write(DISTINCT_ACTIONS, rows.distinct().join(seen, list(LOG_FIELDS), "left_anti"))
 
-    return start_job(actions.select(*LOG_FIELDS), output_dir, apply, interval)
+    return start_job(with_markers(actions).select(*LOG_FIELDS), output_dir, apply, interval)

@@ -9,7 +9,7 @@ from shoptrail.plans import estimates
 from shoptrail.plans.log_views import ACTION_VIEWS
 from shoptrail.sources.tables import read_actions
 from tests.helpers.compare import connect, rows_of
-from tests.helpers.rows import action_frame, click, write_tables
+from tests.helpers.rows import action, action_frame, click, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -139,3 +139,18 @@ def test_frequent_search_terms(spark, data_dir):
         assert reported_total == total
         assert counts[term] >= total / 1000
         assert abs(estimate - counts[term]) <= total / 1000
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        estimates.approx_category_reach,
+        estimates.approx_rolling_active_users,
+        estimates.approx_category_audience_overlap,
+        estimates.approx_session_duration_quantiles,
+        estimates.approx_frequent_search_terms,
+    ],
+)
+def test_a_log_with_nothing_to_count(spark, tmp_path, query):
+    data_dir = write_tables(tmp_path, visit_actions=[action(action_time="")])
+    assert query(spark, data_dir).collect() == []

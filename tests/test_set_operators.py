@@ -52,7 +52,8 @@ def similar_by_brute_force(sets):
     ]
 
 
-def test_similar_sets_matches_brute_force(spark):
+@pytest.mark.parametrize("common", [1, 4, 1_000], ids=["min_hash", "mixed", "prefix_only"])
+def test_similar_sets_matches_brute_force(spark, common):
     rng = random.Random(8)
     sets = {"huge": range(3_000), "huge too": range(300, 3_000), "small": [1, 2], "tiny": [1, 2]}
     for family in range(25):
@@ -61,10 +62,16 @@ def test_similar_sets_matches_brute_force(spark):
             extras = rng.sample(range(200), rng.choice([0, 0, 1, 2]))
             sets[f"{member}_{family}"] = core[rng.choice([0, 0, 1]) :] + extras
     members = [(name, element) for name, elements in sets.items() for element in elements]
-    found = similar_sets(frame(spark, members * 2, "set_id string, element long"), 0.8, 5)
+    found = similar_sets(frame(spark, members * 2, "set_id string, element long"), 0.8, 5, common)
     assert rows_of(found) == similar_by_brute_force(sets)
 
 
+def test_a_crowd_of_sets_just_below_the_threshold_is_not_paired_up(spark):
+    elements = F.explode(F.array("id", *(F.lit(-shared) for shared in range(1, 5))))
+    members = spark.range(100_000).select(F.col("id").alias("set_id"), elements.alias("element"))
+    assert similar_sets(members, 0.8, 5).isEmpty()
+
+
 def test_similar_sessions_on_sample_data(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     clicked = connect(data_dir).execute(
