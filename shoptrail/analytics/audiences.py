@@ -1,9 +1,9 @@
-"""Which sessions click in which categories."""
+"""Which sessions click in which categories, and where they click next."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.actions import click_actions
+from shoptrail.analytics.actions import click_actions, in_sessions
 from shoptrail.analytics.categories import top_categories
 from shoptrail.operators.joins import join_per_key
 from shoptrail.operators.ranking import top_per_group
@@ -76,3 +76,25 @@ def category_audiences(actions: DataFrame, k: int = 10) -> DataFrame:
         session_list_text(F.col("sessions")).alias("top_sessions"),
         listed_clicks.alias("top_click_count"),
     )
+
+
+def category_switches(actions: DataFrame, k: int = 5) -> DataFrame:
+    """For each category, the ``k`` others to which a session's next click most often goes.
+
+    This is page conversion for categories: ``switch_rate`` divides by all clicks on the first.
+    """
+    moves = materialize(
+        in_sessions(click_actions(actions), "category_id")
+        .with_next("category_id", "next_category_id")
+        .rows.groupBy("category_id", "next_category_id")
+        .agg(F.count("*").alias("switch_count"))
+    )
+    totals = moves.groupBy("category_id").agg(F.sum("switch_count").alias("click_count"))
+    switches = moves.filter(F.col("category_id") != F.col("next_category_id"))
+    order = [F.desc("switch_count"), "next_category_id"]
+    rate = F.col("switch_count") / F.col("click_count")
+    return (
+        top_per_group(switches, ["category_id"], order, k, "switch_rank")
+        .join(totals, "category_id")
+        .select(*moves.columns, rate.alias("switch_rate"), "switch_rank")
+    )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_order, product_ids
 from shoptrail.operators.pairs import frequent_pairs
+from shoptrail.operators.slices import partitions_for
 from shoptrail.operators.support import Support
-from shoptrail.session import shuffle_partitions
 from shoptrail.storage.scratch import materialize
 
 CATEGORY_SET_SUPPORT = Support(at_least=5, one_in=500)
@@ -47,9 +47,9 @@ def frequent_category_sets(
     baskets = _baskets(actions, F.array_remove(F.split("order_category_ids", ","), ""))
     basket_count = baskets.count()
     min_baskets = support.among(basket_count)
-    # FP-growth takes a fraction and rounds up, so half a basket less lands exactly on the count.
+    # FP-growth takes a fraction and its ceiling, so half a basket less lands exactly on the count.
     min_share = (min_baskets - 0.5) / max(basket_count, min_baskets)
-    partitions = shuffle_partitions(actions.sparkSession)
+    partitions = partitions_for(actions.sparkSession, basket_count)
     model = FPGrowth(itemsCol="items", minSupport=min_share, numPartitions=partitions).fit(baskets)
     return model.freqItemsets.filter(F.col("freq") >= min_baskets).select(
         F.array_join(F.sort_array("items"), ",").alias("category_list"),

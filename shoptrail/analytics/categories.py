@@ -61,7 +61,7 @@ def pivot_category_counts(long_counts: DataFrame) -> DataFrame:
 
 
 def rank_categories(counts: DataFrame, n: int = 10, per: Sequence[str] = ()) -> DataFrame:
-    """The ``n`` most popular categories, overall or within ``per``, with their ``category_rank``."""
+    """The ``n`` most popular categories, overall or within ``per``, with ``category_rank``."""
     order = most_popular_first("category_id")
     if per:
         return top_per_group(counts, per, order, n, "category_rank")

@@ -124,7 +124,7 @@ def category_audience_overlap(actions: DataFrame, n: int = 10) -> DataFrame:
 def session_duration_quantiles(
     actions: DataFrame, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Per day, the sessions that start on it and ``p<n>_seconds``, percentiles of their duration."""
+    """The sessions that start on each day, and percentiles of their duration, ``p<n>_seconds``."""
     fractions = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx("duration_seconds", fractions, QUANTILE_ACCURACY)
     return (

@@ -31,16 +31,15 @@ def match_payments(items: DataFrame, buyer: str, within_seconds: int) -> DataFra
     without such a payment. A payment in the order's own second counts, and may settle many orders.
     """
     # Read backwards, the first payment after an order is the last one before it.
-    backwards = items.withColumns(
-        {"countdown": -epoch_seconds(F.col("acted_at")), "reverse_seq": F.bitwise_not("action_seq")}
-    )
-    orders = backwards.filter("is_order")
-    payments = backwards.filter(~F.col("is_order")).withColumnsRenamed(
-        {"acted_at": "paid_at", "action_seq": "pay_seq"}
-    )
-    matched = join_last_before(
-        orders, payments, [buyer, "product_id"], ["countdown", "is_order", "reverse_seq"]
+    backwards = items.withColumn("countdown", -epoch_seconds(F.col("acted_at")))
+    keys, order = [buyer, "product_id"], ["countdown", "is_order", "action_seq"]
+    first_of_each_second = materialize(
+        backwards.filter(~F.col("is_order"))
+        .groupBy(*keys, "countdown", "is_order", F.col("acted_at").alias("paid_at"))
+        .agg(F.min("action_seq").alias("action_seq"))
     )
+    payments = first_of_each_second.withColumn("pay_seq", F.col("action_seq"))
+    matched = join_last_before(backwards.filter("is_order"), payments, keys, order)
     delay = seconds_between(F.col("acted_at"), F.col("paid_at"))
     return matched.select(
         *items.columns,

@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.actions import click_actions, in_sessions
+from shoptrail.analytics.actions import click_actions, in_sessions, timed_actions
 from shoptrail.analytics.audiences import clicks_in_categories
 from shoptrail.analytics.categories import top_categories
 from shoptrail.operators.joins import join_per_key
@@ -35,10 +35,14 @@ def page_hops(actions: DataFrame) -> DataFrame:
     )
 
 
+def _path_steps(path: Sequence[int]) -> Column:
+    steps = [list(step) for step in sorted(set(pairwise(path)))]
+    return F.lit(steps).cast("array<array<bigint>>")
+
+
 def is_path_step(path: Sequence[int]) -> Column:
     """Whether ``from_page`` and ``to_page`` are neighbours on the path. Never null."""
-    steps = F.lit([list(step) for step in pairwise(path)]).cast("array<array<bigint>>")
-    return F.array_contains(steps, F.array("from_page", "to_page"))
+    return F.array_contains(_path_steps(path), F.array("from_page", "to_page"))
 
 
 def hops_on_path(hops: DataFrame, path: Sequence[int]) -> DataFrame:
@@ -161,3 +165,48 @@ def path_drop_offs(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH, k: in
         .join(totals, "from_page")
         .select(*drops.columns, share.alias("drop_share"), "destination_rank")
     )
+
+
+def conversion_drop_alerts(
+    actions: DataFrame,
+    path: Sequence[int] = DEFAULT_PATH,
+    lookback_days: int = 7,
+    min_deviations: float = 2.0,
+) -> DataFrame:
+    """The days on which a step fell behind the days before by more than chance explains.
+
+    ``z_score`` is that of a test of two proportions. Unlike in a table of daily rates, a step that
+    nobody took has a row here: it may be broken.
+    """
+    moves = page_moves(timed_actions(actions), "acted_at")
+    daily = (
+        moves.withColumn("step", F.explode(_path_steps(path)))
+        .filter(F.col("from_page") == F.col("step")[0])
+        .groupBy(F.col("acted_at").cast("date").alias("action_day"), "step")
+        .agg(
+            F.count_if(F.col("to_page") == F.col("step")[1]).alias("hops"),
+            F.count("*").alias("views"),
+        )
+    )
+    history = (
+        Window.partitionBy("step")
+        .orderBy(F.unix_date("action_day"))
+        .rangeBetween(-lookback_days, -1)
+    )
+    hops, views = F.col("hops"), F.col("views")
+    prior_hops, prior_views = F.col("prior_hops"), F.col("prior_views")
+    pooled = (hops + prior_hops) / (views + prior_views)
+    deviation = F.sqrt(pooled * (1 - pooled) * (1 / views + 1 / prior_views))
+    return (
+        daily.withColumn("prior_hops", F.sum("hops").over(history))
+        .withColumn("prior_views", F.sum("views").over(history))
+        .select(
+            "action_day",
+            F.col("step")[0].alias("from_page"),
+            F.col("step")[1].alias("to_page"),
+            (hops / views).alias("conversion_rate"),
+            (prior_hops / prior_views).alias("prior_rate"),
+            F.try_divide(hops / views - prior_hops / prior_views, deviation).alias("z_score"),
+        )
+        .filter(F.col("z_score") <= -min_deviations)
+    )

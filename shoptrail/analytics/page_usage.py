@@ -1,13 +1,16 @@
-"""How each page is used: its traffic, and how long visitors stay."""
+"""How each page is used: its traffic, how long visitors stay, and what they go on to buy."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.actions import SESSION_ORDER, in_sessions, timed_actions
+from shoptrail.analytics.sessions import session_summary
 from shoptrail.functions.times import MINUTE, seconds_between
 
 MAX_STAY_SECONDS = 30 * MINUTE
 
+_Z_95 = 1.96
+
 
 def page_traffic_summary(actions: DataFrame) -> DataFrame:
     """The views, sessions, entries, exits and bounces of every page."""
@@ -28,7 +31,9 @@ def page_traffic_summary(actions: DataFrame) -> DataFrame:
     )
     return (
         actions.groupBy("page_id")
-        .agg(F.count("*").alias("view_count"), F.count_distinct("session_id").alias("session_count"))
+        .agg(
+            F.count("*").alias("view_count"), F.count_distinct("session_id").alias("session_count")
+        )
         .join(ends, "page_id", "left")
         .fillna(0, ["entry_count", "exit_count", "bounce_count"])
         .withColumn("exit_rate", F.col("exit_count") / F.col("view_count"))
@@ -64,3 +69,25 @@ def page_dwell_times(actions: DataFrame, max_stay: int = MAX_STAY_SECONDS) -> Da
         percentile(50).alias("median_seconds"),
         percentile(90).alias("p90_seconds"),
     )
+
+
+def landing_page_conversion(actions: DataFrame) -> DataFrame:
+    """For each page on which sessions begin, how many of them order and pay.
+
+    ``order_rate_floor`` is the lower end of the rate's 95% Wilson interval. Sorting by it keeps a
+    page with one lucky session from outranking one with a long record.
+    """
+    pages = (
+        session_summary(actions)
+        .groupBy("entry_page")
+        .agg(
+            F.count("*").alias("session_count"),
+            F.count_if(F.col("order_rows") > 0).alias("ordering_sessions"),
+            F.count_if(F.col("pay_rows") > 0).alias("paying_sessions"),
+        )
+    )
+    successes, trials = F.col("ordering_sessions"), F.col("session_count")
+    rate = successes / trials
+    margin = _Z_95 * F.sqrt(successes * (1 - rate) + _Z_95**2 / 4)
+    floor = F.greatest(successes + _Z_95**2 / 2 - margin, F.lit(0)) / (trials + _Z_95**2)
+    return pages.withColumns({"order_rate": rate, "order_rate_floor": floor})

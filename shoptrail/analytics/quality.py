@@ -1,4 +1,4 @@
-"""Faults in the log, counted so that one can judge whether to trust a day's reports."""
+"""Faults in the log, counted so that one can tell whether to trust a day's reports."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.actions import in_sessions
 from shoptrail.functions.actions import is_click, is_search, normalized_keyword, search_term
+from shoptrail.operators.ranking import top_per_group
 
 
 def search_click_through(actions: DataFrame) -> DataFrame:
@@ -45,3 +46,24 @@ def search_click_through(actions: DataFrame) -> DataFrame:
             "top_category_id",
         )
     )
+
+
+def search_reformulations(actions: DataFrame, k: int = 3) -> DataFrame:
+    """For each term, the ``k`` others that sessions most often try next when it drew no click.
+
+    ``rescued_sessions`` went on to click after the second try, which makes it worth suggesting.
+    """
+    step = F.struct(search_term().alias("term"), is_click().alias("clicks"))
+    steps = actions.filter(is_search() | is_click()).withColumn("step", step)
+    retry, outcome = F.get("upcoming", 0), F.get("upcoming", 1)
+    retries = (
+        in_sessions(steps, "step")
+        .with_upcoming("step", 2, "upcoming")
+        .rows.filter((F.col("step.term") != retry["term"]) & ~retry["clicks"])
+        .groupBy("session_id", "step.term", retry["term"].alias("next_term"))
+        .agg(F.bool_or(outcome["clicks"]).alias("rescued"))
+        .groupBy("term", "next_term")
+        .agg(F.count("*").alias("session_count"), F.count_if("rescued").alias("rescued_sessions"))
+    )
+    order = [F.desc("session_count"), F.desc("rescued_sessions"), "next_term"]
+    return top_per_group(retries, ["term"], order, k, "retry_rank")

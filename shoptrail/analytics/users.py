@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.actions import timed_actions
-from shoptrail.functions.actions import is_signed_in
+from shoptrail.analytics.categories import category_mentions
+from shoptrail.functions.actions import is_pay, is_signed_in
 from shoptrail.functions.times import MINUTE, seconds_between, week_start
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import join_per_key, with_group_size
@@ -81,3 +82,24 @@ def linked_user_groups(actions: DataFrame) -> DataFrame:
         .select("user_id", F.coalesce("component", "user_id").alias("group_id"))
     )
     return with_group_size(materialize(members), "group_id", "group_size")
+
+
+def category_repeat_buyers(actions: DataFrame) -> DataFrame:
+    """Per category, the users who paid for it, those who did so again, and how soon they did.
+
+    Purchases are counted in days, so a resent or split payment does not look like a return.
+    """
+    payments = timed_actions(actions.filter(is_signed_in() & is_pay()))
+    buyers = (
+        category_mentions(payments)
+        .groupBy("category_id", "user_id")
+        .agg(F.collect_set(F.col("acted_at").cast("date")).alias("days"))
+    )
+    returns = F.size("days") - 1
+    span = F.datediff(F.array_max("days"), F.array_min("days"))
+    return buyers.groupBy("category_id").agg(
+        F.count("*").alias("buyer_count"),
+        F.count_if(returns > 0).alias("repeat_buyers"),
+        (F.count_if(returns > 0) / F.count("*")).alias("repeat_rate"),
+        F.try_divide(F.sum(span), F.sum(returns)).alias("mean_days_between"),
+    )

@@ -3,12 +3,14 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.jobs import daily_counts, extracts, ingest, log_reports, publish, quarantine
+from shoptrail.jobs.predictions import MODELS, score_actions, train_model
 from shoptrail.plans.catalog import all_queries
 from shoptrail.session import build_session
 from shoptrail.sources.log_files import stream_action_lines
@@ -35,6 +37,9 @@ _OPTIONS = {
     "--quarantine": {"action": "store_true", "help": "set invalid lines aside instead of failing"},
     "--one-in": {"type": _positive, "help": "draw one in this many sessions"},
     "--seed": {"type": int, "help": "another seed gives another draw"},
+    "--model": {"choices": MODELS, "required": True},
+    "--model-dir": {"required": True, "help": "the output folder of the run that trained it"},
+    "--before": {"type": date.fromisoformat, "help": "learn only from actions before this day"},
     "--interval": {"help": "keep running with a batch this often, such as '1 minute'"},
     "--max-files-per-batch": {"type": _positive, "help": "spread a backlog over several batches"},
 }
@@ -52,6 +57,9 @@ _BATCH_JOBS = {
     "upsert-counts": (daily_counts.upsert_category_counts,),
     "sample-sessions": (extracts.export_session_sample, "--one-in", "--seed"),
     "sketch-users": (extracts.store_user_sketches,),
+    "restore-logs": (extracts.export_log_files,),
+    "train": (train_model, "--model", "--before"),
+    "score": (score_actions, "--model", "--model-dir"),
 }
 
 _STREAMING_JOBS = {

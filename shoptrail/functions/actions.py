@@ -54,7 +54,7 @@ def category_tokens(field: str) -> Column:
 
     Empty text is one empty token. A list of nothing but commas has no tokens and gives null.
     """
-    trimmed = F.rtrim(field, F.lit(","))
+    trimmed = F.expr(f"trim(TRAILING ',' FROM {field})")
     return F.when((trimmed != "") | (F.col(field) == ""), F.split(trimmed, ","))
 
 

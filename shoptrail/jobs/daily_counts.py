@@ -19,7 +19,7 @@ APPLIED_BATCHES = Table("applied_batches", "batch_name string")
 
 
 def upsert_category_counts(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Add the batch of actions at a path to the stored daily counts, unless it is in them already."""
+    """Add the batch of actions at a path to the stored daily counts, unless it was added before."""
     store = BatchStore(spark, output_dir)
     apply_batch(store, input_path.rstrip("/"), read_checked_actions(spark, input_path))
     return store.read(DAILY_COUNTS)

@@ -1,14 +1,24 @@
-"""Small stand-ins for the log: a sample of whole sessions, and a summary of each day's users."""
+"""Other forms of the log: its text files, a sample of sessions, and a summary of each day."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics.estimates import daily_user_sketches
 from shoptrail.analytics.sessions import stratified_session_sample
+from shoptrail.schema import TABLE_SCHEMAS, require_columns
+from shoptrail.sources.archive import restore_log_files
 from shoptrail.sources.tables import read_checked_actions
 from shoptrail.storage.files import atomic_folder
 from shoptrail.storage.scratch import scratch_scope
 
 
+def export_log_files(spark: SparkSession, input_path: str, output_dir: str) -> None:
+    """Turn an archived table of log lines back into text files, in ``logs/``."""
+    lines = spark.read.parquet(input_path)
+    require_columns(lines, TABLE_SCHEMAS["action_lines"])
+    with atomic_folder(spark, f"{output_dir}/logs") as draft:
+        restore_log_files(lines, draft)
+
+
 def export_session_sample(
     spark: SparkSession, input_path: str, output_dir: str, one_in: int = 20, seed: int = 0
 ) -> DataFrame:
@@ -24,7 +34,7 @@ def export_session_sample(
 
 
 def store_user_sketches(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Write a sketch of each day's users to ``user_sketches/``, to count any period's users from."""
+    """Write a sketch of each day's users to ``user_sketches/``, to be combined for any period."""
     folder = f"{output_dir}/user_sketches"
     with atomic_folder(spark, folder) as draft:
         sketches = daily_user_sketches(read_checked_actions(spark, input_path))

@@ -5,7 +5,7 @@ seen, read only files that are not loaded yet, and commit a run's rows together
 They can therefore be pointed at a growing folder again and again, or stopped at any moment.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +48,14 @@ def ingest_action_log(spark: SparkSession, input_path: str, output_dir: str) ->
     return store.read(ACTIONS)
 
 
+def read_ingested_actions(
+    spark: SparkSession, root: str, days: Collection[str] | None = None, table: Table = ACTIONS
+) -> DataFrame:
+    """The loaded actions of all or some days, with the ``action_seq`` that the analyses need."""
+    actions = BatchStore(spark, root).read(table, days)
+    return actions.withColumn("action_seq", F.struct("file_name", "line_no"))
+
+
 def append_log(log: ParsedLog, batch: Batch) -> None:
     batch.write(ACTIONS, log.numbered_actions())
     batch.write(QUARANTINE, log.rejects())

@@ -36,7 +36,7 @@ def report_top_categories(
 def report_top_categories_pivoted(
     spark: SparkSession, input_path: str, output_dir: str, n: int = 10, quarantine: bool = False
 ) -> DataFrame:
-    """Store the counts of all categories in ``action_counts/``, and report the top ``n`` of them."""
+    """Store the counts of all categories in ``action_counts/``, and report the top ``n``."""
     folder = f"{output_dir}/top_categories_pivoted"
     with scratch_scope(spark), atomic_folder(spark, folder) as draft:
         actions = _load(spark, input_path, CATEGORY_FIELDS, draft, quarantine)

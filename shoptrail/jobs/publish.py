@@ -56,7 +56,7 @@ def publish_reports(
 
 
 def _claim_folder(spark: SparkSession, output_dir: str, arguments: str) -> None:
-    """Mark the folder as this run's, so that a run with other arguments cannot adopt its reports."""
+    """Mark the folder as this run's, so that no run with other arguments adopts its reports."""
     marker = f"{output_dir}/_run-{hashlib.sha256(arguments.encode()).hexdigest()}"
     if files.glob(spark, f"{output_dir}/_run-*") and not files.exists(spark, marker):
         raise FileExistsError(f"{output_dir} holds the reports of a run with other arguments")

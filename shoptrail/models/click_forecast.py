@@ -61,7 +61,7 @@ def forecast_category_clicks(
 
 
 def _filled_history(clicks: DataFrame, first_day: date, history_days: int) -> DataFrame:
-    """Every category known before ``first_day`` on every day of the history, with 0 for no clicks."""
+    """Every category known before ``first_day`` on every day of the history, zeros included."""
     past = clicks.filter(F.col("action_day") < first_day)
     start = past.agg(F.greatest(F.min("action_day"), F.lit(first_day - timedelta(history_days))))
     days = F.sequence("start_day", F.lit(first_day - timedelta(1)))

@@ -29,7 +29,8 @@ class NextPageModel:
 
     @classmethod
     def fit(cls, actions: DataFrame) -> NextPageModel:
-        counts = materialize(_hops(actions).groupBy("previous_page", "page_id", "next_page").count())
+        routes = _hops(actions).groupBy("previous_page", "page_id", "next_page")
+        counts = materialize(routes.count())
         per_page = _favourites(counts, "page_id")
         overall = _favourites(counts)
 

@@ -1,4 +1,4 @@
-"""Whether a session will place an order, judged from its first three actions.
+"""Whether a session will place an order, predicted from its first three actions.
 
 A logistic regression weighs the pages and kinds of those actions, their pace, and how often the
 user ordered in other sessions. Features are hashed, so the model's size does not grow with the
@@ -62,7 +62,7 @@ class OrderPropensityModel:
         return cls(_fit_classifier(examples, _PRIOR_PRECISION / (session_count + 1)), user_records)
 
     def predict(self, actions: DataFrame) -> DataFrame:
-        """``order_probability`` and the true ``has_order`` of sessions that open without an order."""
+        """``order_probability`` and the true ``has_order`` of sessions with no early order."""
         sessions = _undecided(session_openings(actions), self.user_records)
         return self.classifier.transform(sessions.withColumns(_features())).select(
             "session_id",

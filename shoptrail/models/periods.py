@@ -1,4 +1,4 @@
-"""Splitting the log in time, so that a model is judged only on days it has not seen."""
+"""Splitting the log in time, so that a model is measured only on days it has not seen."""
 
 from datetime import date
 

@@ -44,8 +44,9 @@ class SearchCategoryModel:
         )
         return cls(materialize(votes))
 
-    def predict(self, searches: DataFrame) -> DataFrame:
-        """Add ``predicted_category`` to rows with a ``search_keyword``; each term is scored once."""
+    def predict(self, actions: DataFrame) -> DataFrame:
+        """The rows with a ``search_keyword``, each with a ``predicted_category``."""
+        searches = actions.filter(is_present("search_keyword"))
         termed = searches.withColumn("term", normalized_keyword())
         # Decimals add up the same in any order, so a near tie cannot fall differently between runs.
         vote = (F.col("say") * F.col("firmness")).cast("decimal(28,18)")

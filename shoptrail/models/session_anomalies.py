@@ -40,7 +40,7 @@ def session_anomaly_scores(actions: DataFrame) -> DataFrame:
     ]
     scores = dict(zip(SIGNALS, standard_scores(sessions, features), strict=True))
     squares = [F.pow(F.greatest(score, F.lit(0.0)), 2) for score in scores.values()]
-    named = [F.struct(score.alias("z"), F.lit(name).alias("name")) for name, score in scores.items()]
+    named = [F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in scores.items()]
     return sessions.select(
         "session_id",
         "action_count",

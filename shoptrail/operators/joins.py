@@ -21,6 +21,6 @@ def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the number of rows that share each row's key, without gathering them as a window would."""
+    """Add the size of each row's group, without a window that would gather them."""
     sizes = rows.groupBy(key).agg(F.count("*").alias(name))
     return join_per_key(rows, sizes, key).select(*rows.columns, name)

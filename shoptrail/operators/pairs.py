@@ -46,7 +46,7 @@ def tiled_pairs(
         F.col("block").alias("high"),
         F.col("items").alias("others"),
     )
-    # A tile is few bytes but much work, so a fixed partition count keeps tiles from being coalesced.
+    # A tile is few bytes but much work, so a fixed partition count keeps the tiles spread out.
     tile = [*group, "low", "high"]
     across_blocks = (
         lower.repartition(shuffle_partitions(members.sparkSession), *tile)

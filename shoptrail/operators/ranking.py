@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
-    """The first ``n`` rows by ``order``, numbered from 1 in the column ``rank``."""
+    """The first ``n`` rows by ``order``, numbered from 1 in the column ``rank``.
+
+    Spark warns of a window without partitions here, but that window sees only the ``n`` rows.
+    """
     place = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).withColumn(rank, place.cast("long"))
 

@@ -27,6 +27,15 @@ def rows_per_slice(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / slices), least)
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """A partition count for steps that adaptive execution cannot size.
+
+    It is the session's own, unless the rows are too few to need more than one task per core.
+    """
+    filled = math.ceil(row_count / rows_per_slice(spark, row_count))
+    return min(max(filled, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+
+
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut the rows of each hot key into consecutive slices of about ``rows_per_slice``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.analytics import actions as action_views
 from shoptrail.analytics import audiences
 from shoptrail.analytics.categories import top_categories
-from shoptrail.plans.log_views import ACTION_VIEWS
+from shoptrail.plans.log_views import ACTION_VIEWS, IN_SESSION
 from shoptrail.sources.tables import read_actions
 
 
@@ -62,3 +62,23 @@ SELECT category_id, count(*) AS session_count,
     (sum(click_count) FILTER (session_rank <= 10))::BIGINT AS top_click_count
 FROM session_ranks GROUP BY category_id
 """
+
+
+def category_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five categories to which visitors most often move on from each category."""
+    return audiences.category_switches(read_actions(spark, data_dir))
+
+
+CATEGORY_SWITCHES_SQL = f"""{ACTION_VIEWS},
+followed AS (
+    SELECT category_id, lead(category_id) OVER {IN_SESSION} AS next_category_id,
+        count(*) OVER (PARTITION BY category_id) AS click_count
+    FROM clicks
+)
+SELECT category_id, next_category_id, count(*) AS switch_count,
+    count(*) / click_count AS switch_rate,
+    row_number() OVER (
+        PARTITION BY category_id ORDER BY switch_count DESC, next_category_id) AS switch_rank
+FROM followed WHERE category_id <> next_category_id
+GROUP BY category_id, next_category_id, click_count QUALIFY switch_rank <= 5
+"""

@@ -13,7 +13,9 @@ def category_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATEGORY_PURCHASE_FUNNEL_SQL = f"""{ACTION_VIEWS},
-steps AS (SELECT session_id, category_id, action_type, rank() OVER {IN_SESSION} AS place FROM mentions),
+steps AS (
+    SELECT session_id, category_id, action_type, rank() OVER {IN_SESSION} AS place FROM mentions
+),
 clicked AS (SELECT * FROM steps WHERE action_type = 'click'),
 ordered AS (
     SELECT * FROM steps s SEMI JOIN clicked c

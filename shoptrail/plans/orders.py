@@ -17,7 +17,8 @@ items AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS basket_count
     FROM (SELECT DISTINCT action_seq, product_id FROM purchases WHERE action_type = 'order')
 )
-SELECT *, pair_orders * (SELECT count(DISTINCT action_seq) FROM items) / (a_orders * b_orders) AS lift
+SELECT *,
+    pair_orders * (SELECT count(DISTINCT action_seq) FROM items) / (a_orders * b_orders) AS lift
 FROM (
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
         a.basket_count AS a_orders, b.basket_count AS b_orders

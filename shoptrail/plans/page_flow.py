@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import page_flow
 from shoptrail.analytics.page_flow import DEFAULT_PATH
-from shoptrail.plans.log_views import ACTION_VIEWS, IS_PATH_STEP
+from shoptrail.plans.log_views import ACTION_VIEWS, IN_SESSION, IS_PATH_STEP
 from shoptrail.sources.tables import read_actions, read_table
 
 
@@ -142,3 +142,30 @@ SELECT *, drop_count / sum(drop_count) OVER (PARTITION BY from_page) AS drop_sha
         PARTITION BY from_page ORDER BY drop_count DESC, destination) AS destination_rank
 FROM drops QUALIFY destination_rank <= 5
 """
+
+
+def conversion_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a step along pages 1 to 6 did clearly worse than in the week before."""
+    return page_flow.conversion_drop_alerts(read_actions(spark, data_dir))
+
+
+CONVERSION_DROP_ALERTS_SQL = f"""{ACTION_VIEWS},
+daily AS (
+    SELECT acted_at::DATE AS action_day, page_id, count(*) AS views,
+        count(*) FILTER (next_page = page_id + 1) AS hops
+    FROM (SELECT *, lead(page_id) OVER {IN_SESSION} AS next_page FROM timed)
+    WHERE page_id BETWEEN 1 AND 5 GROUP BY ALL
+),
+compared AS (
+    SELECT d.action_day, d.page_id AS from_page, d.page_id + 1 AS to_page,
+        d.hops / d.views AS conversion_rate, sum(p.hops) / sum(p.views) AS prior_rate,
+        (d.hops + sum(p.hops)) / (d.views + sum(p.views)) AS pooled,
+        sqrt(pooled * (1 - pooled) * (1 / d.views + 1 / sum(p.views))) AS deviation
+    FROM daily d JOIN daily p
+        ON p.page_id = d.page_id AND p.action_day BETWEEN d.action_day - 7 AND d.action_day - 1
+    GROUP BY d.action_day, d.page_id, d.hops, d.views
+)
+SELECT * EXCLUDE (pooled, deviation),
+    (conversion_rate - prior_rate) / nullif(deviation, 0) AS z_score
+FROM compared WHERE z_score <= -2
+"""

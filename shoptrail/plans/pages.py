@@ -39,6 +39,26 @@ FROM stays WHERE stay <= 1800 GROUP BY page_id
 """
 
 
+def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the sessions that begin on each page go on to order and to pay."""
+    return page_usage.landing_page_conversion(read_actions(spark, data_dir))
+
+
+LANDING_PAGE_CONVERSION_SQL = f"""{ACTION_VIEWS},
+outcomes AS (
+    SELECT arg_min(page_id, place) AS entry_page,
+        bool_or(action_type = 'order') AS ordered, bool_or(action_type = 'pay') AS paid
+    FROM moves GROUP BY session_id
+)
+SELECT entry_page, count(*) AS session_count, count(*) FILTER (ordered) AS ordering_sessions,
+    count(*) FILTER (paid) AS paying_sessions, ordering_sessions / session_count AS order_rate,
+    (2 * ordering_sessions + 1.96 ** 2
+        - 1.96 * sqrt(1.96 ** 2 + 4 * ordering_sessions * (1 - order_rate)))
+        / (2 * (session_count + 1.96 ** 2)) AS order_rate_floor
+FROM outcomes GROUP BY entry_page
+"""
+
+
 def page_order_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """From each page, the chance of reaching an order within twenty actions."""
     return site_graph.page_order_probability(read_actions(spark, data_dir))

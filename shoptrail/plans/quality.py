@@ -23,7 +23,8 @@ SELECT received_at::DATE AS received_day, count(*) AS row_count,
     count(acted_at) FILTER (action_date <> action_time[1:10]) AS wrong_date,
     count(*) FILTER (received_at > acted_at + INTERVAL 1 HOUR) AS late_rows,
     count(*) FILTER (list_count([nullif(click_category_id, -1)::VARCHAR,
-        nullif(order_category_ids, 'null'), nullif(pay_category_ids, 'null')]) > 1) AS several_kinds,
+        nullif(order_category_ids, 'null'), nullif(pay_category_ids, 'null')]) > 1)
+        AS several_kinds,
     count(*) FILTER (action_seq NOT IN (FROM originals)) AS resent_rows,
     count(*) FILTER (click_category_id <> -1
         AND click_category_id NOT IN (SELECT category_id FROM categories)) AS unknown_category,

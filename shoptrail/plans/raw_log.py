@@ -42,7 +42,7 @@ TOP_CATEGORIES_PIVOTED_SQL = TOP_CATEGORIES_SQL
 
 
 def top_category_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most active sessions of the ten most popular categories, from log files to a report."""
+    """The ten most active sessions of the ten top categories, from log files to a report."""
     report = _run(log_reports.report_top_category_sessions, spark, data_dir, quarantine=True)
     return report.drop("category_rank")
 

@@ -55,7 +55,8 @@ spelled AS (
     FROM rates WHERE {IS_PATH_STEP}
 )
 SELECT row_number() OVER (ORDER BY from_page) AS line_no,
-    from_page || '-' || to_page || '=' || if(conversion_rate < 0.001, scientific, plain) AS line_text
+    from_page || '-' || to_page || '=' || if(conversion_rate < 0.001, scientific, plain)
+        AS line_text
 FROM spelled
 """
 

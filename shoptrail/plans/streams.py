@@ -46,7 +46,8 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_LOG_INGEST_SQL = f"""{LINE_VIEWS}
 SELECT action_date, count(*) AS action_count, count(DISTINCT session_id) AS session_count,
-    count(*) FILTER (click_category_id <> -1) AS click_count, count(DISTINCT file_name) AS file_count
+    count(*) FILTER (click_category_id <> -1) AS click_count,
+    count(DISTINCT file_name) AS file_count
 FROM parsed GROUP BY action_date
 """
 

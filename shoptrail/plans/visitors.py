@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import search, sessions, users
 from shoptrail.jobs.extracts import export_session_sample
-from shoptrail.plans.log_views import ACTION_VIEWS
+from shoptrail.plans.log_views import ACTION_VIEWS, IN_SESSION
 from shoptrail.sources.tables import read_actions, table_path
 from shoptrail.storage.scratch import scratch_path
 
@@ -103,9 +103,11 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINKED_USER_GROUPS_SQL = """
-WITH RECURSIVE logins AS (SELECT DISTINCT session_id, user_id FROM visit_actions WHERE user_id <> 0),
+WITH RECURSIVE
+logins AS (SELECT DISTINCT session_id, user_id FROM visit_actions WHERE user_id <> 0),
 links AS MATERIALIZED (
-    SELECT DISTINCT a.user_id AS one, b.user_id AS other FROM logins a JOIN logins b USING (session_id)
+    SELECT DISTINCT a.user_id AS one, b.user_id AS other
+    FROM logins a JOIN logins b USING (session_id)
     WHERE trim(session_id, ' ') NOT IN ('', 'null', '00000000-0000-0000-0000-000000000000')
 ),
 reached AS (
@@ -118,6 +120,24 @@ FROM reached GROUP BY user_id
 """
 
 
+def category_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each category's buyers pay for it again on a later day, and how soon."""
+    return users.category_repeat_buyers(read_actions(spark, data_dir))
+
+
+CATEGORY_REPEAT_BUYERS_SQL = f"""{ACTION_VIEWS},
+pay_days AS (
+    SELECT *, day - lag(day) OVER (PARTITION BY category_id, user_id ORDER BY day) AS gap
+    FROM (SELECT DISTINCT category_id, user_id, acted_at::DATE AS day FROM mentions
+          WHERE action_type = 'pay' AND user_id <> 0 AND acted_at IS NOT NULL)
+)
+SELECT category_id, count(DISTINCT user_id) AS buyer_count,
+    count(DISTINCT user_id) FILTER (gap > 0) AS repeat_buyers,
+    repeat_buyers / buyer_count AS repeat_rate, avg(gap) AS mean_days_between
+FROM pay_days GROUP BY category_id
+"""
+
+
 def search_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search term, how often a click follows and to which category."""
     return search.search_click_through(read_actions(spark, data_dir))
@@ -141,3 +161,22 @@ FROM searches s LEFT JOIN credited c ON c.action_seq = s.action_seq
 LEFT JOIN favourites f ON f.term = s.term
 GROUP BY s.term, top_category_id
 """
+
+
+def search_reformulations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors type next when a search draws no click, as a source of suggestions."""
+    return search.search_reformulations(read_actions(spark, data_dir))
+
+
+SEARCH_REFORMULATIONS_SQL = f"""{ACTION_VIEWS},
+retries AS (
+    SELECT session_id, term, lead(term) OVER w AS next_term, lead(action_type, 2) OVER w AS outcome
+    FROM typed WHERE term IS NOT NULL OR action_type = 'click' WINDOW w AS {IN_SESSION}
+    QUALIFY term <> next_term AND lead(action_type) OVER w IS DISTINCT FROM 'click'
+)
+SELECT term, next_term, count(DISTINCT session_id) AS session_count,
+    count(DISTINCT session_id) FILTER (outcome = 'click') AS rescued_sessions,
+    row_number() OVER (PARTITION BY term
+        ORDER BY session_count DESC, rescued_sessions DESC, next_term) AS retry_rank
+FROM retries GROUP BY term, next_term QUALIFY retry_rank <= 3
+"""

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import epoch_seconds
-from shoptrail.operators.slices import rows_per_slice
-from shoptrail.session import shuffle_partitions
+from shoptrail.operators.slices import partitions_for, rows_per_slice
 from shoptrail.sources.log_files import SEGMENT_FOLDER, segment_label
 
 
@@ -16,7 +15,8 @@ def restore_log_files(lines: DataFrame, folder: str, segment_lines: int | None =
     fraction of a task's share. A huge file is thus written by many tasks, and every line is read
     back under its archived name and number.
     """
-    segment_lines = segment_lines or rows_per_slice(lines.sparkSession, lines.count())
+    spark, line_count = lines.sparkSession, lines.count()
+    segment_lines = segment_lines or rows_per_slice(spark, line_count)
     block = F.floor(F.col("line_no") / segment_lines)
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
     continues = F.lag("line_no").over(in_block).eqNullSafe(F.col("line_no") - 1)
@@ -24,7 +24,7 @@ def restore_log_files(lines: DataFrame, folder: str, segment_lines: int | None =
     # Creating a file costs more than its bytes suggest, so small partitions are not coalesced.
     (
         lines.withColumn("block", block)
-        .repartition(shuffle_partitions(lines.sparkSession), "file_name", "block")
+        .repartition(partitions_for(spark, line_count), "file_name", "block")
         .withColumn("run_start", F.when(~continues, F.col("line_no")))
         .withColumn(SEGMENT_FOLDER, label)
         .sortWithinPartitions(SEGMENT_FOLDER, "line_no")

@@ -126,4 +126,8 @@ def _label(folder: str) -> str:
 
 
 def _read_folders(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
+    if not folders:
+        fields = StructType.fromDDL(table.schema)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+        return spark.range(0).select(nulls).limit(0)
     return spark.read.schema(table.schema).parquet(*folders, recursiveFileLookup=True)

@@ -43,5 +43,5 @@ def start_hourly_category_counts(
         batch.write(HOURLY_COUNTS, category_counts(known.unionByName(fresh), ["window_start"]))
         batch.write(SET_ASIDE, rows.filter(F.col("reason").isNotNull()))
 
-    judged = with_action_timestamp(actions).withColumn("reason", reason)
-    return start_job(judged, output_dir, apply, interval)
+    checked = with_action_timestamp(actions).withColumn("reason", reason)
+    return start_job(checked, output_dir, apply, interval)

@@ -1,10 +1,12 @@
 """Run a streaming job over archived data, to build its output from history."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.operators.slices import partitions_for
+from shoptrail.session import SHUFFLE_PARTITIONS_SETTING, spark_settings
 from shoptrail.sources.archive import restore_log_files
 from shoptrail.sources.log_files import stream_action_lines
 from shoptrail.sources.tables import stream_actions
@@ -13,16 +15,22 @@ StartJob = Callable[[DataFrame, str], StreamingQuery]
 
 
 def replay_actions(
-    deliveries: Iterable[DataFrame], inbox: str, start: StartJob, output_dir: str
+    deliveries: Sequence[DataFrame], inbox: str, start: StartJob, output_dir: str
 ) -> None:
-    """Land each delivery of actions in ``inbox``, and let the job resume and catch up with it."""
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
-        start(stream_actions(delivery.sparkSession, inbox), output_dir).awaitTermination()
+    """Land each delivery of actions in ``inbox``, and let the job resume and catch up with it.
+
+    Every batch pays for every partition of a state store, so their number is fitted to the archive.
+    """
+    spark = deliveries[0].sparkSession
+    partitions = partitions_for(spark, sum(delivery.count() for delivery in deliveries))
+    with spark_settings(spark, {SHUFFLE_PARTITIONS_SETTING: str(partitions)}):
+        for delivery in deliveries:
+            delivery.write.mode("append").parquet(inbox)
+            start(stream_actions(spark, inbox), output_dir).awaitTermination()
 
 
 def replay_lines(
-    deliveries: Iterable[DataFrame], inbox: str, start: StartJob, output_dir: str
+    deliveries: Sequence[DataFrame], inbox: str, start: StartJob, output_dir: str
 ) -> None:
     """Land each delivery of lines in ``inbox`` as text files, and let the job catch up with it."""
     for delivery in deliveries:

@@ -3,9 +3,8 @@ import os
 import pytest
 
 from shoptrail.operators.slices import MIN_SLICE_ROWS_SETTING
-from shoptrail.session import build_session
+from shoptrail.session import build_session, spark_settings
 from tests.helpers.odd_shop import write_odd_shop
-from tests.helpers.settings import spark_settings
 
 
 @pytest.fixture(scope="session")

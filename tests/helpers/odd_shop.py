@@ -17,7 +17,7 @@ PRODUCTS = [1, 1, 1, 2, 2, *range(3, 14), 0, -5, 2**40]
 TOKENS = [*map(str, [7, 7, 7, *range(1, 9)]), "07", " 7", "", "null", "NULL", "+3", "1" * 19, "٣"]
 WHOLE_LISTS = ["", ",", ",,", "1,2,", ",1", "NULL"]
 KEYWORDS = ["lamp", "Lamp", "  desk   LAMP ", "ÉCLAIR", "éclair", "台灯", '"15"', "NULL", " ", ""]
-SESSIONS = ["", "null", " null ", "a_b", "A_B", "a_b ", "(x,1)", "会话", "\U0001f600", "Ａ", "x" * 300]
+SESSIONS = ["", "null", " null ", "a_b", "A_B", "a_b ", "(x,1)", "会话", "😀", "Ａ", "x" * 300]
 BAD_TIMES = [
     "",
     "null",
@@ -104,8 +104,9 @@ def _content(rng):
             return rng.choice(WHOLE_LISTS)
         return ",".join(rng.choices(TOKENS, k=rng.randint(1, 5)))
 
+    category, product = rng.choice(CATEGORIES), rng.choice(PRODUCTS)
     options = [
-        (0.45, {"click_category_id": rng.choice(CATEGORIES), "click_product_id": rng.choice(PRODUCTS)}),
+        (0.45, {"click_category_id": category, "click_product_id": product}),
         (0.1, {"click_product_id": rng.choice([-1, *PRODUCTS])}),
         (0.3, {"order_category_ids": id_list(), "order_product_ids": id_list()}),
         (0.3, {"pay_category_ids": id_list(), "pay_product_ids": id_list()}),

@@ -1,14 +1,16 @@
 import inspect
+from pathlib import Path
 
 import pytest
 
 from shoptrail.cli import build_parser, main
 from shoptrail.plans.catalog import all_queries
+from shoptrail.sources.tables import table_path
 from shoptrail.storage.batches import BatchStore
 from shoptrail.streaming.leaderboards import TOP_CATEGORIES
 from tests.helpers.compare import rows_of
-from tests.helpers.rows import action_frame, write_log, write_tables
-from tests.helpers.small_shop import LOG, report
+from tests.helpers.rows import action_frame, log_line, write_log, write_tables
+from tests.helpers.small_shop import CATEGORY_LINES, LOG, report
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -29,6 +31,25 @@ def test_a_streaming_job_catches_up_and_ends(spark, tmp_path):
     assert rows_of(store.read(TOP_CATEGORIES)) == [("1", 3, 1, 1, 1)]
 
 
+def test_restored_logs_feed_a_report(tmp_path):
+    lines = [("a.log", no, log_line(row)) for no, row in enumerate(LOG, 1)]
+    archive = table_path(write_tables(tmp_path, action_lines=lines), "action_lines")
+    main(["restore-logs", archive, str(tmp_path)])
+    main(["top-categories", str(tmp_path / "logs"), str(tmp_path)])
+    assert report(tmp_path / "top_categories") == CATEGORY_LINES
+
+
+@pytest.mark.parametrize(
+    "model, rows", [("order_propensity", 2), ("next_page", 9), ("search_category", 1)]
+)
+def test_a_saved_model_scores_in_a_later_run(spark, tmp_path, odd_shop, model, rows):
+    history, folder = table_path(odd_shop, "visit_actions"), str(tmp_path)
+    fresh = table_path(write_tables(tmp_path, visit_actions=LOG), "visit_actions")
+    main(["train", history, folder, "--model", model, "--before", "2024-03-04"])
+    main(["score", fresh, folder, "--model", model, "--model-dir", folder])
+    assert spark.read.parquet(f"{folder}/{model}_predictions").dropna().count() == rows
+
+
 def test_a_query_is_shown_or_written(spark, tmp_path, capsys):
     data_dir, output = write_tables(tmp_path, visit_actions=LOG), str(tmp_path / "views")
     main(["query", "page_view_counts", data_dir])
@@ -38,15 +59,15 @@ def test_a_query_is_shown_or_written(spark, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    "arguments",
-    [[], ["top-categories", "in", "out", "-n", "0"], ["page-conversion", "in", "out", "--path", "a"]],
+    "arguments", ["", "top-categories in out -n 0", "page-conversion in out --path a"]
 )
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(arguments)
+        build_parser().parse_args(arguments.split())
 
 
 def test_every_query_is_documented_and_takes_a_session_and_a_folder():
-    for query in all_queries().values():
-        assert query.__doc__
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in listing
         assert list(inspect.signature(query).parameters)[:2] == ["spark", "data_dir"]

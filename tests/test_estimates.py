@@ -1,4 +1,4 @@
-"""Estimates against exact counts, on a log large enough to take the sketches past exact counting."""
+"""Estimates against exact counts, also on a log too large for the sketches to be exact."""
 
 import random
 

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.analytics.orders import unpaid_orders
+from shoptrail.analytics.page_flow import page_conversion
 from shoptrail.analytics.sessions import stratified_session_sample
 from shoptrail.jobs import daily_counts, ingest
 from shoptrail.jobs.extracts import export_session_sample
@@ -15,6 +17,7 @@ from shoptrail.sources.tables import read_actions, table_path
 from shoptrail.storage.batches import Batch, BatchStore
 from tests.helpers.compare import connect, rows_of
 from tests.helpers.rows import action, action_frame, at, click, order, write_log
+from tests.helpers.small_shop import LOG
 
 DAY = 86_400
 
@@ -57,6 +60,16 @@ def test_ingest_divides_by_day_and_a_rerun_changes_nothing(spark, landing, store
     assert len(one_day.inputFiles()) == 1
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_ingested_actions_feed_the_analyses(spark, landing, store):
+    write_log(landing / "a.log", [*LOG, order(60, products="1,9", page_id=7)])
+    ingest.ingest_action_log(spark, str(landing), store.root)
+    actions = ingest.read_ingested_actions(spark, store.root)
+    rates = rows_of(page_conversion(actions))
+    assert [row[:3] for row in rates] == [(1, 2, 2), (2, 3, 2), (4, 5, 1)]
+    assert (("a.log", 14), 9) in rows_of(unpaid_orders(actions).select("order_seq", "product_id"))
+
+
 def test_a_stopped_strict_load_shows_nothing_and_a_repaired_file_loads_later(spark, landing, store):
     write_log(landing / "clean.log", [action(), action()])
     write_log(landing / "dirty.log", [action(), "header", ""])
@@ -106,7 +119,10 @@ def test_upsert_corrects_late_days_and_leaves_the_others_alone(spark, landing, s
     untouched = second_day_files()
     with stop_before_writing(daily_counts.APPLIED_BATCHES):
         offer("late")
-    expected = [("2024-03-04", "1", "click", 2, at(3 * DAY)), ("2024-03-05", "2", "order", 2, at(DAY))]
+    expected = [
+        ("2024-03-04", "1", "click", 2, at(3 * DAY)),
+        ("2024-03-05", "2", "order", 2, at(DAY)),
+    ]
     assert offer("late") == offer("late") == offer("first") == expected
     assert second_day_files() == untouched
 

@@ -5,6 +5,7 @@ import gzip
 import pytest
 from pyspark.errors import PySparkException
 
+from shoptrail.session import spark_settings
 from shoptrail.sources.archive import arrival_batches, file_deliveries, restore_log_files
 from shoptrail.sources.log_files import number_lines, read_action_lines
 from shoptrail.sources.parsing import ParsedLog, parse_actions
@@ -12,7 +13,6 @@ from shoptrail.sources.tables import read_actions, read_table
 from shoptrail.storage.scratch import materialize
 from tests.helpers.compare import rows_of
 from tests.helpers.rows import action, frame, log_line, write_log
-from tests.helpers.settings import spark_settings
 
 
 def read_numbered(spark, path):
@@ -33,7 +33,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 def test_compressed_files_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "a.log.gz").write_bytes(gzip.compress(b"one\r\n\r\nthree"))
-    assert [row[1:] for row in read_numbered(spark, tmp_path)] == [(1, "one"), (2, ""), (3, "three")]
+    lines = read_numbered(spark, tmp_path)
+    assert [row[1:] for row in lines] == [(1, "one"), (2, ""), (3, "three")]
 
 
 def test_restored_files_read_back_exactly(spark, tmp_path):

@@ -107,18 +107,21 @@ def test_search_category_beats_a_lookup_of_whole_keywords(spark, data_root):
     [(unmatched, right, baseline_right)] = ask(
         data_dir,
         f""", examples AS (
-            SELECT *, lower(trim(search_keyword, ' ')) AS spelling, lead(acted_at) OVER w AS next_at,
-                lead(click_category_id) OVER w AS clicked_category
+            SELECT *, lower(trim(search_keyword, ' ')) AS spelling,
+                lead(acted_at) OVER w AS next_at, lead(click_category_id) OVER w AS clicked_category
             FROM timed WINDOW w AS {IN_SESSION}
             QUALIFY search_keyword <> 'null' AND clicked_category <> -1
         ),
-        learned AS (SELECT spelling, clicked_category AS seen FROM examples WHERE next_at < {CUTOFF})
+        learned AS (
+            SELECT spelling, clicked_category AS seen FROM examples WHERE next_at < {CUTOFF}
+        )
         SELECT count(*) FILTER (predicted_category IS NULL OR acted_at IS NULL),
             count(*) FILTER (predicted_category = clicked_category),
             count(*) FILTER (coalesce(usual, (SELECT mode(seen) FROM learned)) = clicked_category)
         FROM (FROM examples WHERE acted_at >= {CUTOFF})
         FULL JOIN result USING (action_seq, search_keyword, clicked_category)
-        LEFT JOIN (SELECT spelling, mode(seen) AS usual FROM learned GROUP BY ALL) USING (spelling)""",
+        LEFT JOIN (SELECT spelling, mode(seen) AS usual FROM learned GROUP BY ALL)
+            USING (spelling)""",
         result=models.search_category_prediction(spark, data_dir),
     )
     assert unmatched == 0
@@ -260,7 +263,7 @@ def test_planted_anomalies_stand_out(spark, data_root):
     # These sessions imitate robots and fraud, and are made up for the test.
     planted = [
         *(action(tick // 3, session_id="pace", page_id=1 + tick % 2) for tick in range(60)),
-        *(action(30 * tick, session_id="route", page_id=tick % 2 or 900 + tick) for tick in range(60)),
+        *(action(30 * no, session_id="route", page_id=no % 2 or 900 + no) for no in range(60)),
         order(session_id="basket", products=",".join(map(str, range(400)))),
         *(pay(30 * tick, session_id="payment", page_id=1 + tick % 2) for tick in range(8)),
     ]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics import audiences, categories, page_flow
 from shoptrail.operators.joins import broadcast_if_small, with_group_size
+from shoptrail.session import spark_settings
 from shoptrail.sources.tables import read_actions
-from tests.helpers.settings import spark_settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -40,8 +40,9 @@ def test_top_categories_is_one_narrow_scan_and_one_shuffle_of_partial_sums(actio
 
 def test_top_sessions_are_cut_before_the_shuffle_by_category(actions, plan_of):
     top = audiences.top_category_sessions(actions)
-    assert re.search(r"Exchange hashpartitioning\(category_id#\d+, 8\).*\n.*WindowGroupLimit", plan_of(top))
-    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(top))
+    plan = plan_of(top)
+    assert re.search(r"Exchange hashpartitioning\(category_id#\d+, 8\).*\n.*WindowGroupLimit", plan)
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
     assert "Not(EqualTo(click_category_id,-1))" in plan_of(top, "formatted")
 
 

@@ -37,7 +37,7 @@ def action_table(tmp_path):
     ids=["categories", "pivoted", "sessions", "conversion"],
 )
 class TestEveryLogReport:
-    def test_writes_its_lines_and_never_replaces_them(self, spark, tmp_path, log_file, job, name, lines):
+    def test_writes_its_lines_exactly_once(self, spark, tmp_path, log_file, job, name, lines):
         job(spark, log_file, str(tmp_path))
         with pytest.raises(FileExistsError):
             job(spark, log_file, str(tmp_path))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from shoptrail.operators.asof import join_last_before
 from shoptrail.operators.sequences import Sequences
 from shoptrail.operators.slices import SLICE, slice_hot_keys
+from shoptrail.session import spark_settings
 from tests.helpers.compare import rows_of
 from tests.helpers.rows import frame
-from tests.helpers.settings import spark_settings
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 

@@ -44,7 +44,7 @@ def test_frequent_pairs_does_not_square_a_giant_basket(spark):
 
 
 def similar_by_brute_force(sets):
-    large = sorted((name, set(elements)) for name, elements in sets.items() if len(set(elements)) > 4)
+    large = sorted((name, set(items)) for name, items in sets.items() if len(set(items)) > 4)
     return [
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(large, 2)
@@ -83,7 +83,11 @@ def test_similar_sessions_on_sample_data(spark, data_root):
 
 
 def test_similar_sessions_counts_only_real_products(spark, tmp_path):
-    clicked = {"": [0, 2, 3, 4, 2**40, -1], "null": [0, 2, 3, 4, 2**40, None], "few": [0, 2, 3, 4, -1]}
+    clicked = {
+        "": [0, 2, 3, 4, 2**40, -1],
+        "null": [0, 2, 3, 4, 2**40, None],
+        "few": [0, 2, 3, 4, -1],
+    }
     actions = [
         click(category=None, product=item, session_id=name, action_time="")
         for name, items in clicked.items()
@@ -113,8 +117,10 @@ def depth_in(word, pattern):
 @pytest.mark.usefixtures("tiny_slices")
 def test_matched_depths_matches_brute_force(spark, words):
     patterns = ["a", "abc", "aaaaaaaaaaaa", "dcdcd", "axa", "xa", "bzab"]
-    table = frame(spark, [(p, list(p)) for p in patterns], "pattern_id string, pattern array<string>")
-    depths = matched_depths(letters(spark, words), "word", ["place"], "letter", table, piece_items=3)
+    spelled = [(pattern, list(pattern)) for pattern in patterns]
+    table = frame(spark, spelled, "pattern_id string, pattern array<string>")
+    rows = letters(spark, words)
+    depths = matched_depths(rows, "word", ["place"], "letter", table, piece_items=3)
     assert rows_of(depths) == sorted(
         (no, pattern, depth)
         for no, word in words.items()
@@ -133,6 +139,8 @@ def test_frequent_subsequences_matches_brute_force(spark, words):
     assert rows_of(found) == sorted(row for row in supports if row[1] >= 6)
 
 
-@pytest.mark.parametrize("groups, least", [(0, 5), (250, 5), (251, 6), (10**18 + 1, 2 * 10**16 + 1)])
+@pytest.mark.parametrize(
+    "groups, least", [(0, 5), (250, 5), (251, 6), (10**18 + 1, 2 * 10**16 + 1)]
+)
 def test_support_threshold(groups, least):
     assert Support(at_least=5, one_in=50).among(groups) == least
