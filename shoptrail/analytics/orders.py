@@ -54,10 +54,11 @@ def _only_if(condition: Column, **columns: Column) -> list[Column]:
 def unpaid_orders(actions: DataFrame, within_seconds: int = DAY) -> DataFrame:
     """Ordered products that their user did not pay for in time.
 
-    An order is ``still_open`` if the log ends before its time is up.
+    An order is ``still_open`` if the actions of signed-in users end before its time is up.
     """
-    items = materialize(purchase_items(actions.filter(is_signed_in()), "user_id"))
-    log_end = timed_actions(actions).agg(F.max("acted_at")).scalar()
+    signed_in = actions.filter(is_signed_in())
+    items = materialize(purchase_items(signed_in, "user_id"))
+    log_end = timed_actions(signed_in).agg(F.max("acted_at")).scalar()
     return (
         match_payments(items, "user_id", within_seconds)
         .filter(F.col("pay_seq").isNull())

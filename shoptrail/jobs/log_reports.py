@@ -11,10 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import audiences, categories, page_flow
+from shoptrail.analytics.actions import SESSION_ORDER
 from shoptrail.analytics.page_flow import DEFAULT_PATH
 from shoptrail.analytics.reports import category_report, conversion_report, session_report
 from shoptrail.jobs.quarantine import write_quarantine
-from shoptrail.schema import CATEGORY_FIELDS
+from shoptrail.schema import CATEGORY_FIELDS, LOG_FIELDS
 from shoptrail.sources.log_files import read_action_lines
 from shoptrail.sources.parsing import ParsedLog, parse_actions
 from shoptrail.storage.files import atomic_folder
@@ -57,9 +58,9 @@ def report_top_category_sessions(
 ) -> DataFrame:
     """Report the ``k`` sessions that clicked most in each of the ``n`` most popular categories."""
     folder = f"{output_dir}/top_category_sessions"
-    fields = ("session_id", *CATEGORY_FIELDS)
+    columns = ("session_id", *CATEGORY_FIELDS)
     with scratch_scope(spark), atomic_folder(spark, folder) as draft:
-        actions = _load(spark, input_path, fields, draft, quarantine, reused=True)
+        actions = _load(spark, input_path, columns, draft, quarantine, reused=True)
         write_report(audiences.top_category_sessions(actions, n, k), session_report, draft)
     return read_report_table(spark, folder)
 
@@ -73,9 +74,9 @@ def report_page_conversion(
 ) -> DataFrame:
     """Report the share of each page's visits that go directly to the next page of a path."""
     folder = f"{output_dir}/page_conversion"
-    fields = ("session_id", "page_id", "action_time")
+    columns = ("session_id", "page_id", *SESSION_ORDER)
     with scratch_scope(spark), atomic_folder(spark, folder) as draft:
-        actions = _load(spark, input_path, fields, draft, quarantine, reused=True)
+        actions = _load(spark, input_path, columns, draft, quarantine, reused=True)
         rates = page_flow.page_conversion(actions, path)
         write_report(rates, partial(conversion_report, path=path), draft)
     return read_report_table(spark, folder)
@@ -84,7 +85,7 @@ def report_page_conversion(
 def _load(
     spark: SparkSession,
     input_path: str,
-    fields: Sequence[str],
+    columns: Sequence[str],
     folder: str,
     quarantine: bool,
     reused: bool = False,
@@ -92,8 +93,8 @@ def _load(
     """The actions in the log files. The text is parsed once, even if the result is ``reused``."""
     lines = read_action_lines(spark, input_path)
     if quarantine:
-        log = ParsedLog(lines, fields)
+        log = ParsedLog(lines, [column for column in columns if column in LOG_FIELDS])
         write_quarantine(log.rejects(), f"{folder}/quarantine")
         return log.actions()
-    actions = parse_actions(lines, fields)
+    actions = parse_actions(lines).select(*columns)
     return materialize(actions) if reused else actions

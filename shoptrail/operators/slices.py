@@ -53,7 +53,8 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     is_hot = key_hash.isin({cut.key_hash for cut in cuts}) if cuts else F.lit(False)
     sliced = rows.withColumns({IS_HOT: is_hot, SLICE: F.when(is_hot, 0)})
 
-    # A binary search among the cuts, with one projection per level so that it is compiled.
+    # A binary search among the cuts, with one projection per level so that it is compiled. Each
+    # level's pivots travel as JSON, which the optimizer folds into a single array literal.
     for power in reversed(range(len(cuts).bit_length())):
         level = ",".join(cut.place_json for cut in cuts[2**power - 1 :: 2 ** (power + 1)])
         pivots = F.from_json(F.lit(f"[{level}]"), ArrayType(places.schema["place"].dataType))

@@ -77,7 +77,7 @@ def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNPAID_ORDERS_SQL = f"""{ACTION_VIEWS}
 SELECT DISTINCT action_seq AS order_seq, product_id, user_id, acted_at AS ordered_at,
-    (SELECT max(acted_at) FROM timed) < acted_at + INTERVAL 1 DAY AS still_open
+    (SELECT max(acted_at) FROM timed WHERE user_id <> 0) < acted_at + INTERVAL 1 DAY AS still_open
 FROM purchases o
 WHERE action_type = 'order' AND acted_at IS NOT NULL AND user_id <> 0 AND NOT EXISTS (
     SELECT * FROM purchases p

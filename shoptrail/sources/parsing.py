@@ -12,54 +12,50 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.schema import LOG_FIELDS, NUMERIC_FIELDS
+from shoptrail.schema import LOG_FIELDS, LOG_TYPES, NUMERIC_FIELDS
 from shoptrail.sources.log_files import number_lines
 from shoptrail.storage.scratch import materialize
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
-# A line whose numbers are too short to overflow. One match settles nearly every line.
-_PLAIN_LINE = (
-    r"\A"
-    + r"\t".join("[+-]?[0-9]{1,18}" if name in NUMERIC_FIELDS else r"[^\t]*" for name in LOG_FIELDS)
-    + r"(\t|\z)"
-)
+# All numeric fields at once, if none is long enough to overflow. This settles nearly every line.
+_SHORT_INTEGERS = r"\A" + r"\t".join(["[+-]?[0-9]{1,18}"] * len(NUMERIC_FIELDS)) + r"\z"
 
 
-def _split_line() -> Column:
-    return F.split("line_text", "\t")
+def _split(lines: DataFrame) -> DataFrame:
+    """Add the array ``fields``.
 
+    It comes from a generator, through which Spark pushes no filter. As a plain column, the split
+    would be copied into every later condition on a field, and run once for each of them.
+    """
+    return lines.withColumn("fields", F.explode(F.array(F.split("line_text", "\t"))))
 
-def _field_text(fields: Column, name: str) -> Column:
-    return F.get(fields, LOG_FIELDS.index(name))
 
+def _text(name: str) -> Column:
+    return F.get("fields", LOG_FIELDS.index(name))
 
-def _first_bad_number() -> Column:
-    """The name of the first numeric field of ``line_text`` that is missing or malformed."""
-    checks = []
-    for name in NUMERIC_FIELDS:
-        text = _field_text(_split_line(), name)
-        number = F.when(text.rlike(_INTEGER), text.try_cast("long"))
-        checks.append(F.when(number.isNull(), name))
-    return F.coalesce(*checks)
 
+def _value(name: str) -> Column:
+    return _text(name).try_cast(LOG_TYPES[name]).alias(name)
 
-def _is_valid() -> Column:
-    return F.col("line_text").rlike(_PLAIN_LINE) | _first_bad_number().isNull()
+
+def _first_bad_number() -> Column:
+    """The name of the first numeric field that is missing or malformed."""
+    numbers = {name: F.when(_text(name).rlike(_INTEGER), _value(name)) for name in NUMERIC_FIELDS}
+    return F.coalesce(*(F.when(number.isNull(), name) for name, number in numbers.items()))
 
 
-def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    typed = {name: _field_text(F.col("fields"), name) for name in names}
-    typed.update({name: typed[name].try_cast("long") for name in names if name in NUMERIC_FIELDS})
-    return lines.withColumn("fields", _split_line()).withColumns(typed).drop("fields", "line_text")
+def _is_valid() -> Column:
+    numbers = F.concat_ws("\t", *map(_text, NUMERIC_FIELDS))
+    return numbers.rlike(_SHORT_INTEGERS) | _first_bad_number().isNull()
 
 
-def parse_actions(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
+def parse_actions(lines: DataFrame) -> DataFrame:
     """Parse lazily and strictly: the first invalid line that a job meets fails the job."""
     complaint = F.format_string("Malformed log line in %s: %s", "action_seq.file_name", "line_text")
     # As a filter, the check stays in the plan whichever columns are read.
-    checked = lines.filter(F.when(_is_valid(), True).otherwise(F.raise_error(complaint)))
-    return _with_fields(checked, fields)
+    checked = _split(lines).filter(F.when(_is_valid(), True).otherwise(F.raise_error(complaint)))
+    return checked.select("action_seq", *map(_value, LOG_FIELDS))
 
 
 class ParsedLog:
@@ -69,8 +65,9 @@ class ParsedLog:
     """
 
     def __init__(self, lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> None:
-        flagged = lines.withColumn("bad_text", F.when(~_is_valid(), F.col("line_text")))
-        self._lines = materialize(_with_fields(flagged, fields))
+        bad_text = F.when(~_is_valid(), F.col("line_text")).alias("bad_text")
+        parsed = _split(lines).select("action_seq", bad_text, *map(_value, fields))
+        self._lines = materialize(parsed)
 
     @cached_property
     def _numbered_lines(self) -> DataFrame:
@@ -86,23 +83,21 @@ class ParsedLog:
 
     def rejects(self) -> DataFrame:
         """The invalid lines, unchanged, each with the first ``reason`` that applies."""
-        field_count = F.size(_split_line()).cast("long")
+        field_count = F.size("fields").cast("long")
         is_complete = field_count >= len(LOG_FIELDS)
         reason = (
             F.when(F.trim("line_text") == "", "blank")
             .when(~is_complete, "too_few_fields")
             .otherwise("bad_number")
         )
-        return (
-            number_lines(self._lines, only=F.col("bad_text").isNotNull())
-            .select("file_name", "line_no", F.col("bad_text").alias("line_text"))
-            .withColumns(
-                {
-                    "field_count": field_count,
-                    "reason": reason,
-                    "bad_field": F.when(is_complete, _first_bad_number()),
-                }
-            )
+        bad_lines = number_lines(self._lines, only=F.col("bad_text").isNotNull())
+        return _split(bad_lines.withColumnRenamed("bad_text", "line_text")).select(
+            "file_name",
+            "line_no",
+            "line_text",
+            field_count.alias("field_count"),
+            reason.alias("reason"),
+            F.when(is_complete, _first_bad_number()).alias("bad_field"),
         )
 
     def files(self) -> DataFrame:

@@ -29,6 +29,7 @@ BAD_TIMES = [
     "2024-03-05 10:00:00 ",
     "2024-02-30 10:00:00",
 ]
+WRONG_CLOCKS = ["1582-10-10 00:00:00", "1969-12-31 23:59:59", "9999-12-31 23:59:59"]
 BAD_DATES = ["", "null", "2024/03/05", "2024-02-30", "2024-03-05 ", "../up"]
 # Pauses and delays on either side of every limit that a query draws.
 PAUSES = [0, 0, 1, 1, 5, 20, 59, 60, 1799, 1800, 1801, 3600, 3601]
@@ -113,6 +114,7 @@ def _content(rng):
         (0.2, {"search_keyword": rng.choice(KEYWORDS)}),
         (0.2, {rng.choice(list(ABSENT_MARKERS)): None}),
         (0.06, {"action_time": rng.choice(BAD_TIMES)}),
+        (0.02, {"action_time": rng.choice(WRONG_CLOCKS)}),
         (0.04, {"action_date": rng.choice(BAD_DATES)}),
     ]
     content = {}
