@@ -1,6 +1,5 @@
 """One restartable run that publishes all three text reports from the typed action table."""
 
-import hashlib
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -30,7 +29,7 @@ def publish_reports(
     again keeps its finished reports and completes the rest.
     """
     actions = read_checked_actions(spark, input_path)
-    _claim_folder(spark, output_dir, f"{input_path} {n} {k} {list(path)}")
+    files.claim_folder(spark, output_dir, [input_path, n, k, *path])
     renderers = {
         "categories": category_report,
         "sessions": session_report,
@@ -53,11 +52,3 @@ def publish_reports(
         for name, render in renderers.items()
     ]
     return reduce(DataFrame.unionByName, reports)
-
-
-def _claim_folder(spark: SparkSession, output_dir: str, arguments: str) -> None:
-    """Mark the folder as this run's, so that no run with other arguments adopts its reports."""
-    marker = f"{output_dir}/_run-{hashlib.sha256(arguments.encode()).hexdigest()}"
-    if files.glob(spark, f"{output_dir}/_run-*") and not files.exists(spark, marker):
-        raise FileExistsError(f"{output_dir} holds the reports of a run with other arguments")
-    files.make_folder(spark, marker)

@@ -1,8 +1,10 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can reach."""
 
+import hashlib
+import json
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -30,6 +32,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def claim_folder(spark: SparkSession, path: str, arguments: Sequence[str | int]) -> None:
+    """Mark a folder as that of a run with these arguments, so that no other run can resume it."""
+    marker = f"{path}/_run-{hashlib.sha256(json.dumps(list(arguments)).encode()).hexdigest()}"
+    if glob(spark, f"{path}/_run-*") and not exists(spark, marker):
+        raise FileExistsError(f"{path} holds the output of a run with other arguments")
+    make_folder(spark, marker)
+
+
 def _make_unique_folder(spark: SparkSession, parent: str, label: str) -> str:
     path = posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
     make_folder(spark, path)

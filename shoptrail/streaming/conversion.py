@@ -51,7 +51,8 @@ def start_page_conversion(
         batch.write(PAGE_VIEWS, views)
         batch.write(HOUR_ENDS, _hour_ends(views))
 
-    return start_job(actions.select(*_VIEW_COLUMNS), output_dir, apply, interval)
+    page_views = actions.select(*_VIEW_COLUMNS)
+    return start_job(page_views, output_dir, apply, interval, ["page_conversion", *path])
 
 
 def _with_hour(views: DataFrame) -> DataFrame:

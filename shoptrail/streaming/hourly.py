@@ -44,4 +44,4 @@ def start_hourly_category_counts(
         batch.write(SET_ASIDE, rows.filter(F.col("reason").isNotNull()))
 
     checked = with_action_timestamp(actions).withColumn("reason", reason)
-    return start_job(checked, output_dir, apply, interval)
+    return start_job(checked, output_dir, apply, interval, ["hourly_counts", late_seconds])

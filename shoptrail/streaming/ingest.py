@@ -25,7 +25,7 @@ def start_log_ingest(
     def apply(rows: DataFrame, _store: BatchStore, batch: Batch) -> None:
         append_log(ParsedLog(locate_lines(rows)), batch)
 
-    return start_job(lines, output_dir, apply, interval, stage_rows=False)
+    return start_job(lines, output_dir, apply, interval, ["log_ingest"], stage_rows=False)
 
 
 def start_dedupe_actions(
@@ -46,4 +46,5 @@ def start_dedupe_actions(
             seen = seen.select("*", digest).join(F.broadcast(rows.select(digest)), "digest", "semi")
         batch.write(DISTINCT_ACTIONS, rows.distinct().join(seen, list(LOG_FIELDS), "left_anti"))
 
-    return start_job(with_markers(actions).select(*LOG_FIELDS), output_dir, apply, interval)
+    logged = with_markers(actions).select(*LOG_FIELDS)
+    return start_job(logged, output_dir, apply, interval, ["dedupe_actions"])

@@ -44,7 +44,8 @@ def start_top_categories(
         contenders = _latest(store.read(TOP_CATEGORIES), counts, ["category_id"], COUNT_COLUMNS)
         batch.write(TOP_CATEGORIES, categories.rank_categories(contenders, n))
 
-    return start_job(categories.count_categories(actions), output_dir, apply, interval, "update")
+    running = categories.count_categories(actions)
+    return start_job(running, output_dir, apply, interval, ["top_categories", n], "update")
 
 
 def start_top_category_sessions(
@@ -77,7 +78,7 @@ def start_top_category_sessions(
         top = categories.rank_categories(batch.read(CATEGORY_TOTALS), n)
         batch.write(TOP_CATEGORY_SESSIONS, clicks_in_categories(batch.read(SESSION_LEADERS), top))
 
-    return start_job(running, output_dir, apply, interval, "update")
+    return start_job(running, output_dir, apply, interval, ["top_sessions", n, k], "update")
 
 
 def start_hot_products(
@@ -111,7 +112,7 @@ def start_hot_products(
         ranked = top_per_group(contenders, ["window_start"], order, k, "product_rank")
         batch.write(HOT_PRODUCTS, ranked)
 
-    return start_job(running, output_dir, apply, interval, "update")
+    return start_job(running, output_dir, apply, interval, ["hot_products", k], "update")
 
 
 def _latest(

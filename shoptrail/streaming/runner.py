@@ -4,7 +4,7 @@ Spark may hand a micro-batch over twice after a stop. Each one is committed to t
 ``BatchStore`` under Spark's own batch number, so the second time it changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -21,20 +21,25 @@ def start_job(
     output_dir: str,
     apply: ApplyBatch,
     interval: str | None,
+    identity: Sequence[str | int],
     output_mode: str = "append",
     stage_rows: bool = True,
 ) -> StreamingQuery:
     """Call ``apply(rows, store, batch)`` once for each micro-batch, and commit what it writes.
 
     With an ``interval`` such as '1 minute', the job runs until it is stopped. Without one, it
-    catches up with the input and ends. The rows are staged in a scratch table so that ``apply`` can
-    read them many times; turn ``stage_rows`` off if it reads them only once.
+    catches up with the input and ends. ``identity`` is the job's name and the options that shape
+    its output; a folder can be resumed only under the identity with which it was begun.
+
+    The rows are staged in a scratch table so that ``apply`` can read them many times. Turn
+    ``stage_rows`` off if it reads them only once.
     """
     spark = stream.sparkSession
     store = BatchStore(spark, output_dir)
     checkpoint = f"{output_dir}/_checkpoint"
     if store.next_batch_no() and not files.exists(spark, checkpoint):
         raise FileExistsError(f"{output_dir} holds batches, but no checkpoint to resume from")
+    files.claim_folder(spark, output_dir, identity)
 
     def handle(rows: DataFrame, batch_no: int) -> None:
         if store.has_batch(batch_no):

@@ -71,7 +71,8 @@ def start_session_windows(
         stretches = merge_spans(store.read(STRETCHES, days).unionByName(spans), gap_seconds)
         batch.write(STRETCHES, stretches, days)
 
-    return start_job(actions.select(*_CLICK_COLUMNS), output_dir, apply, interval)
+    narrow = actions.select(*_CLICK_COLUMNS)
+    return start_job(narrow, output_dir, apply, interval, ["session_windows", gap_seconds])
 
 
 def start_order_payment_match(
@@ -101,7 +102,8 @@ def start_order_payment_match(
         batch.write(PAYMENT_MATCHES, earliest.select("*", "payment.*"))
         batch.write(PURCHASE_ITEMS, items)
 
-    return start_job(purchase_items(actions, "session_id"), output_dir, apply, interval)
+    purchases = purchase_items(actions, "session_id")
+    return start_job(purchases, output_dir, apply, interval, ["payment_match", within_seconds])
 
 
 def start_click_burst_alerts(
@@ -130,4 +132,4 @@ def start_click_burst_alerts(
         batch.write(CLICK_SECONDS, fresh)
 
     clicks = actions.filter(is_click()).select(*_CLICK_COLUMNS)
-    return start_job(clicks, output_dir, apply, interval)
+    return start_job(clicks, output_dir, apply, interval, ["burst_alerts", min_load])

@@ -89,6 +89,12 @@ def test_output_without_its_checkpoint_is_refused(spark, tmp_path):
         feed.send(click())
 
 
+def test_resuming_with_other_options_is_refused(spark, tmp_path):
+    Feed(spark, tmp_path, "top_categories", n=1).send(click())
+    with pytest.raises(FileExistsError, match="other arguments"):
+        Feed(spark, tmp_path, "top_categories", n=2).run()
+
+
 def test_a_running_job_publishes_after_each_batch(spark, tmp_path):
     feed = Feed(spark, tmp_path, "top_categories")
     feed.land(click())
