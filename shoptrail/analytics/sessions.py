@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.actions import SESSION_ORDER, timed_actions, with_action_timestamp
 from shoptrail.functions.actions import is_click, is_order, is_pay, is_signed_in
 from shoptrail.functions.times import floor_time, seconds_between
-from shoptrail.operators.joins import join_per_key
+from shoptrail.operators.joins import broadcast_if_small, join_per_key
 from shoptrail.operators.sequences import Sequences
 from shoptrail.storage.scratch import materialize
 
@@ -111,13 +111,18 @@ def merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def _lot(seed: int) -> Column:
+    """A number from 0 to 1 that is as good as random, but always the same for a session."""
+    return F.xxhash64(F.lit(seed), "session_id") / 2.0**64 + 0.5
+
+
 def stratified_session_sample(actions: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """Draw exactly one in ``one_in`` of the sessions that start on each day, rounded up.
 
     A session's lot is a hash of its id, and the lowest lots of a day win. So the draw is fair to
     short and long sessions alike, and repeats whatever the order of the rows.
     """
-    lot = F.xxhash64(F.lit(seed), "session_id").alias("lot")
+    lot = _lot(seed).alias("lot")
     sessions = materialize(timed_sessions(actions).select("start_day", "session_id", lot))
     day_sizes = sessions.groupBy("start_day").agg(F.count("*").alias("day_sessions"))
     queue = Sequences.of(sessions, ["start_day"], ["lot", "session_id"]).with_position("place").rows
@@ -125,3 +130,16 @@ def stratified_session_sample(actions: DataFrame, one_in: int = 20, seed: int =
     drawn = materialize(join_per_key(queue, day_sizes, "start_day").filter(is_drawn))
     picks = Sequences.of(drawn, ["start_day"], ["session_id"]).with_position("pick_no")
     return picks.rows.select("start_day", "pick_no", "session_id", "day_sessions")
+
+
+def sampled_actions(actions: DataFrame, sample: DataFrame, one_in: int, seed: int) -> DataFrame:
+    """All actions of the sessions that ``stratified_session_sample`` drew with these arguments.
+
+    Nearly all winners hold low lots, so only the actions with such a lot are shuffled. A high lot
+    wins only on a day with few sessions, and those winners are few enough to broadcast.
+    """
+    is_low = _lot(seed) < 1.2 / one_in
+    drawn = sample.select("session_id")
+    low = actions.filter(is_low).join(drawn.filter(is_low), "session_id", "left_semi")
+    high = actions.join(broadcast_if_small(drawn.filter(~is_low)), "session_id", "left_semi")
+    return low.unionByName(high).select(actions.columns)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.jobs import daily_counts, extracts, ingest, log_reports, publish, quarantine
 from shoptrail.jobs.predictions import MODELS, score_actions, train_model
 from shoptrail.plans.catalog import all_queries
+from shoptrail.schema import SchemaMismatchError
 from shoptrail.session import build_session
 from shoptrail.sources.log_files import stream_action_lines
 from shoptrail.sources.tables import stream_actions
@@ -127,4 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     run = arguments.pop("run")
-    run(build_session("shoptrail"), **arguments)
+    try:
+        run(build_session("shoptrail"), **arguments)
+    except (FileExistsError, SchemaMismatchError) as refusal:
+        raise SystemExit(f"shoptrail: {refusal}") from refusal

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics.estimates import daily_user_sketches
-from shoptrail.analytics.sessions import stratified_session_sample
+from shoptrail.analytics.sessions import sampled_actions, stratified_session_sample
 from shoptrail.schema import TABLE_SCHEMAS, require_columns
 from shoptrail.sources.archive import restore_log_files
 from shoptrail.sources.tables import read_checked_actions
@@ -28,8 +28,7 @@ def export_session_sample(
     with scratch_scope(spark), atomic_folder(spark, folder) as draft:
         stratified_session_sample(actions, one_in, seed).write.parquet(f"{draft}/sessions")
         drawn = spark.read.parquet(f"{draft}/sessions")
-        sampled = actions.join(drawn, "session_id", "left_semi").select(actions.columns)
-        sampled.write.parquet(f"{draft}/actions")
+        sampled_actions(actions, drawn, one_in, seed).write.parquet(f"{draft}/actions")
     return spark.read.parquet(f"{folder}/sessions")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.jobs.quarantine import QUARANTINE_SCHEMA
+from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.schema import LOG_DDL, LOG_FIELDS
 from shoptrail.sources.log_files import list_log_files, read_action_lines
 from shoptrail.sources.parsing import ParsedLog
@@ -70,8 +71,8 @@ def strict_log_load(spark: SparkSession, input_path: str, output_dir: str) -> Da
     def load(log: ParsedLog, batch: Batch) -> DataFrame:
         entries = materialize(log.files())
         is_clean = F.col("bad_line_count") == 0
-        clean_files = entries.filter(is_clean).select("file_name")
-        batch.write(ACTIONS, log.numbered_actions().join(clean_files, "file_name", "left_semi"))
+        failed = broadcast_if_small(entries.filter(~is_clean).select("file_name"))
+        batch.write(ACTIONS, log.numbered_actions().join(failed, "file_name", "left_anti"))
         written = batch.read(ACTIONS).groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
         return (
             entries.withColumn("load_status", F.when(is_clean, LOADED).otherwise(FAILED))

@@ -47,19 +47,21 @@ class SearchCategoryModel:
     def predict(self, actions: DataFrame) -> DataFrame:
         """The rows with a ``search_keyword``, each with a ``predicted_category``."""
         searches = actions.filter(is_present("search_keyword"))
-        termed = searches.withColumn("term", normalized_keyword())
+        # Cues carry a digest of their term, or a long keyword would be copied for every character.
+        term = normalized_keyword()
+        termed = searches.withColumns({"term": term, "term_id": F.md5(term)})
         # Decimals add up the same in any order, so a near tie cannot fall differently between runs.
         vote = (F.col("say") * F.col("firmness")).cast("decimal(28,18)")
         winner = F.min_by("category", F.struct(-F.col("score"), "category"))
         predictions = (
-            _with_cues(termed.select("term").distinct())
+            _with_cues(termed.select("term_id", "term").distinct())
             .join(self.votes, ["level", "cue"])
-            .groupBy("term", "category")
+            .groupBy("term_id", "category")
             .agg(F.sum(vote).alias("score"))
-            .groupBy("term")
+            .groupBy("term_id")
             .agg(winner.alias("predicted_category"))
         )
-        predicted = join_per_key(termed, predictions, "term", "left")
+        predicted = join_per_key(termed, predictions, "term_id", "left")
         return predicted.select(*searches.columns, "predicted_category")
 
     def save(self, path: str) -> None:

@@ -15,7 +15,7 @@ def join_per_key(
     return rows.join(per_key.hint("rebalance"), keys, how)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Ask for a broadcast if a count proves ``rows`` small, and leave a shuffle join otherwise."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 

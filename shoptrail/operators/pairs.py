@@ -47,10 +47,11 @@ def tiled_pairs(
         F.col("items").alias("others"),
     )
     # A tile is few bytes but much work, so a fixed partition count keeps the tiles spread out.
+    # Spark's size estimate misses the copying of blocks, so a broadcast is ruled out by a hint.
     tile = [*group, "low", "high"]
     across_blocks = (
         lower.repartition(shuffle_partitions(members.sparkSession), *tile)
-        .join(upper, tile)
+        .join(upper.hint("merge"), tile)
         .select(*group, F.explode("items").alias("item"), "others")
         .select(*group, "item", F.explode("others").alias("other"))
         .select(

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.session import shuffle_partitions
+
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows by ``order``, numbered from 1 in the column ``rank``.
@@ -21,9 +25,15 @@ def top_per_group(
     """The first ``k`` rows of each group by ``order``, numbered from 1 in the column ``rank``.
 
     Spark applies a filter on a bare row number before the shuffle as well, so each task sends at
-    most ``k`` rows of a group, however large the group is. That holds for ``k`` up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1,000 unless raised.
+    most ``k`` rows of a group, however large the group is. It does so only up to some ``k``; beyond
+    that, the groups are salted for a first cut.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    best = rows.withColumn(rank, place).filter(F.col(rank) <= k)
-    return best.withColumn(rank, F.col(rank).cast("long"))
+
+    def best(candidates: DataFrame, *group: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(rank, place).filter(F.col(rank) <= k)
+
+    spark = rows.sparkSession
+    if k > int(spark.conf.get(_GROUP_LIMIT_SETTING)):
+        rows = best(rows, *keys, F.pmod(F.xxhash64(*rows.columns), shuffle_partitions(spark)))
+    return best(rows, *keys).withColumn(rank, F.col(rank).cast("long"))

@@ -23,6 +23,12 @@ def test_a_report_job_takes_its_options(tmp_path):
     assert report(tmp_path / "page_conversion") == ["3-20=0.5"]
 
 
+def test_a_used_output_folder_is_refused_with_a_plain_message(tmp_path):
+    (tmp_path / "top_categories").mkdir()
+    with pytest.raises(SystemExit, match="top_categories already exists"):
+        main(["top-categories", write_log(tmp_path / "a.log", LOG), str(tmp_path)])
+
+
 def test_a_streaming_job_catches_up_and_ends(spark, tmp_path):
     inbox, store = str(tmp_path / "inbox"), BatchStore(spark, str(tmp_path / "out"))
     action_frame(spark, LOG).repartition(2).write.parquet(inbox)
