@@ -25,7 +25,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start a session. A recommended setting applies unless the caller or the cluster set it."""
     spark = (
         SparkSession.builder.appName(app_name)
-        # Recording the Python call site of every expression doubles the time to build a plan.
+        # Recording the Python call site of every expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
         .getOrCreate()
