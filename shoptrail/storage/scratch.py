@@ -28,7 +28,8 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(spark: SparkSession) -> str:
+def application_scratch(spark: SparkSession) -> str:
+    """The part of the shared folder that lasts as long as the application."""
     return files.application_folder(spark, _shared_root(spark), "shoptrail")
 
 
@@ -37,7 +38,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     What is written there lasts until the enclosing ``scratch_scope`` or the application ends.
     """
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_scratch(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -51,12 +52,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, the table lets
     later steps read single columns and tells Spark its true size when it picks a join strategy.
+    A result outlives its ``scratch_scope`` if it is given a ``path`` taken before the scope began.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    path = path or scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
