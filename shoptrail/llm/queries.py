@@ -6,10 +6,22 @@ the documents, ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html),
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import packing, quality, sharding, token_records
+from shoptrail.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    token_records,
+    toxicity,
+    web_archive,
+)
+from shoptrail.llm.sketches import Likeness
 from shoptrail.llm.tasks import text_bytes
 from shoptrail.llm.tokenization import vocabulary_path
 from shoptrail.operators.joins import broadcast_if_small
@@ -38,6 +50,33 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rate_quality(docs, fit_quality_on_labels(docs, data_dir))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of each document that hold secrets, with counts and a digest of the known kinds."""
+
+    def joined(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
+    by_pattern = F.filter("spans", lambda span: span.kind != secret_scan.RANDOM)
+    return secret_scan.find_secrets(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(joined(by_pattern), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+        count(secret_scan.RANDOM).alias("n_random"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt from four fifths of the documents."""
+    docs, held_out = read_corpus_table(spark, data_dir), _fold(5) == 0
+    predicted = language.identify_languages(docs, language.fit_languages(docs.filter(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place, length and checksum of each document's token ids, as read back from files."""
     docs, folder = read_corpus_table(spark, data_dir), scratch_path(spark, "tokens")
@@ -62,9 +101,48 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.drop("key").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as found again through the index of the archive that it was put in."""
+    pages, folder = read_corpus_table(spark, data_dir, "pages"), scratch_path(spark, "archive")
+    web_archive.write_archive(pages, folder)
+    return web_archive.read_urls(pages, folder).select(
+        "page_id",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by shingles of four words."""
+    docs = read_corpus_table(spark, data_dir)
+    return near_duplicates.group_near_duplicates(docs, Likeness(shingle_words=4))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes items of the benchmark, how many, and how closely."""
+    docs = read_corpus_table(spark, data_dir)
+    leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return decontamination.flag_contaminated(docs, leaks)
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence and offset of each piece of each document."""
     vocabulary = vocabulary_path(PACKING_VOCABULARY)
     pieces = packing.cut_into_pieces(read_corpus_table(spark, data_dir), vocabulary, PACKING_END_ID)
     digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.place_pieces(digests)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from two thirds of the labels."""
+    docs, held_out = read_corpus_table(spark, data_dir), _fold(3) == 1
+    labels = read_corpus_table(spark, data_dir, "labels").filter(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold. It is null without an id, and such a row is never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
