@@ -49,6 +49,12 @@ def hops_on_path(hops: DataFrame, path: Sequence[int]) -> DataFrame:
     return hops.filter(is_path_step(path))
 
 
+def steps_from_path(moves: DataFrame, path: Sequence[int]) -> DataFrame:
+    """The moves that could take a step of the path, with a null ``to_page`` where they did not."""
+    leaving = moves.filter(F.col("from_page").isin(list(path[:-1])))
+    return leaving.withColumn("to_page", F.when(is_path_step(path), F.col("to_page")))
+
+
 def path_page_actions(actions: DataFrame, path: Sequence[int]) -> DataFrame:
     """The actions on the path's pages.
 
@@ -91,8 +97,11 @@ def page_conversion(
     """The rate of each step of the path.
 
     ``per`` breaks the rates down by columns of the action that a hop leaves, such as its date.
+    Hops and views come from one aggregate, and so from one pass over the log.
     """
-    return conversion_rates(path_step_counts(actions, path, per))
+    steps = steps_from_path(page_moves(actions, *per), path)
+    counts = steps.groupBy(*per, "from_page", "to_page").agg(F.count("*").alias("hop_count"))
+    return rates_from_step_counts(counts, per)
 
 
 def page_transition_rates(actions: DataFrame) -> DataFrame:
@@ -126,13 +135,8 @@ def top_category_page_conversion(
         .select("category_id", "session_id")
         .distinct()
     )
-    step_taken = F.when(is_path_step(path), F.col("to_page"))
-    per_session = (
-        page_moves(actions)
-        .filter(F.col("from_page").isin(list(path[:-1])))
-        .groupBy("session_id", "from_page", step_taken.alias("to_page"))
-        .count()
-    )
+    steps = steps_from_path(page_moves(actions), path)
+    per_session = steps.groupBy("session_id", "from_page", "to_page").count()
     moves = (
         per_session.join(audiences, "session_id")
         .groupBy("category_id", "from_page", "to_page")

@@ -35,6 +35,12 @@ def day_label(value: Column) -> Column:
     return F.when(day.try_cast("date").isNotNull(), day).otherwise(UNDATED)
 
 
+def verbatim_day_label(text: Column) -> Column:
+    """Like ``day_label``, but each spelling that is not exactly a date gets a label of its own."""
+    is_date = (day_label(text) == text) & (text != UNDATED)
+    return F.when(is_date, text).otherwise(F.concat_ws("-", F.lit(UNDATED), F.md5(text)))
+
+
 def seconds(count: Column | int) -> Column:
     """An interval to add to a timestamp."""
     return F.lit(count).cast("interval second")

@@ -1,11 +1,13 @@
 """Daily counts per category and action type, kept current as batches of actions arrive."""
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.categories import category_mentions
 from shoptrail.sources.tables import read_checked_actions
-from shoptrail.storage.batches import BatchStore, Table, days_in
+from shoptrail.storage.batches import Batch, BatchStore, Table, days_in
 from shoptrail.storage.scratch import materialize, scratch_scope
 
 DAILY_COUNTS = Table(
@@ -18,25 +20,47 @@ DAILY_COUNTS = Table(
 APPLIED_BATCHES = Table("applied_batches", "batch_name string")
 
 
-def upsert_category_counts(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Add the batch of actions at a path to the stored daily counts, unless it was added before."""
-    store = BatchStore(spark, output_dir)
-    apply_batch(store, input_path.rstrip("/"), read_checked_actions(spark, input_path))
+def upsert_category_counts(
+    spark: SparkSession, input_path: str, output_dir: str, days: Collection[str] | None = None
+) -> DataFrame:
+    """Add the batch of actions at a path to the stored daily counts, unless it was added before.
+
+    A loader's store is no batch, since it goes on growing. Its ``days``, or all, are counted anew.
+    """
+    store, actions = BatchStore(spark, output_dir), read_checked_actions(spark, input_path, days)
+    if BatchStore(spark, input_path).has_batch(0):
+        with store.commit(store.next_batch_no()) as batch:
+            batch.write(DAILY_COUNTS, count_mentions(actions))
+    elif days is None:
+        apply_batch(store, input_path.rstrip("/"), actions)
+    else:
+        raise ValueError("a batch is added whole; days can be chosen only from a store")
     return store.read(DAILY_COUNTS)
 
 
 def apply_batch(store: BatchStore, batch_name: str, actions: DataFrame) -> None:
     """Count a named batch once. Late rows correct their own day, and no other day is rewritten."""
-    if not store.read(APPLIED_BATCHES).filter(F.col("batch_name") == batch_name).isEmpty():
-        return
-    mentions = category_mentions(actions).withColumns(
-        {"action_count": F.lit(1), "last_received_at": F.col("received_at")}
-    )
-    with scratch_scope(store.spark), store.commit(store.next_batch_no()) as batch:
-        fresh = materialize(_add_up(mentions))
-        known = store.read(DAILY_COUNTS, days_in(fresh, "action_date"))
-        batch.write(DAILY_COUNTS, _add_up(known.unionByName(fresh)))
-        batch.write(APPLIED_BATCHES, store.spark.sql("SELECT ? AS batch_name", [batch_name]))
+    apply_once(store, batch_name, lambda batch: add_counts(batch, actions))
+
+
+def apply_once(store: BatchStore, batch_name: str, write: Callable[[Batch], None]) -> None:
+    """Commit what ``write`` writes, unless the store has taken a batch of that name before."""
+    if store.read(APPLIED_BATCHES).filter(F.col("batch_name") == batch_name).isEmpty():
+        with scratch_scope(store.spark), store.commit(store.next_batch_no()) as batch:
+            write(batch)
+            batch.write(APPLIED_BATCHES, store.spark.sql("SELECT ? AS batch_name", [batch_name]))
+
+
+def add_counts(batch: Batch, actions: DataFrame) -> None:
+    fresh = materialize(count_mentions(actions))
+    known = batch.store.read(DAILY_COUNTS, days_in(fresh, "action_date"))
+    batch.write(DAILY_COUNTS, _add_up(known.unionByName(fresh)))
+
+
+def count_mentions(actions: DataFrame) -> DataFrame:
+    """The rows of ``DAILY_COUNTS`` for these actions alone."""
+    ones = {"action_count": F.lit(1), "last_received_at": F.col("received_at")}
+    return _add_up(category_mentions(actions).withColumns(ones))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Other forms of the log: its text files, a sample of sessions, and a summary of each day."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics.estimates import daily_user_sketches
@@ -7,7 +9,7 @@ from shoptrail.analytics.sessions import sampled_actions, stratified_session_sam
 from shoptrail.schema import TABLE_SCHEMAS, require_columns
 from shoptrail.sources.archive import restore_log_files
 from shoptrail.sources.tables import read_checked_actions
-from shoptrail.storage.files import atomic_folder
+from shoptrail.storage.files import atomic_folder, literal
 from shoptrail.storage.scratch import scratch_scope
 
 
@@ -20,22 +22,29 @@ def export_log_files(spark: SparkSession, input_path: str, output_dir: str) -> N
 
 
 def export_session_sample(
-    spark: SparkSession, input_path: str, output_dir: str, one_in: int = 20, seed: int = 0
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    one_in: int = 20,
+    seed: int = 0,
+    days: Collection[str] | None = None,
 ) -> DataFrame:
     """Draw sessions from each day into ``session_sample/``, along with all their actions."""
     folder = f"{output_dir}/session_sample"
-    actions = read_checked_actions(spark, input_path)
+    actions = read_checked_actions(spark, input_path, days)
     with scratch_scope(spark), atomic_folder(spark, folder) as draft:
         stratified_session_sample(actions, one_in, seed).write.parquet(f"{draft}/sessions")
-        drawn = spark.read.parquet(f"{draft}/sessions")
+        drawn = spark.read.parquet(literal(f"{draft}/sessions"))
         sampled_actions(actions, drawn, one_in, seed).write.parquet(f"{draft}/actions")
-    return spark.read.parquet(f"{folder}/sessions")
+    return spark.read.parquet(literal(f"{folder}/sessions"))
 
 
-def store_user_sketches(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def store_user_sketches(
+    spark: SparkSession, input_path: str, output_dir: str, days: Collection[str] | None = None
+) -> DataFrame:
     """Write a sketch of each day's users to ``user_sketches/``, to be combined for any period."""
     folder = f"{output_dir}/user_sketches"
     with atomic_folder(spark, folder) as draft:
-        sketches = daily_user_sketches(read_checked_actions(spark, input_path))
+        sketches = daily_user_sketches(read_checked_actions(spark, input_path, days))
         sketches.write.mode("append").parquet(draft)
-    return spark.read.schema(sketches.schema).parquet(folder)
+    return spark.read.schema(sketches.schema).parquet(literal(folder))

@@ -1,41 +1,55 @@
 """Load raw log files into a typed action table that later jobs can read by day.
 
 The three loaders differ in what they do about dirt. All keep a manifest of the files they have
-seen, read only files that are not loaded yet, and commit a run's rows together with its manifest.
+seen, read only files that are new, and commit a run's rows together with its manifest entries.
 They can therefore be pointed at a growing folder again and again, or stopped at any moment.
+``deliveries`` says what happens to files that share a name.
 """
 
+import math
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.jobs.deliveries import name_new_files
 from shoptrail.jobs.quarantine import QUARANTINE_SCHEMA
-from shoptrail.operators.joins import broadcast_if_small
-from shoptrail.schema import LOG_DDL, LOG_FIELDS
 from shoptrail.sources.log_files import list_log_files, read_action_lines
 from shoptrail.sources.parsing import ParsedLog
-from shoptrail.storage.batches import Batch, BatchStore, Table, days_in
-from shoptrail.storage.scratch import materialize, scratch_scope
+from shoptrail.sources.tables import local_table
+from shoptrail.storage import files
+from shoptrail.storage.action_tables import ACTIONS, MERGED_ACTIONS
+from shoptrail.storage.batches import Batch, BatchStore, Table
+from shoptrail.storage.scratch import scratch_scope
 
 LOADED = "loaded"
 FAILED = "failed"
 
-ACTIONS = Table("actions", f"file_name string, line_no bigint, {LOG_DDL}", day_column="action_date")
-MERGED_ACTIONS = Table(
-    "merged_actions",
-    f"{ACTIONS.schema}, copy_count bigint",
-    day_column="action_date",
-    replaces=True,
-)
+# A batch lists its files in one process, so a larger backlog is loaded in several batches.
+FILES_PER_BATCH = 200_000
+
+
+def _latest_entries(entries: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*entries.columns), "batch_no").alias("entry")
+    return entries.groupBy("file_name").agg(latest).select("entry.*")
+
+
 QUARANTINE = Table("quarantine", QUARANTINE_SCHEMA)
 MANIFEST = Table(
     "manifest",
     "file_name string, line_count bigint, bad_line_count bigint, first_bad_line bigint, "
-    "load_status string, loaded_rows bigint",
-    replaces=True,
+    "load_status string, loaded_rows bigint, batch_no bigint",
+    combine=_latest_entries,
+)
+# Every file or segment that need not be read again, with the log file that it holds or repeats.
+SETTLED_FILES = Table(
+    "settled_files",
+    "file_id bigint, version bigint, base_name string, folder string, digest string, "
+    "file_name string, is_copy boolean",
 )
 
+Load = Callable[[ParsedLog, Batch], DataFrame]
+
 
 def ingest_action_log(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Add the valid lines of new log files to the action table, and quarantine the others."""
@@ -52,7 +66,7 @@ def ingest_action_log(spark: SparkSession, input_path: str, output_dir: str) ->
 def read_ingested_actions(
     spark: SparkSession, root: str, days: Collection[str] | None = None, table: Table = ACTIONS
 ) -> DataFrame:
-    """The loaded actions of all or some days, with the ``action_seq`` that the analyses need."""
+    """All columns of the loaded actions, with the ``action_seq`` that the analyses need."""
     actions = BatchStore(spark, root).read(table, days)
     return actions.withColumn("action_seq", F.struct("file_name", "line_no"))
 
@@ -69,44 +83,36 @@ def strict_log_load(spark: SparkSession, input_path: str, output_dir: str) -> Da
     """
 
     def load(log: ParsedLog, batch: Batch) -> DataFrame:
-        entries = materialize(log.files())
         is_clean = F.col("bad_line_count") == 0
-        failed = broadcast_if_small(entries.filter(~is_clean).select("file_name"))
+        failed = F.broadcast(log.files().filter(~is_clean).select("file_name"))
         batch.write(ACTIONS, log.numbered_actions().join(failed, "file_name", "left_anti"))
         written = batch.read(ACTIONS).groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
         return (
-            entries.withColumn("load_status", F.when(is_clean, LOADED).otherwise(FAILED))
+            log.files()
+            .withColumn("load_status", F.when(is_clean, LOADED).otherwise(FAILED))
             .join(written, "file_name", "left")
             .fillna({"loaded_rows": 0})
         )
 
     store = BatchStore(spark, output_dir)
     _load_new_files(store, input_path, load)
-    return store.read(MANIFEST)
+    return store.read(MANIFEST).drop("batch_no")
 
 
 def merge_log_files(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Merge new log files into a table that has one row per action, however often it was sent.
 
-    A row counts its copies and points to the first of them. Copies share their date, so only the
-    days that the new lines touch are read and written again.
+    A row counts its copies and points to the first of them. Counts add up and the first copy is a
+    minimum, so a run writes only what its own files bring, and reads no stored action.
     """
-    store = BatchStore(spark, output_dir)
 
     def load(log: ParsedLog, batch: Batch) -> DataFrame:
-        known = store.read(MERGED_ACTIONS, days_in(log.actions(), "action_date"))
-        merged = (
-            known.unionByName(log.numbered_actions().withColumn("copy_count", F.lit(1)))
-            .groupBy(*LOG_FIELDS)
-            .agg(
-                F.min(F.struct("file_name", "line_no")).alias("first_copy"),
-                F.sum("copy_count").alias("copy_count"),
-            )
-        )
-        batch.write(MERGED_ACTIONS, merged.select("first_copy.*", *LOG_FIELDS, "copy_count"))
+        copies = log.numbered_actions().withColumn("copy_count", F.lit(1))
+        batch.write(MERGED_ACTIONS, MERGED_ACTIONS.combined(copies))
         batch.write(QUARANTINE, log.rejects())
         return _loaded_entries(log)
 
+    store = BatchStore(spark, output_dir)
     _load_new_files(store, input_path, load)
     return store.read(MERGED_ACTIONS)
 
@@ -116,19 +122,30 @@ def _loaded_entries(log: ParsedLog) -> DataFrame:
     return log.files().withColumns({"load_status": F.lit(LOADED), "loaded_rows": valid_lines})
 
 
-def _load_new_files(
-    store: BatchStore, input_path: str, load: Callable[[ParsedLog, Batch], DataFrame]
-) -> None:
-    """Commit what ``load`` writes for the new files, with the manifest entries that it returns."""
-    spark = store.spark
-    manifest = store.read(MANIFEST)
-    loaded = manifest.filter(F.col("load_status") == LOADED)
-    new_files = list_log_files(spark, input_path).join(loaded, "file_name", "left_anti")
-    # One path per file: the same list that Spark itself keeps to plan a scan.
-    paths = [path for (path,) in new_files.select("path").collect()]
-    if not paths:
+def _load_new_files(store: BatchStore, input_path: str, load: Load) -> None:
+    listed = list_log_files(store.spark, input_path).withColumnRenamed("file_name", "base_name")
+    new_files = listed.join(store.read(SETTLED_FILES), ["file_id", "version"], "left_anti")
+    batch_count = math.ceil(new_files.count() / FILES_PER_BATCH)
+    for share in range(batch_count):
+        is_due = F.pmod(F.xxhash64("base_name"), batch_count) == share
+        _load_batch(store, input_path, new_files.filter(is_due), load)
+
+
+def _load_batch(store: BatchStore, input_path: str, new_files: DataFrame, load: Load) -> None:
+    """Commit what ``load`` writes for some files, with the manifest entries that it returns."""
+    spark, offered = store.spark, new_files.collect()
+    if not offered:
         return
+    originals = store.read(SETTLED_FILES).filter(~F.col("is_copy")).drop("file_id", "version")
+    namesakes = originals.join(new_files, "base_name", "left_semi").distinct().collect()
+
     with scratch_scope(spark), store.commit(store.next_batch_no()) as batch:
-        entries = load(ParsedLog(read_action_lines(spark, paths)), batch)
-        others = manifest.join(new_files, "file_name", "left_anti")
-        batch.write(MANIFEST, others.unionByName(entries))
+        log = ParsedLog(read_action_lines(spark, [files.literal(file.path) for file in offered]))
+        root = files.qualified(spark, input_path)
+        named = name_new_files(offered, log.digests(), namesakes, root)
+        settled = local_table(spark, named, SETTLED_FILES.schema)
+
+        entries = load(log.renamed(settled.filter(~F.col("is_copy"))), batch)
+        batch.write(MANIFEST, entries.withColumn("batch_no", F.lit(batch.number)))
+        failed = batch.read(MANIFEST).filter(F.col("load_status") == FAILED)
+        batch.write(SETTLED_FILES, settled.join(failed, "file_name", "left_anti").coalesce(1))

@@ -16,9 +16,9 @@ from shoptrail.analytics.page_flow import DEFAULT_PATH
 from shoptrail.analytics.reports import category_report, conversion_report, session_report
 from shoptrail.jobs.quarantine import write_quarantine
 from shoptrail.schema import CATEGORY_FIELDS, LOG_FIELDS
-from shoptrail.sources.log_files import read_action_lines
+from shoptrail.sources.log_files import PLACE, LineNumbers, read_action_lines
 from shoptrail.sources.parsing import ParsedLog, parse_actions
-from shoptrail.storage.files import atomic_folder
+from shoptrail.storage.files import atomic_folder, literal
 from shoptrail.storage.reports import read_report_table, write_report
 from shoptrail.storage.scratch import materialize, scratch_scope
 
@@ -43,7 +43,7 @@ def report_top_categories_pivoted(
         actions = _load(spark, input_path, CATEGORY_FIELDS, draft, quarantine)
         counts = categories.category_action_counts(categories.category_mentions(actions))
         counts.write.parquet(f"{draft}/action_counts")
-        stored = spark.read.schema(counts.schema).parquet(f"{draft}/action_counts")
+        stored = spark.read.schema(counts.schema).parquet(literal(f"{draft}/action_counts"))
         write_report(categories.top_categories_pivoted(stored, n), category_report, draft)
     return read_report_table(spark, folder)
 
@@ -92,9 +92,13 @@ def _load(
 ) -> DataFrame:
     """The actions in the log files. The text is parsed once, even if the result is ``reused``."""
     lines = read_action_lines(spark, input_path)
+    fields = [column for column in columns if column in LOG_FIELDS]
     if quarantine:
-        log = ParsedLog(lines, [column for column in columns if column in LOG_FIELDS])
+        log = ParsedLog(lines, fields)
         write_quarantine(log.rejects(), f"{folder}/quarantine")
         return log.actions()
-    actions = parse_actions(lines).select(*columns)
+    if "action_seq" in columns:
+        actions = materialize(parse_actions(lines).select(*PLACE, *fields))
+        return LineNumbers(actions).attach(actions)
+    actions = parse_actions(lines).select(fields)
     return materialize(actions) if reused else actions

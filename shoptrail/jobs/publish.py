@@ -1,6 +1,6 @@
 """One restartable run that publishes all three text reports from the typed action table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +22,15 @@ def publish_reports(
     n: int = 10,
     k: int = 10,
     path: Sequence[int] = DEFAULT_PATH,
+    days: Collection[str] | None = None,
 ) -> DataFrame:
     """Publish ``categories/``, ``sessions/`` and ``conversion/``, and return all their lines.
 
     Each report appears whole or not at all. An output folder belongs to one run: starting that run
     again keeps its finished reports and completes the rest.
     """
-    actions = read_checked_actions(spark, input_path)
-    files.claim_folder(spark, output_dir, [input_path, n, k, *path])
+    actions = read_checked_actions(spark, input_path, days)
+    files.claim_folder(spark, output_dir, [input_path, n, k, *path, *sorted(days or ())])
     renderers = {
         "categories": category_report,
         "sessions": session_report,

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.sources.log_files import read_action_lines
 from shoptrail.sources.parsing import ParsedLog
-from shoptrail.storage.files import atomic_folder
+from shoptrail.storage.files import atomic_folder, literal
 from shoptrail.storage.scratch import scratch_scope
 
 QUARANTINE_SCHEMA = (
@@ -20,7 +20,7 @@ def write_quarantine(rejects: DataFrame, path: str) -> None:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType.fromDDL(QUARANTINE_SCHEMA)
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    return spark.read.schema(schema).parquet(literal(path)).select(schema.names)
 
 
 def quarantine_bad_lines(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click
-from shoptrail.jobs.ingest import ACTIONS
 from shoptrail.plans.log_views import ACTION_VIEWS, COUNTS, IS_PATH_STEP, LINE_VIEWS
 from shoptrail.sources.archive import arrival_batches, file_deliveries
 from shoptrail.sources.tables import read_actions, read_table
+from shoptrail.storage.action_tables import ACTIONS
 from shoptrail.storage.batches import BatchStore
 from shoptrail.storage.scratch import scratch_path, scratch_scope
 from shoptrail.streaming import conversion, hourly, ingest, leaderboards, sessions

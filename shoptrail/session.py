@@ -7,17 +7,12 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-
 # Results never depend on these settings; only speed and memory use do.
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Listing a few months of daily folders takes less time than the job that would spread it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
-    # Streaming counts accept rows however late, so their state belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

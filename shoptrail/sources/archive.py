@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import epoch_seconds
 from shoptrail.operators.slices import partitions_for, rows_per_slice
-from shoptrail.sources.log_files import SEGMENT_FOLDER, segment_label
+from shoptrail.sources.log_files import segment_folders
 
 
 def restore_log_files(lines: DataFrame, folder: str, segment_lines: int | None = None) -> None:
@@ -15,22 +15,24 @@ def restore_log_files(lines: DataFrame, folder: str, segment_lines: int | None =
     fraction of a task's share. A huge file is thus written by many tasks, and every line is read
     back under its archived name and number.
     """
-    spark, line_count = lines.sparkSession, lines.count()
+    spark = lines.sparkSession
+    line_count, name_bytes = lines.agg(F.count("*"), F.max(F.octet_length("file_name"))).first()
     segment_lines = segment_lines or rows_per_slice(spark, line_count)
     block = F.floor(F.col("line_no") / segment_lines)
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
     continues = F.lag("line_no").over(in_block).eqNullSafe(F.col("line_no") - 1)
-    label = segment_label(F.col("file_name"), F.max("run_start").over(in_block))
+    first_line = F.max("run_start").over(in_block)
+    folders = segment_folders(F.col("file_name"), first_line, name_bytes or 0)
     # Creating a file costs more than its bytes suggest, so small partitions are not coalesced.
     (
         lines.withColumn("block", block)
         .repartition(partitions_for(spark, line_count), "file_name", "block")
         .withColumn("run_start", F.when(~continues, F.col("line_no")))
-        .withColumn(SEGMENT_FOLDER, label)
-        .sortWithinPartitions(SEGMENT_FOLDER, "line_no")
-        .select("line_text", SEGMENT_FOLDER)
+        .withColumns(folders)
+        .sortWithinPartitions(*folders, "line_no")
+        .select("line_text", *folders)
         .write.mode("append")
-        .partitionBy(SEGMENT_FOLDER)
+        .partitionBy(*folders)
         .text(folder)
     )
 
@@ -40,11 +42,13 @@ def file_deliveries(lines: DataFrame, count: int = 3) -> list[DataFrame]:
     return _cut_evenly(lines, F.crc32("file_name"), 0, 2**32, count)
 
 
-def arrival_batches(actions: DataFrame, count: int = 3) -> list[DataFrame]:
-    """Cut all actions into ``count`` batches that cover equal spans of ``received_at``."""
-    arrival = epoch_seconds(F.col("received_at"))
-    first, last = actions.agg(F.min(arrival), F.max(arrival)).first()
-    return _cut_evenly(actions, arrival, first or 0, (last or 0) + 1, count)
+def arrival_batches(
+    rows: DataFrame, count: int = 3, arrived_at: str = "received_at"
+) -> list[DataFrame]:
+    """Cut all rows into ``count`` batches that cover equal spans of their time of arrival."""
+    arrival = epoch_seconds(F.col(arrived_at))
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    return _cut_evenly(rows, arrival, first or 0, (last or 0) + 1, count)
 
 
 def _cut_evenly(rows: DataFrame, value: Column, low: int, high: int, count: int) -> list[DataFrame]:

@@ -1,60 +1,61 @@
 """Raw log files as rows that remember their file and their place in it.
 
-A log file is known by its base name. It is either one text file, or a series of segments that
-were written side by side (see ``segment_label``). Large files are read in parallel splits.
+A log file is either one text file, or a series of segments that were written side by side (see
+``segment_folders``). Large files are read in parallel splits.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import broadcast_if_small
+from shoptrail.storage.scratch import materialize
 
-SEGMENT_FOLDER = "segment"
+PLACE = ("file_path", "split_start", "row_id")
 
-# A split is three numbers, so even this many make a broadcast of only about 100 MB.
-_MAX_BROADCAST_SPLITS = 4_000_000
+# A split is three numbers and a name, so even this many make a broadcast of about 200 MB.
+_MAX_BROADCAST_SPLITS = 2_000_000
 
+_NAME_BYTES_PER_FOLDER = 100
+_SEGMENT_PATH = r"/((?:name\d+=x[0-9A-F]*/)*segment=[0-9A-F]*)_(-?\d+)/[^/]*$"
 
-def segment_label(file_name: Column, first_line: Column) -> Column:
-    """What follows ``segment=`` in the folder that holds a file's lines from ``first_line`` on.
 
-    The name is written in hexadecimal, which no file system escapes or folds to one case.
+def segment_folders(file_name: Column, first_line: Column, name_bytes: int) -> dict[str, Column]:
+    """The partition columns of the folder that holds a file's lines from ``first_line`` on.
+
+    The name is written in hexadecimal, which no file system escapes or folds to one case. If names
+    of ``name_bytes`` would not fit into one folder name, they are spread over nested folders.
     """
-    return F.concat_ws("_", F.hex(file_name), first_line)
+    width = 2 * _NAME_BYTES_PER_FOLDER
+    starts = range(1, max(2 * name_bytes, 2), width)
+    *leading, last = (F.substring(F.hex(file_name), start, width) for start in starts)
+    nested = {f"name{no}": F.concat(F.lit("x"), part) for no, part in enumerate(leading)}
+    return nested | {"segment": F.concat_ws("_", last, first_line)}
 
 
-def _origin(path: Column) -> tuple[Column, Column]:
-    """The name of the log file and the number of the first line that lie at a URI."""
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    is_segment = folder.startswith(f"{SEGMENT_FOLDER}=")
-    label = F.substring_index(folder, "=", -1)
-    segment_name = F.unhex(F.substring_index(label, "_", 1)).cast("string")
+def origin(uri: Column) -> Column:
+    """``(file_name, first_line, folder)``: which lines of which log file lie at a URI."""
+    label, first_line = (F.regexp_extract(uri, _SEGMENT_PATH, group) for group in (1, 2))
+    segment_name = F.unhex(F.regexp_replace(label, r"name\d+=x|segment=|/", "")).cast("string")
     # In a URI, unlike in a form, a plus sign stands for itself.
-    plain_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    first_line = F.substring_index(label, "_", -1).cast("long")
-    return (
-        F.when(is_segment, segment_name).otherwise(plain_name).alias("file_name"),
-        F.when(is_segment, first_line).otherwise(1).alias("first_line"),
-    )
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    is_segment = label != ""
+    return F.struct(
+        F.when(is_segment, segment_name).otherwise(F.substring_index(path, "/", -1)),
+        F.when(is_segment, first_line.cast("long")).otherwise(1),
+        F.regexp_replace(path, f"{_SEGMENT_PATH}|/[^/]*$", ""),
+    ).cast("struct<file_name string, first_line long, folder string>")
 
 
 def list_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, path)`` of the files and segments under ``path``, without opening any.
-
-    A name that was delivered to several folders is listed once. Readers take paths as globs, so
-    the characters that are special in a glob come escaped.
-    """
+    """The ``file_id``, ``path``, ``version`` and origin of each file or segment, unopened."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return (
-        found.select(*_origin(F.col("_metadata.file_path")), "path")
-        .groupBy("file_name", "first_line")
-        .agg(F.regexp_replace(F.min("path"), r"[*?\[\]{}\\]", r"\\$0").alias("path"))
-        .drop("first_line")
-    )
+    uri = F.col("_metadata.file_path")
+    version = F.xxhash64("length", "modificationTime").alias("version")
+    return found.select(_file_id(uri), "path", version, F.inline(F.array(origin(uri))))
 
 
 def read_action_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``(action_seq, line_text)`` for every line, blank ones too, of files, folders or globs."""
+    """``line_text`` and ``PLACE`` of every line, blank ones too, in files, folders or globs."""
     return locate_lines(_with_split(spark.read.text(paths, recursiveFileLookup=True)))
 
 
@@ -68,46 +69,58 @@ def stream_action_lines(
     return _with_split(reader.text(folder, recursiveFileLookup=True))
 
 
-def _with_split(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+def locate_lines(lines: DataFrame) -> DataFrame:
+    """Add ``row_id``, which holds for one scan only. Materialize the rows to use them twice."""
+    return lines.withColumn("row_id", F.monotonically_increasing_id())
 
 
-def locate_lines(lines: DataFrame) -> DataFrame:
-    """Give freshly scanned lines an ``action_seq`` that sorts them by file name, then by line.
+class LineNumbers:
+    """The numbers of all materialized lines of a scan.
 
-    Its ``row_id`` holds for one scan only. Materialize the rows before using them twice.
+    Row ids run without gaps within a split. Adding up the sizes of the earlier splits turns them
+    into numbers, so no task needs to see a whole file. That is done once, into ``splits``, which
+    also gets any ``figures`` that are asked for of each split.
     """
-    action_seq = F.struct(
-        *_origin(F.col("file_path")),
-        F.xxhash64("file_path").alias("file_id"),
-        "split_start",
-        F.monotonically_increasing_id().alias("row_id"),
-    )
-    return lines.select(action_seq.alias("action_seq"), "line_text")
 
+    def __init__(self, lines: DataFrame, *figures: Column) -> None:
+        in_file = Window.partitionBy("file_id").orderBy("split_start")
+        in_log = Window.orderBy("origin", "file_id", "split_start")
+        so_far, beyond = F.sum("line_count"), F.col("last_row_id") + 1
+        self.splits = materialize(
+            lines.groupBy("file_path", "split_start")
+            .agg(F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id"), *figures)
+            .select("*", origin(F.col("file_path")).alias("origin"), _file_id(F.col("file_path")))
+            .withColumn("file_name", F.col("origin.file_name"))
+            .withColumn("seq_shift", so_far.over(in_log) - beyond)
+            .withColumn("shift", so_far.over(in_file) - beyond + F.col("origin.first_line"))
+        )
+        shifts = self.splits.select("file_id", "split_start", "file_name", "shift", "seq_shift")
+        self._shifts = broadcast_if_small(shifts, _MAX_BROADCAST_SPLITS)
+
+    def attach(self, lines: DataFrame) -> DataFrame:
+        """Replace the place of any of the lines by ``file_id, file_name, line_no, action_seq``."""
+        identified = lines.select("*", _file_id(F.col("file_path")))
+        return identified.join(self._shifts, ["file_id", "split_start"]).select(
+            "file_id",
+            "file_name",
+            (F.col("row_id") + F.col("shift")).alias("line_no"),
+            (F.col("row_id") + F.col("seq_shift")).alias("action_seq"),
+            *lines.drop(*PLACE).columns,
+        )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace the place of all materialized lines of a scan by ``file_name, line_no``."""
+    return LineNumbers(lines).attach(lines).drop("file_id", "action_seq")
+
+
+def _file_id(uri: Column) -> Column:
+    return F.xxhash64(uri).alias("file_id")
 
-def number_lines(lines: DataFrame, only: Column | None = None) -> DataFrame:
-    """Replace the ``action_seq`` of all materialized lines of a scan by ``file_name, line_no``.
 
-    Row ids run without gaps within a split. Adding up the sizes of a file's earlier splits turns
-    them into line numbers, so no task needs to see a whole file. ``only`` picks a few lines to
-    return; filtering beforehand would falsify the sizes.
-    """
-    split, content = ["file_id", "split_start"], lines.drop("action_seq").columns
-    spread = lines.select("action_seq.*", *content)
-    through_split = F.sum("line_count").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shifts = (
-        spread.groupBy(split)
-        .agg(F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id"))
-        .select(*split, (through_split - 1 - F.col("last_row_id")).alias("shift"))
+def _with_split(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
     )
-    if only is None:
-        shifted = spread.join(broadcast_if_small(shifts, _MAX_BROADCAST_SPLITS), split)
-    else:
-        shifted = spread.filter(only).join(shifts, split)
-    line_no = F.col("first_line") + F.col("row_id") + F.col("shift")
-    return shifted.select("file_name", line_no.alias("line_no"), *content)

@@ -7,13 +7,13 @@ once it is pruned.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.schema import LOG_FIELDS, LOG_TYPES, NUMERIC_FIELDS
-from shoptrail.sources.log_files import number_lines
+from shoptrail.sources.log_files import PLACE, LineNumbers, origin
 from shoptrail.storage.scratch import materialize
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -52,10 +52,11 @@ def _is_valid() -> Column:
 
 def parse_actions(lines: DataFrame) -> DataFrame:
     """Parse lazily and strictly: the first invalid line that a job meets fails the job."""
-    complaint = F.format_string("Malformed log line in %s: %s", "action_seq.file_name", "line_text")
+    file_name = origin(F.col("file_path"))["file_name"]
+    complaint = F.format_string("Malformed log line in %s: %s", file_name, "line_text")
     # As a filter, the check stays in the plan whichever columns are read.
     checked = _split(lines).filter(F.when(_is_valid(), True).otherwise(F.raise_error(complaint)))
-    return checked.select("action_seq", *map(_value, LOG_FIELDS))
+    return checked.select(*PLACE, *map(_value, LOG_FIELDS))
 
 
 class ParsedLog:
@@ -66,20 +67,32 @@ class ParsedLog:
 
     def __init__(self, lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> None:
         bad_text = F.when(~_is_valid(), F.col("line_text")).alias("bad_text")
-        parsed = _split(lines).select("action_seq", bad_text, *map(_value, fields))
-        self._lines = materialize(parsed)
+        line_hash = F.hash("line_text").alias("line_hash")
+        self._fields, self._names = fields, None
+        self._lines = materialize(
+            _split(lines).select(*PLACE, bad_text, line_hash, *map(_value, fields))
+        )
+        self._numbers = LineNumbers(
+            self._lines,
+            F.count("bad_text").alias("bad_line_count"),
+            F.min(F.when(F.col("bad_text").isNotNull(), F.col("row_id"))).alias("first_bad_row"),
+            F.sum("line_hash").alias("checksum"),
+        )
 
-    @cached_property
-    def _numbered_lines(self) -> DataFrame:
-        return number_lines(self._lines)
+    def renamed(self, names: DataFrame) -> "ParsedLog":
+        """Only the files in a short list of ``file_id``, each under its ``file_name`` there."""
+        log = copy(self)
+        log._names = F.broadcast(names.select("file_id", "file_name"))
+        return log
 
     def actions(self) -> DataFrame:
-        """The valid lines, with ``action_seq``."""
-        return self._lines.filter(F.col("bad_text").isNull()).drop("bad_text")
+        """The valid lines, with an ``action_seq`` that counts them by file name, then by line."""
+        return self._numbered(F.col("bad_text").isNull()).select("action_seq", *self._fields)
 
     def numbered_actions(self) -> DataFrame:
         """The valid lines, with ``file_name`` and ``line_no``."""
-        return self._numbered_lines.filter(F.col("bad_text").isNull()).drop("bad_text")
+        valid = self._numbered(F.col("bad_text").isNull())
+        return valid.select("file_name", "line_no", *self._fields)
 
     def rejects(self) -> DataFrame:
         """The invalid lines, unchanged, each with the first ``reason`` that applies."""
@@ -90,7 +103,7 @@ class ParsedLog:
             .when(~is_complete, "too_few_fields")
             .otherwise("bad_number")
         )
-        bad_lines = number_lines(self._lines, only=F.col("bad_text").isNotNull())
+        bad_lines = self._numbered(F.col("bad_text").isNotNull())
         return _split(bad_lines.withColumnRenamed("bad_text", "line_text")).select(
             "file_name",
             "line_no",
@@ -102,8 +115,20 @@ class ParsedLog:
 
     def files(self) -> DataFrame:
         """``(file_name, line_count, bad_line_count, first_bad_line)`` for each file."""
-        return self._numbered_lines.groupBy("file_name").agg(
-            F.count("*").alias("line_count"),
-            F.count("bad_text").alias("bad_line_count"),
-            F.min(F.when(F.col("bad_text").isNotNull(), F.col("line_no"))).alias("first_bad_line"),
+        by_name = self._named(self._numbers.splits).groupBy("file_name")
+        return by_name.agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("bad_line_count").alias("bad_line_count"),
+            F.min(F.col("first_bad_row") + F.col("shift")).alias("first_bad_line"),
         )
+
+    def digests(self) -> dict[int, tuple[int, int]]:
+        """The count and a checksum of the lines of each file id. Those of a file's parts add up."""
+        sums = self._numbers.splits.groupBy("file_id").agg(F.sum("line_count"), F.sum("checksum"))
+        return {file_id: (count, checksum) for file_id, count, checksum in sums.collect()}
+
+    def _numbered(self, condition: Column) -> DataFrame:
+        return self._named(self._numbers.attach(self._lines.filter(condition)))
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        return rows if self._names is None else rows.drop("file_name").join(self._names, "file_id")

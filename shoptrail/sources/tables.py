@@ -1,8 +1,16 @@
 """The shop's Parquet tables, which lie side by side in one folder as ``<name>.parquet``."""
 
+import json
+from collections.abc import Collection, Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail.schema import ACTION_SCHEMA, TABLE_SCHEMAS, require_columns
+from shoptrail.functions.times import day_label
+from shoptrail.schema import ACTION_SCHEMA, TABLE_SCHEMAS, SchemaMismatchError, require_columns
+from shoptrail.storage import files
+from shoptrail.storage.action_tables import ACTION_TABLES
+from shoptrail.storage.batches import BatchStore, Table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,13 +26,52 @@ def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "visit_actions")
 
 
-def read_checked_actions(spark: SparkSession, path: str) -> DataFrame:
-    """Read an action table from anywhere, failing at once if its columns or types are wrong."""
-    actions = spark.read.parquet(path)
+def local_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few rows of numbers and text as a table. As JSON, they need no Python task."""
+    content = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(content))
+
+
+def read_checked_actions(
+    spark: SparkSession, path: str, days: Collection[str] | None = None
+) -> DataFrame:
+    """The actions of all or some days, from a loader's store or from any Parquet table.
+
+    It fails at once if the table's columns or types are wrong.
+    """
+    if BatchStore(spark, path).has_batch(0):
+        return read_stored_actions(spark, path, days)
+    actions = spark.read.parquet(files.literal(path) if files.exists(spark, path) else path)
     require_columns(actions, ACTION_SCHEMA)
+    if days is not None:
+        actions = actions.filter(day_label(F.col("action_date")).isin(list(days)))
     return actions.select(ACTION_SCHEMA.names)
 
 
+def action_table_of(store: BatchStore) -> Table:
+    """The form in which a store holds the action log."""
+    held = [table for table in ACTION_TABLES if store.holds(table)]
+    if len(held) != 1:
+        raise SchemaMismatchError(f"{store.root} holds {len(held)} action tables instead of one")
+    return held[0]
+
+
+def read_stored_actions(
+    spark: SparkSession, root: str, days: Collection[str] | None = None
+) -> DataFrame:
+    """The loaded actions of all or some days.
+
+    Those that came from log files are ordered by file and line, and their ``received_at`` is null.
+    """
+    store = BatchStore(spark, root)
+    actions = store.read(action_table_of(store), days)
+    if "action_seq" in actions.columns:
+        return actions
+    unknown_time = F.lit(None).cast("timestamp_ntz")
+    missing = {"action_seq": F.struct("file_name", "line_no"), "received_at": unknown_time}
+    return actions.withColumns(missing).select(ACTION_SCHEMA.names)
+
+
 def stream_actions(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:

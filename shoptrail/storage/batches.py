@@ -1,35 +1,68 @@
 """Parquet tables that incremental and streaming jobs change one batch at a time.
 
-The layout is ``<root>/batch=<number>/<table>/day=<date>/``. All tables of a batch appear with one
-rename, so a job that stops at any point has applied its batch either fully or not at all. Nothing
-is ever overwritten, so a reader is not disturbed by a writer. One job writes to a root at a time.
+The layout is ``<root>/batch=<number>/<table>/day=<date>/``. Each batch also holds a catalog of the
+folders that make up all tables from then on, so a reader needs only the newest batch. A batch
+appears with one rename: a job that stops at any point has applied it either fully or not at all.
+Nothing is overwritten, so a writer disturbs no reader. One job writes to a root at a time.
 """
 
-import posixpath
-from collections.abc import Collection, Iterator
+import json
+import math
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.times import day_label, seconds
+from shoptrail.functions.times import day_label
 from shoptrail.storage import files
 
+# So many folders of a day that are of like size are merged into one by the next batch. A day thus
+# has few folders, and a row is written again only when its folder grows about as many times.
+FOLDERS_PER_MERGE = 8
+
+_SMALL_FOLDER_BYTES = 32 << 10
+_FULL_FOLDER_BYTES = 1 << 30
+_MAX_PUSHED_KEYS = 4_096
+_CATALOG = "_catalog.json"
+_UNDIVIDED = ""
+
+# The bytes of each folder, by table and day. Folders are named from the root.
+Catalog = dict[str, dict[str, dict[str, int]]]
+
 
 @dataclass(frozen=True)
 class Table:
     """How a table is stored.
 
-    It is divided by the date in ``day_column``, if there is one. A batch adds to the table, unless
-    ``replaces`` is set: then it supersedes the days that it writes, or the whole undivided table.
+    It is divided by the ``label`` of ``day_column``, if there is one. A batch adds to the table,
+    unless ``replaces`` is set: then it supersedes the days that it writes, or the undivided table.
+
+    With ``combine``, a batch adds only changes, and that function turns any set of them into what
+    they amount to. It is applied when folders are merged and when the table is read. Files are
+    sorted by ``lookup_by``, so that a search for a few keys can skip most of each.
     """
 
     name: str
     schema: str
     day_column: str | None = None
     replaces: bool = False
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    lookup_by: tuple[str, ...] = ()
+    label: Callable[[Column], Column] = day_label
+
+    def day(self) -> Column:
+        return self.label(F.col(self.day_column)) if self.day_column else F.lit(_UNDIVIDED)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        return self.conform(self.combine(rows)) if self.combine else rows
 
 
 def days_in(rows: DataFrame, column: str) -> set[str]:
@@ -37,37 +70,61 @@ def days_in(rows: DataFrame, column: str) -> set[str]:
     return {day for (day,) in rows.select(day_label(F.col(column))).distinct().collect()}
 
 
-def days_around(rows: DataFrame, column: str, margin_seconds: int) -> set[str]:
-    """The labels of the days that lie within a margin of any time in the column."""
-    first = (F.col(column) - seconds(margin_seconds)).cast("date")
-    last = (F.col(column) + seconds(margin_seconds)).cast("date")
-    periods = rows.select(first.alias("first"), last.alias("last")).distinct()
-    return days_in(periods.select(F.explode(F.sequence("first", "last")).alias("day")), "day")
-
-
 @dataclass(frozen=True)
 class Batch:
     """A batch that is being written, and that readers of the store cannot see yet."""
 
-    spark: SparkSession
+    store: "BatchStore"
+    number: int
     folder: str
+    catalog: Catalog
 
     def write(self, table: Table, rows: DataFrame, days: Collection[str] = ()) -> None:
         """Write the batch's part of a table. ``days`` are superseded even if they get no rows."""
-        path = f"{self.folder}/{table.name}"
-        rows = rows.to(StructType.fromDDL(table.schema))
-        if table.day_column is None:
-            rows.write.parquet(path)
-            return
-        # Rebalancing gives each day few files, and still splits a day that is too large for a task.
-        dated = rows.withColumn("day", day_label(F.col(table.day_column)))
-        dated.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+        listed = self.catalog.setdefault(table.name, {})
         for day in days:
-            files.make_folder(self.spark, f"{path}/day={day}")
+            listed.pop(day, None)
+        self._merge_crowded_days(table)
+        self._add(table, table.name, _by_day(table, rows))
+
+    def rewrite(self, table: Table, rows: DataFrame, files_of_days: Mapping[str, int]) -> None:
+        """Supersede some days by ``rows``, in so many files each."""
+        counts = F.from_json(F.lit(json.dumps(files_of_days)), "map<string, int>")
+        dated = table.conform(rows).withColumn("day", table.day())
+        filed = dated.withColumn("file", F.pmod(F.xxhash64("*"), counts[F.col("day")]))
+        for day in files_of_days:
+            del self.catalog[table.name][day]
+        self._add(table, table.name, filed.repartition("day", "file"), "file")
 
     def read(self, table: Table) -> DataFrame:
         """What this batch has written to a table."""
-        return _read_folders(self.spark, table, [f"{self.folder}/{table.name}"])
+        return _read_folders(self.store.spark, table, [f"{self.folder}/{table.name}"])
+
+    def _merge_crowded_days(self, table: Table) -> None:
+        merged = []
+        for folders in self.catalog[table.name].values():
+            for folder in _due_for_merging(folders, table):
+                merged.append(f"{self.store.root}/{folder}")
+                del folders[folder]
+        if merged:
+            rows = table.combined(_read_folders(self.store.spark, table, merged))
+            self._add(table, f"{table.name}.merged", _by_day(table, rows))
+
+    def _add(self, table: Table, name: str, dated: DataFrame, *subfolders: str) -> None:
+        spark, path = self.store.spark, f"{self.folder}/{name}"
+        division = ["day", *subfolders] if table.day_column else list(subfolders)
+        rows = dated if table.day_column else dated.drop("day")
+        if table.lookup_by:
+            rows = rows.sortWithinPartitions(*division, *table.lookup_by)
+        small_row_groups = {"parquet.block.size": 4 << 20} if table.lookup_by else {}
+        rows.write.options(**small_row_groups).parquet(path, partitionBy=division or None)
+
+        listed = self.catalog[table.name]
+        for part in files.names_in(spark, path, "day=") if table.day_column else [_UNDIVIDED]:
+            day, folder = part.removeprefix("day="), f"{name}/{part}".rstrip("/")
+            size = files.bytes_under(spark, f"{self.folder}/{folder}")
+            earlier = {} if table.replaces else listed.get(day, {})
+            listed[day] = earlier | {f"{_batch_name(self.number)}/{folder}": size}
 
 
 @dataclass(frozen=True)
@@ -78,51 +135,103 @@ class BatchStore:
     root: str
 
     def has_batch(self, batch_no: int) -> bool:
-        return files.exists(self.spark, self._batch_folder(batch_no))
+        return files.exists(self.spark, f"{self.root}/{_batch_name(batch_no)}")
 
     def next_batch_no(self) -> int:
-        folders = files.glob(self.spark, f"{self.root}/batch=*")
-        return int(_label(folders[-1])) + 1 if folders else 0
+        """Batches are numbered without gaps, so a binary search finds their end."""
+        beyond = 0
+        while self.has_batch(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda no: not self.has_batch(no))
 
     @contextmanager
     def commit(self, batch_no: int) -> Iterator[Batch]:
-        """Yield a batch to write to, and publish it if the block succeeds."""
-        with files.atomic_folder(self.spark, self._batch_folder(batch_no)) as draft:
-            yield Batch(self.spark, draft)
+        """Yield the next batch to write to, and publish it if the block succeeds."""
+        with files.atomic_folder(self.spark, f"{self.root}/{_batch_name(batch_no)}") as draft:
+            batch = Batch(self, batch_no, draft, self._catalog_before(batch_no))
+            yield batch
+            files.write_bytes(self.spark, f"{draft}/{_CATALOG}", json.dumps(batch.catalog).encode())
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The current rows of a table. With ``days``, no file of another day is opened."""
-        folders = self._current_folders(table)
-        if days is not None:
-            folders = [folder for folder in folders if _label(folder) in days]
-        return _read_folders(self.spark, table, folders)
+        return table.combined(self.read_changes(table, days))
+
+    def read_changes(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are stored, before they are combined."""
+        folders = self.folders(table)
+        chosen = [path for day in folders if days is None or day in days for path in folders[day]]
+        return _read_folders(self.spark, table, chosen)
+
+    def look_up(self, table: Table, days: Collection[str], keys: DataFrame) -> DataFrame:
+        """The stored rows of some days that agree with a row of ``keys`` in all its columns.
+
+        If the keys are few they are pushed into the scan, which then skips the other row groups.
+        """
+        rows, keys = self.read_changes(table, days), keys.distinct()
+        listed = keys.limit(_MAX_PUSHED_KEYS + 1).collect()
+        if len(listed) <= _MAX_PUSHED_KEYS:
+            keys = F.broadcast(keys)
+            for column in keys.columns:
+                rows = rows.filter(F.col(column).isin({key[column] for key in listed}))
+        return rows.join(keys, keys.columns, "left_semi")
+
+    def holds(self, table: Table) -> bool:
+        return table.name in self._catalog_before(self.next_batch_no())
 
     def days(self, table: Table) -> set[str]:
         """The day labels of a divided table."""
-        return {_label(folder) for folder in self._folders(table)}
+        return set(self.folders(table))
+
+    def folders(self, table: Table) -> dict[str, list[str]]:
+        """The folders that hold each day's rows."""
+        listed = self._catalog_before(self.next_batch_no()).get(table.name, {})
+        return {day: [f"{self.root}/{name}" for name in names] for day, names in listed.items()}
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders that no longer belong to the table, for a retention policy to clear away."""
-        folders = self._folders(table)
-        return sorted(set(folders) - set(self._current_folders(table)))
-
-    def _batch_folder(self, batch_no: int) -> str:
-        return f"{self.root}/batch={batch_no:010d}"
-
-    def _folders(self, table: Table) -> list[str]:
-        pattern = f"{self.root}/batch=*/{table.name}"
-        return files.glob(self.spark, f"{pattern}/day=*" if table.day_column else pattern)
-
-    def _current_folders(self, table: Table) -> list[str]:
-        folders = self._folders(table)
-        if not table.replaces:
-            return folders
-        newest = {_label(folder): folder for folder in folders}
-        return list(newest.values())
-
-
-def _label(folder: str) -> str:
-    return posixpath.basename(folder).rpartition("=")[2]
+        written = []
+        for batch_no in range(self.next_batch_no()):
+            for name in (table.name, f"{table.name}.merged"):
+                path = f"{self.root}/{_batch_name(batch_no)}/{name}"
+                if table.day_column:
+                    written += [f"{path}/{day}" for day in files.names_in(self.spark, path, "day=")]
+                elif files.exists(self.spark, path):
+                    written.append(path)
+        return sorted(set(written).difference(*self.folders(table).values()))
+
+    def clear_superseded(self, table: Table) -> list[str]:
+        """Remove the superseded folders that this run wrote, and return those of earlier runs."""
+        left = []
+        for folder in self.superseded_folders(table):
+            batch_name, _, part = folder.removeprefix(f"{self.root}/").partition("/")
+            if not files.remove_if_own(self.spark, f"{self.root}/{batch_name}", part):
+                left.append(folder)
+        return left
+
+    def _catalog_before(self, batch_no: int) -> Catalog:
+        if batch_no == 0:
+            return {}
+        path = f"{self.root}/{_batch_name(batch_no - 1)}/{_CATALOG}"
+        return json.loads(files.read_bytes(self.spark, path))
+
+
+def _batch_name(batch_no: int) -> str:
+    return f"batch={batch_no:010d}"
+
+
+def _by_day(table: Table, rows: DataFrame) -> DataFrame:
+    """Rebalancing gives each day few files, and still splits a day that is too large for a task."""
+    dated = table.conform(rows).withColumn("day", table.day())
+    return dated.hint("rebalance", "day") if table.day_column else dated
+
+
+def _due_for_merging(folders: Mapping[str, int], table: Table) -> list[str]:
+    by_size = defaultdict(list)
+    for folder, size in folders.items():
+        if table.combine or size < _FULL_FOLDER_BYTES:
+            magnitude = math.log(max(size / _SMALL_FOLDER_BYTES, 1), FOLDERS_PER_MERGE)
+            by_size[int(magnitude)].append(folder)
+    return [name for names in by_size.values() if len(names) >= FOLDERS_PER_MERGE for name in names]
 
 
 def _read_folders(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
@@ -130,4 +239,5 @@ def _read_folders(spark: SparkSession, table: Table, folders: list[str]) -> Data
         fields = StructType.fromDDL(table.schema)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
         return spark.range(0).select(nulls).limit(0)
-    return spark.read.schema(table.schema).parquet(*folders, recursiveFileLookup=True)
+    reader = spark.read.schema(table.schema)
+    return reader.parquet(*map(files.literal, folders), recursiveFileLookup=True)

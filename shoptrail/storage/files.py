@@ -3,6 +3,7 @@
 import hashlib
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -10,9 +11,12 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that this process has published. Nothing outside them is ever removed on request.
+_published: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,10 +25,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
+def literal(path: str) -> str:
+    """Spark's readers take paths as globs. This is the glob that matches just the path itself."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that begin with a prefix; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def bytes_under(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -39,6 +55,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)
@@ -48,7 +71,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 def claim_folder(spark: SparkSession, path: str, arguments: Sequence[str | int]) -> None:
     """Mark a folder as that of a run with these arguments, so that no other run can resume it."""
     marker = f"{path}/_run-{hashlib.sha256(json.dumps(list(arguments)).encode()).hexdigest()}"
-    if glob(spark, f"{path}/_run-*") and not exists(spark, marker):
+    if names_in(spark, path, "_run-") and not exists(spark, marker):
         raise FileExistsError(f"{path} holds the output of a run with other arguments")
     make_folder(spark, marker)
 
@@ -92,3 +115,12 @@ def atomic_folder(spark: SparkSession, path: str) -> Iterator[str]:
         _, source = _locate(spark, draft)
         if file_system.exists(target) or not file_system.rename(source, target):
             raise OSError(f"could not publish {path}; is another run writing to it?")
+    _published.add(qualified(spark, path))
+
+
+def remove_if_own(spark: SparkSession, published_folder: str, part: str) -> bool:
+    """Remove a part of a folder if this very run published that folder, and say whether it did."""
+    if qualified(spark, published_folder) not in _published or ".." in part.split("/"):
+        return False
+    file_system, location = _locate(spark, f"{published_folder}/{part}")
+    return file_system.delete(location, True)

@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.storage.files import literal
+
 
 def write_report(rows: DataFrame, render: Callable[[DataFrame], DataFrame], folder: str) -> None:
     """Write ``rows`` to ``table/``, and the lines that ``render`` makes of them to ``text/``.
@@ -12,10 +14,10 @@ def write_report(rows: DataFrame, render: Callable[[DataFrame], DataFrame], fold
     or step of a path, so its text is one file.
     """
     rows.write.parquet(f"{folder}/table")
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(literal(f"{folder}/table"))
     lines = render(stored).coalesce(1).sortWithinPartitions("line_no")
     lines.select("line_text").write.text(f"{folder}/text")
 
 
 def read_report_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/table")
+    return spark.read.parquet(literal(f"{folder}/table"))

@@ -61,4 +61,4 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     path = path or scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))

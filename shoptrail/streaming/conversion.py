@@ -2,7 +2,8 @@
 
 A new action lands between two known ones, and replaces their hop by two others. So each batch
 fetches the known neighbours of its actions, counts the hops around them once with the new actions
-and once without, and adds the difference to the totals.
+and once without, and adds the difference to the totals. An ordinary session comes whole from the
+state store. Of a crowded one, only the touched hours and the ends of the hours nearby are read.
 """
 
 from collections.abc import Sequence
@@ -11,19 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.analytics import page_flow
 from shoptrail.analytics.actions import SESSION_ORDER
-from shoptrail.analytics.page_flow import DEFAULT_PATH, is_path_step, rates_from_step_counts
+from shoptrail.functions.times import UNDATED, day_label
 from shoptrail.operators.sequences import Sequences
 from shoptrail.storage.batches import Batch, BatchStore, Table, days_in
 from shoptrail.storage.scratch import materialize
+from shoptrail.streaming.memory import recall, state_rows, with_memory
 from shoptrail.streaming.runner import start_job
 
 _VIEW_COLUMNS = ("session_id", *SESSION_ORDER, "page_id")
 _VIEW_SCHEMA = "session_id string, action_time string, action_seq bigint, page_id bigint"
 _STEP_SCHEMA = "from_page bigint, to_page bigint, hop_count bigint"
 
-PAGE_VIEWS = Table("page_views", _VIEW_SCHEMA, day_column="action_time")
-HOUR_ENDS = Table("hour_ends", _VIEW_SCHEMA)
+PAGE_VIEWS = Table(
+    "page_views", f"{_VIEW_SCHEMA}, hour string", "action_time", lookup_by=("session_id", "hour")
+)
+HOUR_ENDS = Table("hour_ends", _VIEW_SCHEMA, "action_time", lookup_by=("session_id",))
 STEP_COUNTS = Table("step_counts", _STEP_SCHEMA, replaces=True)
 CONVERSION_RATES = Table(
     "conversion_rates", f"{_STEP_SCHEMA}, view_count bigint, conversion_rate double", replaces=True
@@ -34,25 +39,29 @@ def start_page_conversion(
     actions: DataFrame,
     output_dir: str,
     interval: str | None = None,
-    path: Sequence[int] = DEFAULT_PATH,
+    path: Sequence[int] = page_flow.DEFAULT_PATH,
 ) -> StreamingQuery:
     """Publish the conversion rate of each step of the path after each batch."""
 
-    def apply(views: DataFrame, store: BatchStore, batch: Batch) -> None:
-        changes = _count_changes(_known_neighbours(views, store), views, path)
+    def apply(rows: DataFrame, store: BatchStore, batch: Batch) -> None:
+        views, remembered, crowded = recall(rows, ["session_id"])
+        known = remembered.exceptAll(views)
+        if not crowded.isEmpty():
+            known = known.unionByName(_stored_neighbours(views, crowded, store))
         totals = (
             store.read(STEP_COUNTS)
-            .unionByName(changes)
+            .unionByName(_count_changes(known, views, path))
             .groupBy("from_page", "to_page")
             .agg(F.sum("hop_count").alias("hop_count"))
         )
         batch.write(STEP_COUNTS, totals)
-        batch.write(CONVERSION_RATES, rates_from_step_counts(batch.read(STEP_COUNTS)))
-        batch.write(PAGE_VIEWS, views)
+        batch.write(CONVERSION_RATES, page_flow.rates_from_step_counts(batch.read(STEP_COUNTS)))
+        batch.write(PAGE_VIEWS, _with_hour(views))
         batch.write(HOUR_ENDS, _hour_ends(views))
 
-    page_views = actions.select(*_VIEW_COLUMNS)
-    return start_job(page_views, output_dir, apply, interval, ["page_conversion", *path])
+    views = with_memory(actions.select(*_VIEW_COLUMNS), ["session_id"], "action_time")
+    identity = ["page_conversion", state_rows(actions), *path]
+    return start_job(views, output_dir, apply, interval, identity, "update")
 
 
 def _with_hour(views: DataFrame) -> DataFrame:
@@ -68,18 +77,25 @@ def _hour_ends(views: DataFrame) -> DataFrame:
     return hours.select(F.inline("ends"))
 
 
-def _known_neighbours(views: DataFrame, store: BatchStore) -> DataFrame:
-    """Stored views that include the one before and the one after each new view.
+def _stored_neighbours(views: DataFrame, crowded: DataFrame, store: BatchStore) -> DataFrame:
+    """Stored views that include the one before and after each new view of a crowded session.
 
-    Those lie in the same hour of the session, or at an end of another of its hours. The rest of a
-    session, which may have been going on for months, is left alone.
+    Those lie in the same hour, or at an end of another hour. That hour is on the same day, on the
+    session's previous or next day, or among the malformed times, which may sort anywhere.
     """
-    hours = materialize(_with_hour(views).select("session_id", "hour").distinct())
-    same_days = store.read(PAGE_VIEWS, days_in(hours, "hour"))
-    same_hours = _with_hour(same_days).join(hours, ["session_id", "hour"], "left_semi").drop("hour")
-    sessions = hours.select("session_id").distinct()
-    ends = store.read(HOUR_ENDS).join(sessions, "session_id", "left_semi")
-    return same_hours.unionByName(ends).distinct()
+    touched = _with_hour(views).select("session_id", "hour").distinct()
+    hours = materialize(touched.join(crowded, "session_id"))
+    same_hours = store.look_up(PAGE_VIEWS, days_in(hours, "hour"), hours.drop("days"))
+
+    dates, own_date = F.array_remove("days", UNDATED), F.substring("hour", 1, len("yyyy-MM-dd"))
+    nearby = F.array(
+        F.array_max(F.filter(dates, lambda day: day < own_date)),
+        day_label(F.col("hour")),
+        F.array_min(F.filter(dates, lambda day: day > own_date)),
+    )
+    days = days_in(hours.select(F.explode(nearby).alias("day")), "day") | {UNDATED}
+    ends = store.look_up(HOUR_ENDS, days, hours.select("session_id"))
+    return same_hours.drop("hour").unionByName(ends).distinct()
 
 
 def _count_changes(known: DataFrame, new: DataFrame, path: Sequence[int]) -> DataFrame:
@@ -91,14 +107,9 @@ def _count_changes(known: DataFrame, new: DataFrame, path: Sequence[int]) -> Dat
     versions = known.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
         new.withColumn("sign", F.lit(1))
     )
-    return (
+    moves = (
         Sequences.of(materialize(versions), ["session_id", "sign"], SESSION_ORDER)
         .with_next("page_id", "to_page")
-        .rows.withColumnRenamed("page_id", "from_page")
-        .filter(F.col("from_page").isin(list(path[:-1])))
-        .select(
-            "from_page",
-            F.when(is_path_step(path), F.col("to_page")).alias("to_page"),
-            F.col("sign").alias("hop_count"),
-        )
+        .rows.withColumnsRenamed({"page_id": "from_page", "sign": "hop_count"})
     )
+    return page_flow.steps_from_path(moves, path).select("from_page", "to_page", "hop_count")

@@ -9,13 +9,11 @@ from shoptrail.jobs.ingest import append_log
 from shoptrail.schema import LOG_DDL, LOG_FIELDS
 from shoptrail.sources.log_files import locate_lines
 from shoptrail.sources.parsing import ParsedLog
-from shoptrail.storage.batches import Batch, BatchStore, Table, days_in
+from shoptrail.storage.batches import Batch, BatchStore, Table
 from shoptrail.streaming.runner import start_job
 
 DISTINCT_ACTIONS = Table("distinct_actions", LOG_DDL, day_column="action_date")
 
-_MAX_BROADCAST_DIGESTS = 5_000_000
-
 
 def start_log_ingest(
     lines: DataFrame, output_dir: str, interval: str | None = None
@@ -33,18 +31,15 @@ def start_dedupe_actions(
 ) -> StreamingQuery:
     """Append each action once, however much later its copies arrive.
 
-    The output doubles as the memory of what was seen: copies share their date, so a batch is
-    checked against the days it touches. ``dropDuplicates`` would have to keep every action in its
-    state store forever, and would send all copies of an action to one task.
+    The state store remembers in which batch each action was first seen. Unlike ``dropDuplicates``,
+    an aggregate combines the copies before the shuffle, so a flood of one action is no hot key.
     """
 
-    def apply(rows: DataFrame, store: BatchStore, batch: Batch) -> None:
-        seen = store.read(DISTINCT_ACTIONS, days_in(rows, "action_date"))
-        if rows.count() <= _MAX_BROADCAST_DIGESTS:
-            # A small batch picks out its possible copies in the scan, and whole days go unshuffled.
-            digest = F.xxhash64(*LOG_FIELDS).alias("digest")
-            seen = seen.select("*", digest).join(F.broadcast(rows.select(digest)), "digest", "semi")
-        batch.write(DISTINCT_ACTIONS, rows.distinct().join(seen, list(LOG_FIELDS), "left_anti"))
+    def apply(rows: DataFrame, _store: BatchStore, batch: Batch) -> None:
+        batch.write(DISTINCT_ACTIONS, rows.filter("is_new"))
 
-    logged = with_markers(actions).select(*LOG_FIELDS)
-    return start_job(logged, output_dir, apply, interval, ["dedupe_actions"])
+    # In a stream, this is the time of the batch, which stays the same if the batch is repeated.
+    stamped = with_markers(actions).withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    sightings = stamped.groupBy(*LOG_FIELDS).agg(is_new.alias("is_new"))
+    return start_job(sightings, output_dir, apply, interval, ["dedupe_actions"], "update")

@@ -112,7 +112,8 @@ def start_hot_products(
         ranked = top_per_group(contenders, ["window_start"], order, k, "product_rank")
         batch.write(HOT_PRODUCTS, ranked)
 
-    return start_job(running, output_dir, apply, interval, ["hot_products", k], "update")
+    identity = ["hot_products", k, close_after or "never"]
+    return start_job(running, output_dir, apply, interval, identity, "update")
 
 
 def _latest(

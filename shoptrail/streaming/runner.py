@@ -9,12 +9,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.session import spark_settings
 from shoptrail.storage import files
 from shoptrail.storage.batches import Batch, BatchStore
 from shoptrail.storage.scratch import scratch_path, scratch_scope
 
 ApplyBatch = Callable[[DataFrame, BatchStore, Batch], None]
 
+# The jobs accept rows however late, so their state belongs on disk, unless the caller has chosen.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_job(
     stream: DataFrame,
@@ -51,14 +60,16 @@ def start_job(
                 staged = scratch_path(spark, "micro-batch")
                 rows.write.parquet(staged)
                 # The stream's own session may have adaptive execution off; the caller's has it on.
-                rows = spark.read.schema(rows.schema).parquet(staged)
+                rows = spark.read.schema(rows.schema).parquet(files.literal(staged))
             apply(rows, store, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .start()
     )
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
+    with spark_settings(spark, unset):
+        return writer.start()

@@ -1,75 +1,96 @@
 """Live views of single sessions: their stretches of activity, payments and bursts of clicks.
 
-No row is ever too late here, so nothing can be forgotten. What the jobs remember lies in tables
-divided by day rather than in a state store, and a batch reads only the days within its reach.
+No row is ever too late here, so nothing can be forgotten. Still a batch costs only what it brings:
+it gets the keys that it touches from the state store, and appends its findings to a table that
+combines them with earlier ones.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.analytics.bursts import LOOKBACK_SECONDS, burst_alerts, clicks_per_second
+from shoptrail.analytics.actions import timed_actions
+from shoptrail.analytics.bursts import LOOKBACK_SECONDS, burst_alerts
 from shoptrail.analytics.categories import ROBOT_CLICKS_PER_MINUTE
 from shoptrail.analytics.orders import match_payments, purchase_items
 from shoptrail.analytics.sessions import activity_spans, merge_spans
 from shoptrail.functions.actions import is_click
-from shoptrail.functions.times import HOUR, MINUTE
-from shoptrail.operators.joins import join_per_key
-from shoptrail.storage.batches import Batch, BatchStore, Table, days_around, days_in
+from shoptrail.functions.times import HOUR, MINUTE, floor_time, seconds, seconds_between
+from shoptrail.storage.batches import Batch, BatchStore, Table, days_in
 from shoptrail.storage.scratch import materialize
+from shoptrail.streaming.memory import recall, state_rows, with_memory
 from shoptrail.streaming.runner import start_job
 
-STRETCHES = Table(
-    "stretches",
-    "session_id string, started_at timestamp_ntz, ended_at timestamp_ntz, "
-    "action_count bigint, click_count bigint",
-    day_column="ended_at",
-    replaces=True,
-)
+_GAP_SECONDS = 30 * MINUTE
+_CLICK_PERIOD_SECONDS = 5 * MINUTE
+_CLICK_COLUMNS = ("session_id", "action_time", "click_category_id")
+_PURCHASE_KEYS = ("session_id", "product_id", "period")
+
+
+def stretch_table(gap_seconds: int) -> Table:
+    """The output of ``start_session_windows`` with that gap."""
+    return Table(
+        f"stretches_{gap_seconds}s",
+        "session_id string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+        "action_count bigint, click_count bigint",
+        combine=partial(merge_spans, gap_seconds=gap_seconds),
+    )
+
+
+def _earliest_payments(matches: DataFrame) -> DataFrame:
+    by_item = matches.groupBy("order_seq", "ordered_at", "session_id", "product_id")
+    earliest = by_item.agg(F.min(F.struct("seconds_to_pay", "pay_seq")).alias("payment"))
+    return earliest.select("*", "payment.*")
+
+
+def _strongest_alerts(alerts: DataFrame) -> DataFrame:
+    """More clicks can only make an alert earlier and its peak higher."""
+    return alerts.groupBy("session_id", "window_start").agg(
+        F.min("alert_at").alias("alert_at"), F.max("peak_clicks").alias("peak_clicks")
+    )
+
+
+STRETCHES = stretch_table(_GAP_SECONDS)
 PURCHASE_ITEMS = Table(
     "purchase_items",
     "session_id string, product_id bigint, acted_at timestamp_ntz, "
-    "action_seq bigint, is_order boolean",
+    "action_seq bigint, is_order boolean, period timestamp_ntz",
     day_column="acted_at",
+    lookup_by=_PURCHASE_KEYS,
 )
 PAYMENT_MATCHES = Table(
     "payment_matches",
     "order_seq bigint, product_id bigint, session_id string, "
     "pay_seq bigint, seconds_to_pay bigint, ordered_at timestamp_ntz",
     day_column="ordered_at",
-    replaces=True,
-)
-CLICK_SECONDS = Table(
-    "click_seconds",
-    "session_id string, acted_at timestamp_ntz, clicks bigint",
-    day_column="acted_at",
+    combine=_earliest_payments,
 )
 BURST_ALERTS = Table(
     "burst_alerts",
     "session_id string, window_start timestamp_ntz, alert_at timestamp_ntz, peak_clicks bigint",
     day_column="window_start",
-    replaces=True,
+    combine=_strongest_alerts,
 )
 
-_CLICK_COLUMNS = ("session_id", "action_time", "click_category_id")
-
 
 def start_session_windows(
-    actions: DataFrame, output_dir: str, interval: str | None = None, gap_seconds: int = 30 * MINUTE
+    actions: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    gap_seconds: int = _GAP_SECONDS,
 ) -> StreamingQuery:
     """Cut sessions into stretches that end with a pause of more than ``gap_seconds``.
 
     Open stretches are visible at once, and a late row can still join two stretches into one.
-    Spark's ``session_window`` shows a stretch only after a watermark has closed it.
+    Spark's ``session_window`` shows a stretch only after a watermark has closed it. Stretches can
+    be joined in any order, so a batch appends its own, and the table joins them to the others.
     """
+    table = stretch_table(gap_seconds)
 
-    def apply(rows: DataFrame, store: BatchStore, batch: Batch) -> None:
-        spans = materialize(activity_spans(rows, gap_seconds))
-        reach = days_around(spans, "started_at", gap_seconds)
-        # A stretch that ended before the batch's reach cannot change; any later one may.
-        days = {day for day in store.days(STRETCHES) if reach and day >= min(reach)}
-        stretches = merge_spans(store.read(STRETCHES, days).unionByName(spans), gap_seconds)
-        batch.write(STRETCHES, stretches, days)
+    def apply(rows: DataFrame, _store: BatchStore, batch: Batch) -> None:
+        batch.write(table, table.combined(activity_spans(rows, gap_seconds)))
 
     narrow = actions.select(*_CLICK_COLUMNS)
     return start_job(narrow, output_dir, apply, interval, ["session_windows", gap_seconds])
@@ -82,28 +103,27 @@ def start_order_payment_match(
 
     A match is corrected if an earlier payment turns up later.
     """
-    keys = ["session_id", "product_id"]
-
-    def apply(items: DataFrame, store: BatchStore, batch: Batch) -> None:
-        nearby = store.read(PURCHASE_ITEMS, days_around(items, "acted_at", within_seconds))
-        waiting = join_per_key(nearby, items.select(keys).distinct(), keys, "left_semi")
-        found = materialize(
-            match_payments(materialize(waiting.unionByName(items)), "session_id", within_seconds)
-            .filter(F.col("pay_seq").isNotNull())
-            .withColumnsRenamed({"action_seq": "order_seq", "acted_at": "ordered_at"})
-            .drop("is_order")
-        )
-        earliest = (
-            store.read(PAYMENT_MATCHES, days_in(found, "ordered_at"))
-            .unionByName(found)
-            .groupBy("order_seq", "ordered_at", *keys)
-            .agg(F.min(F.struct("seconds_to_pay", "pay_seq")).alias("payment"))
-        )
-        batch.write(PAYMENT_MATCHES, earliest.select("*", "payment.*"))
+
+    def apply(rows: DataFrame, store: BatchStore, batch: Batch) -> None:
+        items, known, crowded = recall(rows, _PURCHASE_KEYS)
+        if not crowded.isEmpty():
+            days = days_in(crowded.select(F.explode("days").alias("day")), "day")
+            stored = store.look_up(PURCHASE_ITEMS, days, crowded.select("session_id", "product_id"))
+            own = stored.unionByName(items).join(crowded, list(_PURCHASE_KEYS), "left_semi")
+            known = known.unionByName(own)
+        nearby = materialize(known.drop("period").distinct())
+        found = match_payments(nearby, "session_id", within_seconds).dropna(subset="pay_seq")
+        names = {"action_seq": "order_seq", "acted_at": "ordered_at"}
+        batch.write(PAYMENT_MATCHES, found.withColumnsRenamed(names))
         batch.write(PURCHASE_ITEMS, items)
 
-    purchases = purchase_items(actions, "session_id")
-    return start_job(purchases, output_dir, apply, interval, ["payment_match", within_seconds])
+    # A payment is also filed under the period before its own, whose orders it may still settle.
+    reach = F.when(F.col("is_order"), 0).otherwise(-within_seconds)
+    periods = _periods(max(within_seconds, 1), reach)
+    purchases = purchase_items(actions, "session_id").withColumn("period", periods)
+    remembering = with_memory(purchases, _PURCHASE_KEYS, "acted_at")
+    identity = ["payment_match", state_rows(actions), within_seconds]
+    return start_job(remembering, output_dir, apply, interval, identity, "update")
 
 
 def start_click_burst_alerts(
@@ -114,22 +134,33 @@ def start_click_burst_alerts(
 ) -> StreamingQuery:
     """Keep one alert for each session and hour with ``min_load`` clicks within a minute.
 
-    More clicks can only make an alert earlier and its peak higher, which is how alerts are merged.
+    The state of a session is its clicks per second in each short period and the minute before it.
     """
-
-    def apply(rows: DataFrame, store: BatchStore, batch: Batch) -> None:
-        fresh = materialize(clicks_per_second(rows))
-        nearby = store.read(CLICK_SECONDS, days_around(fresh, "acted_at", LOOKBACK_SECONDS))
-        known = nearby.join(fresh.select("session_id").distinct(), "session_id", "left_semi")
-        raised = materialize(burst_alerts(known.unionByName(fresh), min_load))
-        alerts = (
-            store.read(BURST_ALERTS, days_in(raised, "window_start"))
-            .unionByName(raised)
-            .groupBy("session_id", "window_start")
-            .agg(F.min("alert_at").alias("alert_at"), F.max("peak_clicks").alias("peak_clicks"))
+    # With more bins than there are seconds, the histogram is exact.
+    bins = _CLICK_PERIOD_SECONDS + LOOKBACK_SECONDS + 1
+    second = seconds_between(F.col("period"), F.col("acted_at")).cast("double")
+    running = (
+        timed_actions(actions.filter(is_click()))
+        .withColumn("period", _periods(_CLICK_PERIOD_SECONDS, F.lit(LOOKBACK_SECONDS)))
+        .groupBy("session_id", "period")
+        .agg(F.histogram_numeric(second, F.lit(bins)).alias("bins"))
+    )
+
+    def apply(periods: DataFrame, _store: BatchStore, batch: Batch) -> None:
+        acted_at = F.col("period") + seconds(F.round("x").cast("long"))
+        per_second = (
+            periods.select("*", F.inline("bins"))
+            .groupBy("session_id", "period", acted_at.alias("acted_at"))
+            .agg(F.sum("y").cast("long").alias("clicks"))
+            .groupBy("session_id", "acted_at")
+            .agg(F.max("clicks").alias("clicks"))
         )
-        batch.write(BURST_ALERTS, alerts)
-        batch.write(CLICK_SECONDS, fresh)
+        batch.write(BURST_ALERTS, burst_alerts(per_second, min_load))
+
+    return start_job(running, output_dir, apply, interval, ["burst_alerts", min_load], "update")
+
 
-    clicks = actions.filter(is_click()).select(*_CLICK_COLUMNS)
-    return start_job(clicks, output_dir, apply, interval, ["burst_alerts", min_load])
+def _periods(period_seconds: int, reach_seconds: Column) -> Column:
+    """One row for the clock period of ``acted_at``, and one for that at its reach if it differs."""
+    moments = F.col("acted_at"), F.col("acted_at") + seconds(reach_seconds)
+    return F.explode(F.array_distinct(F.array(*(floor_time(at, period_seconds) for at in moments))))

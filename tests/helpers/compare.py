@@ -1,4 +1,5 @@
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.schema import TABLE_SCHEMAS
@@ -10,6 +11,12 @@ def rows_of(table):
     return sorted((tuple(row) for row in table.collect()), key=_sort_key)
 
 
+def rows_on_disk(store_folder, table_name="*"):
+    """The rows in all Parquet files that any batch of a store has left of a table."""
+    paths = store_folder.glob(f"batch=*/{table_name}/**/*.parquet")
+    return sum(pq.read_metadata(path).num_rows for path in paths)
+
+
 def _sort_key(row):
     """Sort with nulls last, and without floats, whose last digits may differ between engines."""
     return [(value is None, value) for value in map(_exact, row)]

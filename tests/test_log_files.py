@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from shoptrail.session import spark_settings
 from shoptrail.sources.archive import arrival_batches, file_deliveries, restore_log_files
-from shoptrail.sources.log_files import number_lines, read_action_lines
+from shoptrail.sources.log_files import PLACE, number_lines, read_action_lines
 from shoptrail.sources.parsing import ParsedLog, parse_actions
 from shoptrail.sources.tables import read_actions, read_table
 from shoptrail.storage.scratch import materialize
@@ -46,6 +46,22 @@ def test_restored_files_read_back_exactly(spark, tmp_path):
     assert read_numbered(spark, tmp_path) == sorted(lines)
 
 
+def test_restored_files_keep_names_of_any_length(spark, tmp_path):
+    names = ["a" * 200, "a" * 200 + "b", "日" * 130, "a" * 100, "short"]
+    lines = [(name, 1, "x") for name in names]
+    archive = frame(spark, lines, "file_name string, line_no long, line_text string")
+    restore_log_files(archive, str(tmp_path))
+    assert read_numbered(spark, tmp_path) == sorted(lines)
+
+
+def test_actions_are_counted_by_file_name_and_line_across_splits(spark, tmp_path):
+    write_log(tmp_path / "a" / "second.log", [action(page_id=page) for page in range(50, 100)])
+    write_log(tmp_path / "b" / "first.log", [action(page_id=page) for page in range(50)])
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        log = ParsedLog(read_action_lines(spark, str(tmp_path)), ["page_id"])
+    assert rows_of(log.actions()) == [(page, page) for page in range(100)]
+
+
 def test_deliveries_cover_every_row_once(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     for cut, table in [
@@ -65,7 +81,7 @@ def test_odd_lines_that_are_valid(spark, tmp_path):
         log_line(action(page_id="0" * 25 + "8", action_time="whenever")),
     ]
     actions = parse_actions(read_action_lines(spark, write_log(tmp_path / "a.log", lines)))
-    assert actions.orderBy("action_seq").select("page_id", "search_keyword").collect() == [
+    assert actions.orderBy(*PLACE).select("page_id", "search_keyword").collect() == [
         (7, '"half quoted'),
         (7, ""),
         (-(2**63), " spaced "),

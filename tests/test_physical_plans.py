@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from shoptrail.analytics import audiences, categories, page_flow
 from shoptrail.operators.joins import broadcast_if_small, with_group_size
 from shoptrail.session import spark_settings
+from shoptrail.sources.log_files import read_action_lines
+from shoptrail.sources.parsing import ParsedLog
 from shoptrail.sources.tables import read_actions
+from tests.helpers.rows import write_log
+from tests.helpers.small_shop import LOG
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -60,6 +64,25 @@ def test_without_a_hot_key_hops_are_a_plain_window(actions, plan_of):
     assert plan.count("FileScan") == plan.count("Exchange") == 1
 
 
+def test_page_conversion_takes_hops_and_views_from_one_scan(actions, plan_of):
+    plan = plan_of(page_flow.page_conversion(actions))
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_hot_key_costs_page_conversion_one_more_scan(actions, plan_of):
+    assert plan_of(page_flow.page_conversion(actions)).count("FileScan") == 2
+
+
+def test_line_numbers_come_from_stored_offsets(spark, tmp_path, plan_of):
+    log = ParsedLog(read_action_lines(spark, write_log(tmp_path / "a.log", LOG)))
+    for plan in map(plan_of, [log.actions(), log.numbered_actions(), log.rejects()]):
+        assert plan.count("FileScan") == 2
+        assert "Aggregate" not in plan
+    assert plan_of(log.files()).count("FileScan") == 1
+
+
 def test_a_hot_key_is_split_when_it_meets_its_aggregate(spark, plan_of):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1_000)
     small_partitions = {

@@ -3,7 +3,9 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoptrail.storage import batches, files
 from shoptrail.storage.batches import BatchStore, Table
 from shoptrail.storage.files import atomic_folder
 from shoptrail.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
@@ -63,6 +65,41 @@ def test_a_batch_can_empty_a_day(spark, tmp_path):
     assert rows_of(store.read(table)) == [(TUESDAY, "a")]
 
 
+def test_changes_are_merged_as_they_pile_up_and_a_read_lists_nothing(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("date").agg(F.sum("amount").alias("amount"))
+
+    monkeypatch.setattr(batches, "FOLDERS_PER_MERGE", 3)
+    store = BatchStore(spark, str(tmp_path / "out[1]"))
+    table = Table("sums", "date string, amount long", "date", combine=add_up)
+    for amount in range(8):
+        with store.commit(store.next_batch_no()) as batch:
+            batch.write(table, frame(spark, [(MONDAY, amount), (TUESDAY, 1)], table.schema))
+        assert len(store.folders(table)[MONDAY]) <= 3
+
+    monkeypatch.delattr(files, "names_in")
+    assert rows_of(store.read(table)) == [(MONDAY, 28), (TUESDAY, 8)]
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 4, 1_000, 1_000_000])
+def test_the_newest_batch_is_found_in_few_probes(monkeypatch, count):
+    probes = []
+    monkeypatch.setattr(BatchStore, "has_batch", lambda _, no: probes.append(no) or no < count)
+    assert BatchStore(None, "").next_batch_no() == count
+    assert len(probes) <= 2 * count.bit_length() + 2
+
+
+@pytest.mark.parametrize("most_pushed", [0, 10])
+def test_a_lookup_finds_the_rows_of_few_and_of_many_keys(spark, tmp_path, monkeypatch, most_pushed):
+    monkeypatch.setattr(batches, "_MAX_PUSHED_KEYS", most_pushed)
+    store = BatchStore(spark, str(tmp_path))
+    table = Table("log", NOTES, "date", lookup_by=("note",))
+    with store.commit(0) as batch:
+        batch.write(table, frame(spark, [(MONDAY, "b"), (MONDAY, "a"), (TUESDAY, "a")], NOTES))
+    keys = frame(spark, [("a",), ("a",), ("z",)], "note string")
+    assert rows_of(store.look_up(table, {MONDAY}, keys)) == [("a", MONDAY)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -1,16 +1,24 @@
 """Streaming results must not depend on order, batching, restarts or repeated batches."""
 
+from contextlib import contextmanager
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
+from shoptrail.jobs.ingest import ACTIONS, QUARANTINE
 from shoptrail.plans import streams
+from shoptrail.session import SHUFFLE_PARTITIONS_SETTING, spark_settings
+from shoptrail.sources.log_files import stream_action_lines
 from shoptrail.sources.tables import read_actions, stream_actions
-from shoptrail.storage.batches import Batch, BatchStore
+from shoptrail.storage import batches, files
+from shoptrail.storage.batches import BatchStore
 from shoptrail.streaming import conversion, hourly, ingest, leaderboards, sessions
+from shoptrail.streaming.memory import STATE_ROWS_SETTING
 from shoptrail.streaming.replay import replay_actions
 from tests.helpers.compare import assert_matches_sql, rows_of
-from tests.helpers.rows import action, action_frame, at, click, order, pay
+from tests.helpers.rows import action, action_frame, at, click, order, pay, write_log
 
 JOBS = {
     "dedupe_actions": (ingest.start_dedupe_actions, ingest.DISTINCT_ACTIONS),
@@ -26,7 +34,21 @@ JOBS = {
     "order_payment_match": (sessions.start_order_payment_match, sessions.PAYMENT_MATCHES),
     "click_burst_alerts": (sessions.start_click_burst_alerts, sessions.BURST_ALERTS),
 }
+JOBS_WITH_HISTORY = [
+    "dedupe_actions",
+    "page_conversion",
+    "session_windows",
+    "order_payment_match",
+    "click_burst_alerts",
+]
 MIDNIGHT = 14 * 3600
+DAY = 86_400
+
+
+@pytest.fixture
+def one_partition(spark):
+    with spark_settings(spark, {SHUFFLE_PARTITIONS_SETTING: "1"}):
+        yield
 
 
 class Feed:
@@ -44,9 +66,13 @@ class Feed:
         self.sent += len(actions)
         action_frame(self.spark, numbered).coalesce(1).write.mode("append").parquet(self.inbox)
 
+    def catch_up(self):
+        query = self.start(stream_actions(self.spark, self.inbox), self.store.root, **self.options)
+        query.awaitTermination()
+        return query
+
     def run(self):
-        stream = stream_actions(self.spark, self.inbox)
-        self.start(stream, self.store.root, **self.options).awaitTermination()
+        self.catch_up()
         return rows_of(self.store.read(self.table))
 
     def send(self, *actions):
@@ -64,21 +90,109 @@ def test_rows_in_random_order_give_the_stated_result(spark, tmp_path, odd_shop,
     assert_matches_sql(store.read(table).drop("ordered_at"), sql, odd_shop)
 
 
-@pytest.mark.parametrize("name", ["top_categories", "hourly_category_counts"])
-def test_a_batch_counts_once_wherever_the_job_stops(spark, tmp_path, monkeypatch, name):
-    feed = Feed(spark, tmp_path, name)
-    feed.send(click())
+@pytest.mark.parametrize("name", ["page_conversion", "order_payment_match"])
+def test_keys_that_outgrow_the_state_give_the_stated_result(spark, tmp_path, odd_shop, name):
+    with spark_settings(spark, {STATE_ROWS_SETTING: "3"}):
+        test_rows_in_random_order_give_the_stated_result(spark, tmp_path, odd_shop, name)
+
+
+# For each job, a figure of its output and its value once three of these deliveries are counted.
+DELIVERY = [*[click()] * 15, order(page_id=2), pay()]
+AFTER_THREE_DELIVERIES = {
+    "dedupe_actions": ("count(*)", 3),
+    "top_categories": ("sum(click_count)", 45),
+    "top_category_sessions": ("sum(click_count)", 45),
+    "hot_products": ("sum(click_count)", 4 * 45),
+    "page_conversion": ("sum(hop_count + view_count)", 3 + 48),
+    "hourly_category_counts": ("sum(click_count)", 45),
+    "session_windows": ("sum(action_count)", 51),
+    "order_payment_match": ("count(*)", 3),
+    "click_burst_alerts": ("sum(peak_clicks)", 45),
+}
+
+
+@contextmanager
+def stop_before_publishing():
+    """Have the job inside the block stop when it has written all tables of its batch."""
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "write_bytes", lambda *_: 1 / 0)
+        yield
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Batch, "write", lambda *_: 1 / 0)
-        feed.send(click())
-    feed.run()
 
-    # Without Spark's record of the last batch, it is as if the job had stopped right after its own.
+def forget_second_batch(output):
+    """Without Spark's record of a batch, it is as if the job had stopped right after its own."""
     for record in ("1", ".1.crc"):
-        (tmp_path / "output" / "_checkpoint" / "commits" / record).unlink()
-    feed.send(click())
-    assert feed.store.read(feed.table).agg(F.sum("click_count")).first()[0] == 3
+        (output / "_checkpoint" / "commits" / record).unlink()
+
+
+@pytest.mark.usefixtures("one_partition")
+@pytest.mark.parametrize("name", JOBS)
+def test_a_batch_counts_once_wherever_the_job_stops(spark, tmp_path, name):
+    feed = Feed(spark, tmp_path, name)
+    feed.send(*DELIVERY)
+    with stop_before_publishing():
+        feed.send(*DELIVERY)
+    feed.run()
+    forget_second_batch(tmp_path / "output")
+    feed.send(*DELIVERY)
+    figure, value = AFTER_THREE_DELIVERIES[name]
+    assert feed.store.read(feed.table).selectExpr(figure).first()[0] == value
+
+
+def test_a_line_is_ingested_once_wherever_the_job_stops(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path / "output"))
+
+    def run():
+        lines = stream_action_lines(spark, str(tmp_path / "inbox"))
+        ingest.start_log_ingest(lines, store.root).awaitTermination()
+
+    write_log(tmp_path / "inbox" / "a.log", [action(), ""])
+    run()
+    write_log(tmp_path / "inbox" / "b.log", [action(), ""])
+    with stop_before_publishing():
+        run()
+    run()
+    forget_second_batch(tmp_path / "output")
+    run()
+    assert store.read(ACTIONS).count() == store.read(QUARANTINE).count() == 2
+
+
+@pytest.mark.usefixtures("one_partition")
+def test_an_action_is_passed_on_although_its_first_batch_failed(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "dedupe_actions")
+    with stop_before_publishing():
+        feed.send(click(), click())
+    assert len(feed.send(click(), click(1))) == 2
+
+
+@pytest.mark.usefixtures("one_partition")
+@pytest.mark.parametrize("name", JOBS_WITH_HISTORY)
+def test_a_batch_costs_the_same_after_ten_times_the_history(spark, tmp_path, monkeypatch, name):
+    opened, read_folders = [], batches._read_folders
+
+    def watched(*arguments):
+        rows = read_folders(*arguments)
+        opened.extend(pq.read_metadata(urlparse(uri).path).num_rows for uri in rows.inputFiles())
+        return rows
+
+    def costs(session_count):
+        folder = tmp_path / str(session_count)
+        feed = Feed(spark, folder, name)
+        visit = [*DELIVERY, click(DAY), click(2 * DAY)]
+        feed.send(*(row | {"session_id": f"s{no}"} for no in range(session_count) for row in visit))
+        for row in (pay(1), click(1), click(action_time="1970-01-01 00:00:00")):
+            opened.clear()
+            stored = rows_on_disk(folder / "output")
+            feed.land(row)
+            states = feed.catch_up().lastProgress.stateOperators
+            assert all("rocksdbGetCount" in state.customMetrics for state in states)
+            updated = sum(state.numRowsUpdated for state in states)
+            yield sum(opened), rows_on_disk(folder / "output") - stored, updated
+
+    monkeypatch.setattr(batches, "_read_folders", watched)
+    after_little = list(costs(10))
+    assert list(costs(100)) == after_little
+    assert max(map(max, after_little)) < 10
 
 
 def test_output_without_its_checkpoint_is_refused(spark, tmp_path):
@@ -162,3 +276,5 @@ def test_hot_products_can_close_old_windows(spark, tmp_path):
     feed = Feed(spark, tmp_path, "hot_products", close_after="1 day")
     published = feed.send(click(0), click(500_000))
     assert feed.send(click(0)) == published
+    with pytest.raises(FileExistsError, match="other arguments"):
+        Feed(spark, tmp_path, "hot_products").run()
