@@ -4,28 +4,23 @@ Three filters narrow the search before the overlaps are counted exactly:
 
 - Equal sets take part through one leader, so a crowd of copies costs only its own output.
 - Similar sets must share one of their rarest few elements (the prefix filter of Xiao et al., 2008).
-- Where even that element is common, they must also agree in a band of MinHashes.
+- Their signatures, with one of 128 bits set for each element, must differ in few bits.
 
-Only the last filter can lose a pair, and it loses at most one in a thousand.
+None of the filters can lose a pair. The sets that share an element meet in tiles of bounded size.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_per_key, with_group_size
-from shoptrail.operators.pairs import tiled_pairs
+from shoptrail.operators.pairs import BLOCK_ITEMS, tiled_pairs
 from shoptrail.operators.sequences import Sequences
+from shoptrail.session import shuffle_partitions
 from shoptrail.storage.scratch import materialize
 
-# An element is common if more sets than this hold it.
-COMMON_ELEMENT_SETS = 200
-
-_HASHES_PER_BAND = 5
-_MISS_RATE = 0.001
-
 
 def similar_sets(
-    members: DataFrame, min_similarity: float, min_size: int, common: int = COMMON_ELEMENT_SETS
+    members: DataFrame, min_similarity: float, min_size: int, block_sets: int = BLOCK_ITEMS
 ) -> DataFrame:
     """``(set_a, set_b, shared, similarity)`` for sets of at least this Jaccard similarity and size.
 
@@ -35,11 +30,15 @@ def similar_sets(
         raise ValueError("min_similarity must lie between 0.5 and 1")
     members = materialize(members.distinct())
     sets = materialize(_sets_with_leaders(members, min_size))
-    leaders = sets.filter(F.col("set_id") == F.col("leader")).drop("leader")
-    ranked = materialize(_rarest_first(materialize(members.join(leaders, "set_id"))))
-
-    keys = materialize(_search_keys(ranked, min_similarity, common))
-    near = _measure(materialize(_candidates(keys, min_similarity)), ranked)
+    leaders = sets.filter(F.col("set_id") == F.col("leader"))
+    sizes = leaders.select("set_id", "size")
+    ranked = materialize(_rarest_first(materialize(members.join(sizes, "set_id"))))
+
+    # These elements could be the rarest one that a set shares with a similar set.
+    is_key = (F.col("rest") / F.col("size") >= min_similarity) & (F.col("frequency") > 1)
+    keys = materialize(ranked.filter(is_key).join(leaders, ["set_id", "size"]))
+    candidates = candidate_pairs(keys, min_similarity, block_sets).distinct()
+    near = _measure(materialize(candidates), ranked)
     return _expand_leaders(near.filter(F.col("similarity") >= min_similarity), sets)
 
 
@@ -48,11 +47,18 @@ def _jaccard(shared: Column, size_sum: Column) -> Column:
 
 
 def _sets_with_leaders(members: DataFrame, min_size: int) -> DataFrame:
-    """``(set_id, size, leader)``; the leader is the first set with the same 128-bit fingerprint."""
+    """Each set's size, signature and ``leader``: the first set with its 128-bit fingerprint."""
+    bit = F.pmod(F.hash("element"), 128)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "element")) for half in ("low", "high")]
     sets = (
         members.groupBy("set_id")
-        .agg(F.count("*").alias("size"), F.array(*halves).alias("fingerprint"))
+        .agg(
+            F.count("*").alias("size"),
+            F.array(*halves).alias("fingerprint"),
+            F.bit_or(F.when(bit < 64, mask).otherwise(0)).alias("low_bits"),
+            F.bit_or(F.when(bit >= 64, mask).otherwise(0)).alias("high_bits"),
+        )
         .filter(F.col("size") >= min_size)
     )
     leaders = sets.groupBy("size", "fingerprint").agg(F.min("set_id").alias("leader"))
@@ -66,48 +72,36 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     return placed.withColumn("rest", F.col("size") - F.col("place") + 1).drop("place")
 
 
-def _search_keys(ranked: DataFrame, min_similarity: float, common: int) -> DataFrame:
-    """The elements that could be the rarest one shared with a similar set, each with a ``band``."""
-    is_prefix = F.col("rest") / F.col("size") >= min_similarity
-    prefixes = ranked.filter(is_prefix & (F.col("frequency") > 1))
-    rare = prefixes.filter(F.col("frequency") <= common).withColumn("band", F.lit(0))
-    crowded = prefixes.filter(F.col("frequency") > common)
-    signatures = (
-        ranked.join(crowded, "set_id", "left_semi")
-        .groupBy("set_id")
-        .agg(_min_hash_bands(min_similarity).alias("bands"))
-    )
-    banded = join_per_key(crowded, signatures, "set_id").withColumn("band", F.explode("bands"))
-    return rare.unionByName(banded.drop("bands"))
-
-
-def _min_hash_bands(min_similarity: float) -> Column:
-    """An aggregate of as many bands as it takes to catch a pair right at the threshold."""
-    bands, miss_rate = [], 1.0
-    while miss_rate > _MISS_RATE:
-        seeds = range(len(bands) * _HASHES_PER_BAND, (len(bands) + 1) * _HASHES_PER_BAND)
-        bands.append(F.xxhash64(*(F.min(F.xxhash64(F.lit(seed), "element")) for seed in seeds)))
-        miss_rate *= 1 - min_similarity**_HASHES_PER_BAND
-    return F.array(*bands)
+def candidate_pairs(keys: DataFrame, min_similarity: float, block_sets: int) -> DataFrame:
+    """Sets that share a key and could still be similar; ``a`` is the smaller one.
 
+    The sets of one key are hashed into blocks, and each pair of blocks is a tile of the join.
+    """
+    block_count = F.ceil(F.col("key_sets") / block_sets)
+    sized = materialize(with_group_size(keys, "element", "key_sets").filter("key_sets > 1"))
 
-def _candidates(keys: DataFrame, min_similarity: float) -> DataFrame:
-    """Sets that share a key and have enough elements left after it; ``a`` is the smaller one."""
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("element", "band", F.struct("size", "set_id", "rest").alias(name))
+    def side(rows: DataFrame, name: str, other: str) -> DataFrame:
+        return rows.select(
+            "element",
+            F.struct("size", "set_id", "rest", "low_bits", "high_bits").alias(name),
+            F.pmod(F.xxhash64("set_id"), block_count).alias(f"block_{name}"),
+            F.explode(F.sequence(F.lit(0), block_count - 1)).alias(f"block_{other}"),
+        )
 
     # Its partner is at least as large, so the smaller set can afford even fewer misses.
-    smaller = keys.filter(_jaccard(F.col("rest"), 2 * F.col("size")) >= min_similarity)
+    smaller = sized.filter(_jaccard(F.col("rest"), 2 * F.col("size")) >= min_similarity)
     size_sum = F.col("a.size") + F.col("b.size")
+    unshared = F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
+    most_shared = F.least("a.rest", "b.rest", F.floor((size_sum - unshared) / 2))
+    # A tile is few bytes but much work, so a fixed partition count keeps the tiles spread out.
+    tile = ["element", "block_a", "block_b"]
     return (
-        side(smaller, "a")
-        .join(side(keys, "b"), ["element", "band"])
-        .filter(F.col("a") < F.col("b"))
-        .filter(_jaccard(F.least("a.rest", "b.rest"), size_sum) >= min_similarity)
+        side(smaller, "a", "b")
+        .repartition(shuffle_partitions(keys.sparkSession), *tile)
+        .join(side(sized, "b", "a").hint("merge"), tile)
+        .filter((_jaccard(most_shared, size_sum) >= min_similarity) & (F.col("a") < F.col("b")))
         .select("a.set_id", "b.set_id", size_sum)
         .toDF("a", "b", "size_sum")
-        .distinct()
     )
 
 

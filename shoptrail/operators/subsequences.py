@@ -113,7 +113,8 @@ def frequent_subsequences(
 
     Patterns grow by one item per pass, as in PrefixSpan. MLlib's version needs each sequence in
     one row. Here a match is only the position at which it ends, and it grows by a join with the
-    first occurrences after that position.
+    first occurrences after that position. An extension is counted only if its suffix is frequent,
+    and its matches are stored only once it has proved frequent itself.
     """
     supports = materialize(
         rows.groupBy(item)
@@ -126,17 +127,22 @@ def frequent_subsequences(
     found = [supports.select(F.array(item).alias("pattern"), "support")]
     starts = index.filter(F.col("block") == 0).withColumns({"pattern": F.array(), "end": F.lit(0)})
     matches = _grow(starts, key, piece_items)
-    for _ in range(1, max_length):
-        grown = materialize(_grow(matches.join(index, [key, "block"]), key, piece_items))
+    for length in range(2, max_length + 1):
+        grown = _grow(matches.join(index, [key, "block"]), key, piece_items)
+        grown = grown.filter(_is_among(F.slice("pattern", 2, length - 1), found[-1]))
         counted = grown.groupBy("pattern").agg(F.count("*").alias("support"))
         frequent = materialize(counted.filter(F.col("support") >= min_support))
-        if frequent.isEmpty():
-            break
         found.append(frequent)
-        matches = grown.join(frequent, "pattern", "left_semi")
+        if length == max_length or frequent.isEmpty():
+            break
+        matches = materialize(grown.filter(_is_among(F.col("pattern"), frequent)))
     return reduce(DataFrame.unionByName, found)
 
 
+def _is_among(pattern: Column, known: DataFrame) -> Column:
+    return pattern.isin(known.select("pattern"))
+
+
 def _occurrence_index(
     rows: DataFrame, key: str, order: Sequence[str], item: str, block_items: int
 ) -> DataFrame:

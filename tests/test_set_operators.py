@@ -7,6 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.operators import similarity
 from shoptrail.operators.pairs import frequent_pairs, tiled_pairs
 from shoptrail.operators.similarity import similar_sets
 from shoptrail.operators.subsequences import frequent_subsequences, matched_depths
@@ -52,8 +53,8 @@ def similar_by_brute_force(sets):
     ]
 
 
-@pytest.mark.parametrize("common", [1, 4, 1_000], ids=["min_hash", "mixed", "prefix_only"])
-def test_similar_sets_matches_brute_force(spark, common):
+@pytest.mark.parametrize("block", [1, 4, 1_000])
+def test_similar_sets_matches_brute_force(spark, block):
     rng = random.Random(8)
     sets = {"huge": range(3_000), "huge too": range(300, 3_000), "small": [1, 2], "tiny": [1, 2]}
     for family in range(25):
@@ -62,7 +63,7 @@ def test_similar_sets_matches_brute_force(spark, common):
             extras = rng.sample(range(200), rng.choice([0, 0, 1, 2]))
             sets[f"{member}_{family}"] = core[rng.choice([0, 0, 1]) :] + extras
     members = [(name, element) for name, elements in sets.items() for element in elements]
-    found = similar_sets(frame(spark, members * 2, "set_id string, element long"), 0.8, 5, common)
+    found = similar_sets(frame(spark, members * 2, "set_id string, element long"), 0.8, 5, block)
     assert rows_of(found) == similar_by_brute_force(sets)
 
 
@@ -72,6 +73,22 @@ def test_a_crowd_of_sets_just_below_the_threshold_is_not_paired_up(spark):
     assert similar_sets(members, 0.8, 5).isEmpty()
 
 
+def test_a_crowd_of_nearly_equal_sets_is_paired_whole_and_by_many_tasks(spark, monkeypatch):
+    made_by_task, candidate_pairs = [], similarity.candidate_pairs
+
+    def watched(*arguments):
+        pairs = candidate_pairs(*arguments)
+        by_task = pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        made_by_task.extend(made for _, made in by_task.collect())
+        return pairs
+
+    monkeypatch.setattr(similarity, "candidate_pairs", watched)
+    elements = F.explode(F.array("id", *(F.lit(-shared) for shared in range(1, 10))))
+    members = spark.range(800).select(F.col("id").alias("set_id"), elements.alias("element"))
+    assert similar_sets(members, 0.8, 5).count() == sum(made_by_task) == 800 * 799 // 2
+    assert max(made_by_task) < sum(made_by_task) / 3
+
+
 def test_similar_sessions_on_sample_data(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     clicked = connect(data_dir).execute(
