@@ -2,52 +2,51 @@
 
 A category's own days are too noisy to show a weekly rhythm, so the forecast is the product of three
 steadier figures: the shop's usual clicks on that weekday, how the shop has lately compared with
-those, and the category's usual share of a day. All three are medians, so that a sale or a robot
-does not echo into the next week.
+those, and the category's share of the clicks since it first had any. All are learnt from the whole
+history, in which a day counts for less the older it is. A sale or a robot does not echo into the
+next week, since the shop's figures are medians and a category's outlying days are clipped.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.trends import daily_clicks
 from shoptrail.storage.scratch import materialize
 
+# The days after which a day's weight has halved.
+WEEKDAY_HALF_LIFE = 28
+LEVEL_HALF_LIFE = 5
+SHARE_HALF_LIFE = 21
+
+# The shop's days without a click count as 0. A longer silence than this between two clicks means
+# that the earlier one came from a wrong clock or that the log has a hole, and is passed over.
+LONGEST_CLOSURE_DAYS = 6
+
+_FULL_WEIGHT = 2**20
+_USUAL_SWING = 0.2
+
 
 def forecast_category_clicks(
-    actions: DataFrame,
-    first_day: date,
-    horizon_days: int = 7,
-    history_days: int = 56,
-    recent_days: int = 14,
+    actions: DataFrame, first_day: date, horizon_days: int = 7
 ) -> DataFrame:
     """``forecast_clicks`` from the days before ``first_day``, beside any ``actual_clicks``."""
     clicks = materialize(daily_clicks(actions))
-    history = materialize(_filled_history(clicks, first_day, history_days))
-    shop = materialize(
-        history.groupBy("action_day", F.dayofweek("action_day").alias("weekday")).agg(
-            F.sum("click_count").alias("shop_clicks")
-        )
-    )
-    weekdays = shop.groupBy("weekday").agg(F.median("shop_clicks").alias("usual_clicks"))
-    recent_level = (
-        shop.filter(F.col("action_day") >= first_day - timedelta(recent_days))
-        .join(weekdays, "weekday")
-        .agg(F.median(F.try_divide("shop_clicks", "usual_clicks")))
-    )
-    shares = (
-        history.join(shop, "action_day")
-        .groupBy("category_id")
-        .agg(F.median(F.try_divide("click_count", "shop_clicks")).alias("share"))
-    )
+    history = clicks.filter(F.col("action_day") < first_day)
+    shop = materialize(_shop_days(history, first_day))
+
+    usual = _median(F.col("shop_clicks"), WEEKDAY_HALF_LIFE)
+    weekdays = shop.groupBy("weekday").agg(usual.alias("usual_clicks"))
+    level = _median(F.try_divide("shop_clicks", "usual_clicks"), LEVEL_HALF_LIFE)
+    recent_level = shop.join(weekdays, "weekday").agg(level).scalar()
 
     # A log younger than a week has not seen every weekday yet.
-    usual_clicks = F.coalesce("usual_clicks", shop.agg(F.median("shop_clicks")).scalar())
-    forecast = usual_clicks * recent_level.scalar() * F.col("share")
+    forecast = F.coalesce("usual_clicks", shop.agg(usual).scalar()) * recent_level * F.col("share")
     days = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(horizon_days - 1)))
     return (
-        shares.withColumn("action_day", F.explode(days))
+        _shares(history, shop)
+        .withColumn("action_day", F.explode(days))
         .withColumn("weekday", F.dayofweek("action_day"))
         .join(weekdays, "weekday", "left")
         .join(clicks, ["category_id", "action_day"], "left")
@@ -60,16 +59,50 @@ def forecast_category_clicks(
     )
 
 
-def _filled_history(clicks: DataFrame, first_day: date, history_days: int) -> DataFrame:
-    """Every category known before ``first_day`` on every day of the history, zeros included."""
-    past = clicks.filter(F.col("action_day") < first_day)
-    start = past.agg(F.greatest(F.min("action_day"), F.lit(first_day - timedelta(history_days))))
-    days = F.sequence("start_day", F.lit(first_day - timedelta(1)))
+def _weight(half_life: int) -> Column:
+    """A whole number, at least 1 at any ``age``."""
+    return F.floor(_FULL_WEIGHT * 0.5 ** (F.col("age") / half_life)) + 1
+
+
+def _median(value: Column, half_life: int) -> Column:
+    return F.percentile(value, 0.5, _weight(half_life))
+
+
+def _shop_days(history: DataFrame, first_day: date) -> DataFrame:
+    """One row per day with its ``shop_clicks``, and the weighted ``clicks_since`` that day."""
+    day, in_time = F.col("action_day"), Window.orderBy("action_day")
+    next_day = F.lead("action_day").over(in_time)
+    quiet_until = (
+        F.when(next_day.isNull(), F.lit(first_day - timedelta(1)))
+        .when(F.datediff(next_day, day) - 1 <= LONGEST_CLOSURE_DAYS, F.date_sub(next_day, 1))
+        .otherwise(day)
+    )
+    weighted = F.col("shop_clicks") * _weight(SHARE_HALF_LIFE).cast("double")
     return (
-        past.select("category_id")
-        .distinct()
-        .withColumn("start_day", start.scalar())
-        .select("category_id", F.explode(days).alias("action_day"))
-        .join(past, ["category_id", "action_day"], "left")
-        .fillna({"click_count": 0})
+        history.groupBy("action_day")
+        .agg(F.sum("click_count").alias("clicks"))
+        .withColumn("quiet_until", quiet_until)
+        .select("clicks", F.posexplode(F.sequence(day, "quiet_until")).alias("quiet", "action_day"))
+        .select(
+            "action_day",
+            F.dayofweek(day).alias("weekday"),
+            F.datediff(F.lit(first_day), day).alias("age"),
+            F.when(F.col("quiet") == 0, F.col("clicks")).otherwise(0).alias("shop_clicks"),
+        )
+        .withColumn("clicks_since", F.sum(weighted).over(Window.orderBy("age")))
     )
+
+
+def _shares(history: DataFrame, shop: DataFrame) -> DataFrame:
+    """Each category's ``share``. A first estimate says how many clicks of a day are believable."""
+
+    def share_of(days: DataFrame, clicks: Column) -> DataFrame:
+        weighted = clicks * _weight(SHARE_HALF_LIFE).cast("double")
+        share = F.sum(weighted) / F.max("clicks_since")
+        return days.groupBy("category_id").agg(share.alias("share"))
+
+    days = history.join(shop, "action_day")
+    expected = F.col("share") * F.col("shop_clicks")
+    believable = (1 + _USUAL_SWING) * expected + 2 * F.sqrt(expected)
+    rough = share_of(days, F.col("click_count"))
+    return share_of(days.join(rough, "category_id"), F.least("click_count", believable))
