@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.jobs import daily_counts, extracts, ingest, log_reports, publish, quarantine
+from shoptrail.jobs.deliveries import ConflictingFilesError
+from shoptrail.jobs.maintenance import compact_actions, erase_users, store_actions
 from shoptrail.jobs.predictions import MODELS, score_actions, train_model
+from shoptrail.jobs.snapshots import snapshot_user_profiles
 from shoptrail.plans.catalog import all_queries
 from shoptrail.schema import SchemaMismatchError
 from shoptrail.session import build_session
@@ -30,11 +33,16 @@ def _pages(text: str) -> list[int]:
     return [int(page) for page in text.split(",")]
 
 
+def _days(text: str) -> set[str]:
+    return {date.fromisoformat(day).isoformat() for day in text.split(",")}
+
+
 # An option that is not given is not passed on, so the job's own default applies.
 _OPTIONS = {
     "-n": {"type": _positive, "help": "number of top categories"},
     "-k": {"type": _positive, "help": "number of entries per category or window"},
     "--path": {"type": _pages, "help": "page ids of the path, such as 1,2,3"},
+    "--days": {"type": _days, "help": "read only these days, such as 2024-03-04,2024-03-05"},
     "--quarantine": {"action": "store_true", "help": "set invalid lines aside instead of failing"},
     "--one-in": {"type": _positive, "help": "draw one in this many sessions"},
     "--seed": {"type": int, "help": "another seed gives another draw"},
@@ -54,13 +62,16 @@ _BATCH_JOBS = {
     "strict-load": (ingest.strict_log_load,),
     "merge": (ingest.merge_log_files,),
     "quarantine": (quarantine.quarantine_bad_lines,),
-    "publish-reports": (publish.publish_reports, "-n", "-k", "--path"),
-    "upsert-counts": (daily_counts.upsert_category_counts,),
-    "sample-sessions": (extracts.export_session_sample, "--one-in", "--seed"),
-    "sketch-users": (extracts.store_user_sketches,),
+    "publish-reports": (publish.publish_reports, "-n", "-k", "--path", "--days"),
+    "upsert-counts": (daily_counts.upsert_category_counts, "--days"),
+    "sample-sessions": (extracts.export_session_sample, "--one-in", "--seed", "--days"),
+    "sketch-users": (extracts.store_user_sketches, "--days"),
+    "snapshot-users": (snapshot_user_profiles,),
+    "store-actions": (store_actions,),
+    "erase-users": (erase_users,),
     "restore-logs": (extracts.export_log_files,),
     "train": (train_model, "--model", "--before"),
-    "score": (score_actions, "--model", "--model-dir"),
+    "score": (score_actions, "--model", "--model-dir", "--days"),
 }
 
 _STREAMING_JOBS = {
@@ -117,6 +128,11 @@ def build_parser() -> argparse.ArgumentParser:
         run = partial(_run_stream, read, start)
         add_job(name, start, run, [*options, "--interval", "--max-files-per-batch"])
 
+    compact = commands.add_parser("compact", help="Merge the small files of a store's actions.")
+    compact.add_argument("store_dir")
+    compact.add_argument("--rows-per-file", type=_positive, default=argparse.SUPPRESS)
+    compact.set_defaults(run=compact_actions)
+
     query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
@@ -130,5 +146,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     run = arguments.pop("run")
     try:
         run(build_session("shoptrail"), **arguments)
-    except (FileExistsError, SchemaMismatchError) as refusal:
+    except (ConflictingFilesError, FileExistsError, SchemaMismatchError) as refusal:
         raise SystemExit(f"shoptrail: {refusal}") from refusal

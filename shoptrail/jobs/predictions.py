@@ -1,21 +1,24 @@
 """Train a model in one run, and score new actions with it in later ones."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.models.churn import ChurnModel
 from shoptrail.models.next_page import NextPageModel
 from shoptrail.models.order_propensity import OrderPropensityModel
 from shoptrail.models.periods import actions_before
 from shoptrail.models.search_category import SearchCategoryModel
 from shoptrail.sources.tables import read_checked_actions
-from shoptrail.storage.files import atomic_folder
+from shoptrail.storage.files import atomic_folder, literal
 from shoptrail.storage.scratch import scratch_scope
 
 MODELS = {
     "order_propensity": OrderPropensityModel,
     "next_page": NextPageModel,
     "search_category": SearchCategoryModel,
+    "churn": ChurnModel,
 }
 
 
@@ -30,11 +33,17 @@ def train_model(
 
 
 def score_actions(
-    spark: SparkSession, input_path: str, output_dir: str, model: str, model_dir: str
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    model: str,
+    model_dir: str,
+    days: Collection[str] | None = None,
 ) -> DataFrame:
     """Write the predictions of a model saved in ``model_dir`` to ``<model>_predictions/``."""
     folder = f"{output_dir}/{model}_predictions"
     trained = MODELS[model].load(spark, f"{model_dir}/{model}")
     with atomic_folder(spark, folder) as draft:
-        trained.predict(read_checked_actions(spark, input_path)).write.mode("append").parquet(draft)
-    return spark.read.parquet(folder)
+        predictions = trained.predict(read_checked_actions(spark, input_path, days))
+        predictions.write.mode("append").parquet(draft)
+    return spark.read.parquet(literal(folder))

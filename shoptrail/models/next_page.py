@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.actions import in_sessions, timed_actions
 from shoptrail.operators.joins import join_per_key
-from shoptrail.storage.files import atomic_folder
+from shoptrail.storage.files import atomic_folder, literal
 from shoptrail.storage.scratch import materialize
 
 # The lead that a specific rule needs over the general one, in standard deviations of a sign test.
@@ -68,7 +68,7 @@ class NextPageModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NextPageModel:
-        return cls(spark.read.parquet(f"{path}/rules"))
+        return cls(spark.read.parquet(literal(f"{path}/rules")))
 
 
 def _hops(actions: DataFrame) -> DataFrame:

@@ -9,23 +9,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.actions import SESSION_ORDER, timed_actions
 from shoptrail.functions.actions import action_type, is_order, is_search, is_signed_in
 from shoptrail.functions.times import seconds_between
+from shoptrail.models.logistic import chance_of_label, fit_classifier
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.storage.files import atomic_folder
+from shoptrail.storage.files import atomic_folder, literal
 from shoptrail.storage.scratch import materialize
 
 OPENING_ACTIONS = 3
 
-_HASH_BUCKETS = 2**15
 # A user's record counts for half once it holds this many sessions.
 _PRIOR_SESSIONS = 5
 # How strongly coefficients are pulled to 0, in units that do not change with the size of the log.
@@ -59,7 +56,7 @@ class OrderPropensityModel:
             .withColumns(_features())
             .select(ordered.alias("label"), *_features())
         )
-        return cls(_fit_classifier(examples, _PRIOR_PRECISION / (session_count + 1)), user_records)
+        return cls(fit_classifier(examples, _PRIOR_PRECISION / (session_count + 1)), user_records)
 
     def predict(self, actions: DataFrame) -> DataFrame:
         """``order_probability`` and the true ``has_order`` of sessions with no early order."""
@@ -68,7 +65,7 @@ class OrderPropensityModel:
             "session_id",
             "started_at",
             "has_order",
-            vector_to_array(F.col("probability"))[1].alias("order_probability"),
+            chance_of_label().alias("order_probability"),
         )
 
     def save(self, path: str) -> None:
@@ -78,8 +75,8 @@ class OrderPropensityModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> OrderPropensityModel:
-        classifier = PipelineModel.load(f"{path}/classifier")
-        return cls(classifier, spark.read.parquet(f"{path}/user_records"))
+        classifier = PipelineModel.load(literal(f"{path}/classifier"))
+        return cls(classifier, spark.read.parquet(literal(f"{path}/user_records")))
 
 
 def session_openings(actions: DataFrame) -> DataFrame:
@@ -116,14 +113,3 @@ def _features() -> dict[str, Column]:
         "pace": F.log1p("opening_seconds"),
         "user_lean": F.coalesce(user_lean, F.lit(0.0)),
     }
-
-
-def _fit_classifier(examples: DataFrame, penalty: float) -> PipelineModel:
-    # One blank example of each outcome keeps the fit defined when the log lacks an outcome.
-    blanks = examples.sparkSession.sql("VALUES (0D), (1D) AS blanks(label)")
-    hasher = FeatureHasher(
-        inputCols=examples.drop("label").columns, outputCol="features", numFeatures=_HASH_BUCKETS
-    )
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
-    training = examples.unionByName(blanks, allowMissingColumns=True)
-    return Pipeline(stages=[hasher, regression]).fit(materialize(training))

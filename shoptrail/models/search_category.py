@@ -16,7 +16,7 @@ from shoptrail.analytics.actions import in_sessions, timed_actions, with_markers
 from shoptrail.functions.actions import is_present, normalized_keyword
 from shoptrail.operators.joins import join_per_key
 from shoptrail.schema import ABSENT_MARKERS
-from shoptrail.storage.files import atomic_folder
+from shoptrail.storage.files import atomic_folder, literal
 from shoptrail.storage.scratch import materialize
 
 # The say of each level, shared among its cues. Every keyword has the one cue of level 'any', whose
@@ -70,7 +70,7 @@ class SearchCategoryModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SearchCategoryModel:
-        return cls(spark.read.parquet(f"{path}/votes"))
+        return cls(spark.read.parquet(literal(f"{path}/votes")))
 
 
 def clicked_searches(actions: DataFrame) -> DataFrame:

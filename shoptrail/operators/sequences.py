@@ -78,12 +78,16 @@ class Sequences:
         latest = self._summarize(F.max_by(column, place))
         return self._extend(name, F.coalesce(nearby, F.col(_CARRY)), latest, beyond)
 
-    def with_running_count(self, condition: Column, name: str) -> Sequences:
-        """Add the number of rows, up to and including this one, that meet ``condition``."""
+    def with_running_sum(self, amount: Column, name: str) -> Sequences:
+        """Add the sum of ``amount``, which must not hold nulls, up to and including this row."""
         so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        value = F.count_if(condition).over(so_far) + F.coalesce(F.col(_CARRY), F.lit(0))
+        value = F.sum(amount).over(so_far) + F.coalesce(F.col(_CARRY), F.lit(0))
         earlier = F.sum(_SUMMARY).over(_before(self._across_slices))
-        return self._extend(name, value, self._summarize(F.count_if(condition)), earlier)
+        return self._extend(name, value, self._summarize(F.sum(amount)), earlier)
+
+    def with_running_count(self, condition: Column, name: str) -> Sequences:
+        """Add the number of rows, up to and including this one, that meet ``condition``."""
+        return self.with_running_sum(F.when(condition, 1).otherwise(0), name)
 
     def with_position(self, name: str) -> Sequences:
         """Add the row's place in its sequence, from 1, as a 64-bit number."""

@@ -64,6 +64,21 @@ TABLE_SCHEMAS = {
     "products": _struct(product_id=LongType(), category_id=LongType(), product_name=StringType()),
     "categories": _struct(category_id=LongType(), parent_id=LongType(), category_name=StringType()),
     "cities": _struct(city_id=LongType(), city_name=StringType(), area=StringType()),
+    "product_prices": _struct(
+        price_id=LongType(),
+        product_id=LongType(),
+        valid_from=TimestampNTZType(),
+        price_cents=LongType(),
+    ),
+    "experiment_assignments": _struct(
+        assignment_id=LongType(),
+        experiment_id=LongType(),
+        session_id=StringType(),
+        variant=StringType(),
+    ),
+    "erasure_requests": _struct(
+        request_id=LongType(), user_id=LongType(), requested_at=TimestampNTZType()
+    ),
 }
 
 

@@ -67,9 +67,34 @@ def write_odd_shop(folder, seed=1):
         products=products + products[:4],
         categories=[(c, parent, rng.choice([None, "home"])) for c, parent in enumerate(parents, 1)],
         cities=[(1, "A", "north"), (2, "B", "north"), (3, None, None), (4, "C", "unknown")],
+        product_prices=_prices(rng, actions),
+        experiment_assignments=_assignments(rng, actions),
+        erasure_requests=[
+            (request_id, user_id, rng.choice(BEGINNINGS))
+            for request_id, user_id in enumerate([None, 0, 1, -3, 5, 5, 7, 404])
+        ],
     )
 
 
+def _prices(rng, actions):
+    """Many prices begin in the very second of an action, and many are corrected."""
+    moments = [*BEGINNINGS * 5, *(row["received_at"] for row in actions[:100])]
+    cents = [None, -1, 0, 5, 70, 199, 1_000, 2**40]
+    return [
+        (price_id, rng.randint(1, 7), rng.choice(moments), rng.choice(cents))
+        for price_id in rng.sample(range(1_000), 300)
+    ]
+
+
+def _assignments(rng, actions):
+    sessions = [None, "unseen", *sorted({row["session_id"] for row in actions})]
+    variants = {1: ["control", "b"], 2: ["control", "Control", "", None], 3: ["a", "b", "c", "d"]}
+    return [
+        (assignment_id, test, rng.choice(sessions), rng.choice(variants[test]))
+        for assignment_id, test in enumerate(rng.choices([1, 2, 3], [10, 8, 1], k=160))
+    ]
+
+
 def _actions(rng):
     actions = []
     for session_id in [*SESSIONS, *(f"s{number}" for number in range(60))]:

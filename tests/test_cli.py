@@ -4,17 +4,64 @@ from pathlib import Path
 import pytest
 
 from shoptrail.cli import build_parser, main
+from shoptrail.jobs.daily_counts import DAILY_COUNTS
 from shoptrail.plans.catalog import all_queries
 from shoptrail.sources.tables import table_path
 from shoptrail.storage.batches import BatchStore
 from shoptrail.streaming.leaderboards import TOP_CATEGORIES
 from tests.helpers.compare import rows_of
-from tests.helpers.rows import action_frame, log_line, write_log, write_tables
-from tests.helpers.small_shop import CATEGORY_LINES, LOG, report
+from tests.helpers.rows import action_frame, at, click, log_line, write_log, write_tables
+from tests.helpers.small_shop import CATEGORY_LINES, CONVERSION_LINES, LOG, SESSION_LINES, report
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
+@pytest.fixture(scope="module")
+def ingested(spark, tmp_path_factory):
+    """A store of the small shop's log, in a folder whose name could be taken for a glob."""
+    folder = tmp_path_factory.mktemp("ingested")
+    main(["ingest", write_log(folder / f"{'a' * 196}.log", LOG), str(folder / "out[1]")])
+    return str(folder / "out[1]")
+
+
+def test_reports_from_an_ingested_store_equal_those_from_text(tmp_path, ingested):
+    main(["publish-reports", ingested, str(tmp_path / "all[1]")])
+    published = [report(tmp_path / "all[1]" / name) for name in ("categories", "sessions")]
+    assert published == [CATEGORY_LINES, SESSION_LINES]
+    assert report(tmp_path / "all[1]" / "conversion") == CONVERSION_LINES
+
+    first_day = [row for row in LOG if row["action_date"] == "2024-03-04"]
+    text = write_log(tmp_path / "first_day.log", first_day)
+    main(["publish-reports", ingested, str(tmp_path / "one"), "--days", "2024-03-04"])
+    for name, job in [
+        ("categories", "top-categories"),
+        ("sessions", "top-category-sessions"),
+        ("conversion", "page-conversion"),
+    ]:
+        main([job, text, str(tmp_path)])
+        assert report(tmp_path / "one" / name) == report(tmp_path / job.replace("-", "_"))
+
+
+def test_the_other_jobs_read_an_ingested_store(spark, tmp_path, ingested):
+    for job in ("sample-sessions", "sketch-users", "snapshot-users"):
+        main([job, ingested, str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/session_sample/sessions").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/user_sketches").count() == 2
+
+
+def test_counts_follow_a_growing_store_and_its_erasures(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path / "store"))
+    for user in (1, 2, 3):
+        main(["ingest", write_log(tmp_path / f"{user}.log", [click(user_id=user)]), store.root])
+        main(["upsert-counts", store.root, store.root])
+    assert [row[3] for row in rows_of(store.read(DAILY_COUNTS))] == [3]
+
+    tables = write_tables(tmp_path, erasure_requests=[(1, 2, at(0))])
+    main(["compact", store.root])
+    main(["erase-users", table_path(tables, "erasure_requests"), store.root])
+    assert [row[3] for row in rows_of(store.read(DAILY_COUNTS))] == [2]
+
+
 def test_a_report_job_takes_its_options(tmp_path):
     log = write_log(tmp_path / "a.log", [*LOG, ""])
     main(["top-category-sessions", log, str(tmp_path), "-n", "2", "-k", "1", "--quarantine"])
@@ -46,15 +93,19 @@ def test_restored_logs_feed_a_report(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "model, rows", [("order_propensity", 2), ("next_page", 9), ("search_category", 1)]
+    "model, rows", [("order_propensity", 2), ("next_page", 9), ("search_category", 1), ("churn", 1)]
 )
-def test_a_saved_model_scores_in_a_later_run(spark, tmp_path, odd_shop, model, rows):
+def test_a_saved_model_scores_in_a_later_run(spark, tmp_path, odd_shop, ingested, model, rows):
     history, folder = table_path(odd_shop, "visit_actions"), str(tmp_path)
     fresh = table_path(write_tables(tmp_path, visit_actions=LOG), "visit_actions")
     main(["train", history, folder, "--model", model, "--before", "2024-03-04"])
     main(["score", fresh, folder, "--model", model, "--model-dir", folder])
     assert spark.read.parquet(f"{folder}/{model}_predictions").dropna().count() == rows
 
+    main(["train", ingested, f"{folder}/anew", "--model", model])
+    main(["score", ingested, f"{folder}/anew", "--model", model, "--model-dir", f"{folder}/anew"])
+    assert spark.read.parquet(f"{folder}/anew/{model}_predictions").count() == rows
+
 
 def test_a_query_is_shown_or_written(spark, tmp_path, capsys):
     data_dir, output = write_tables(tmp_path, visit_actions=LOG), str(tmp_path / "views")

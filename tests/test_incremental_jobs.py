@@ -1,5 +1,6 @@
 """Jobs that are run again and again must survive reruns, stops and any order of their input."""
 
+import shutil
 from collections import Counter
 from contextlib import contextmanager
 
@@ -9,17 +10,23 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.orders import unpaid_orders
 from shoptrail.analytics.page_flow import page_conversion
 from shoptrail.analytics.sessions import stratified_session_sample
-from shoptrail.jobs import daily_counts, ingest
+from shoptrail.jobs import daily_counts, ingest, maintenance
+from shoptrail.jobs.deliveries import ConflictingFilesError
 from shoptrail.jobs.extracts import export_session_sample
 from shoptrail.jobs.quarantine import quarantine_bad_lines
+from shoptrail.jobs.snapshots import USER_PROFILES, snapshot_user_profiles
 from shoptrail.plans.log_views import ACTION_VIEWS
-from shoptrail.sources.tables import read_actions, table_path
+from shoptrail.sources.archive import restore_log_files
+from shoptrail.sources.tables import read_actions, read_stored_actions, table_path
+from shoptrail.storage import files
+from shoptrail.storage.action_tables import RECEIVED_ACTIONS
 from shoptrail.storage.batches import Batch, BatchStore
-from tests.helpers.compare import connect, rows_of
-from tests.helpers.rows import action, action_frame, at, click, order, write_log
+from tests.helpers.compare import connect, rows_of, rows_on_disk
+from tests.helpers.rows import action, action_frame, at, click, frame, log_line, order, write_log
 from tests.helpers.small_shop import LOG
 
 DAY = 86_400
+LOADERS = [ingest.ingest_action_log, ingest.strict_log_load, ingest.merge_log_files]
 
 
 @contextmanager
@@ -106,6 +113,146 @@ def test_merge_counts_each_copy_once_through_stops_and_reshipments(spark, landin
     assert store.read(ingest.QUARANTINE).count() == 1
 
 
+@pytest.mark.parametrize("load", LOADERS)
+def test_different_files_of_one_name_all_load_and_copies_add_nothing(spark, landing, store, load):
+    def offer(**pages_of_folders):
+        for folder, pages in pages_of_folders.items():
+            write_log(landing / folder / "access.log", [action(page_id=page) for page in pages])
+        load(spark, str(landing), store.root)
+        stored = read_stored_actions(spark, store.root)
+        return rows_of(stored.select("action_seq.file_name", "page_id"))
+
+    in_one_run = [("web1/access.log", 1), ("web1/access.log", 2), ("web2/access.log", 3)]
+    assert offer(web1=[1, 2], web2=[3], web2_again=[3]) == in_one_run
+    assert offer(web3=[4], web1_again=[1, 2]) == [*in_one_run, ("web3/access.log", 4)]
+
+
+@pytest.mark.parametrize("load", LOADERS)
+def test_files_that_cannot_be_told_apart_are_refused(spark, landing, store, load):
+    write_log(landing / "web1" / "access.log", [action(page_id=1)])
+    write_log(landing / "web2" / "access.log", [action(page_id=2)])
+    load(spark, str(landing / "web1"), store.root)
+    with pytest.raises(ConflictingFilesError, match="web1/access.log and .*web2/access.log"):
+        load(spark, str(landing / "web2"), store.root)
+    assert store.next_batch_no() == 1
+
+
+def test_a_file_that_grew_after_it_was_loaded_is_refused(spark, landing, store):
+    write_log(landing / "web1" / "access.log", [action()])
+    ingest.ingest_action_log(spark, str(landing), store.root)
+    write_log(landing / "web1" / "access.log", [action(), action(1)])
+    with pytest.raises(ConflictingFilesError, match="web1/access.log has changed"):
+        ingest.ingest_action_log(spark, str(landing), store.root)
+
+
+def test_a_file_reshipped_in_segments_is_a_copy(spark, landing, store):
+    lines = [("a.log", no, log_line(row)) for no, row in enumerate(LOG, 1)]
+    archive = frame(spark, lines, "file_name string, line_no long, line_text string")
+    write_log(landing / "a.log", LOG)
+    write_log(landing / "empty.log", [])
+    restore_log_files(archive, str(landing / "restored"), segment_lines=4)
+    assert ingest.ingest_action_log(spark, str(landing), store.root).count() == len(LOG)
+
+
+def test_a_backlog_is_loaded_in_several_batches(spark, landing, store, monkeypatch):
+    monkeypatch.setattr(ingest, "FILES_PER_BATCH", 4)
+    for number in range(8):
+        write_log(landing / f"{number}.log", [action(number)])
+    assert ingest.ingest_action_log(spark, str(landing), store.root).count() == 8
+    assert store.next_batch_no() == 2
+
+
+def test_merging_a_small_file_writes_only_its_own_rows(spark, landing, store, tmp_path):
+    write_log(landing / "a.log", [action(second) for second in range(500)])
+    ingest.merge_log_files(spark, str(landing), store.root)
+    before = rows_on_disk(tmp_path / "store")
+    write_log(landing / "b.log", [action(0), action(500)])
+    merged = rows_of(ingest.merge_log_files(spark, str(landing), store.root))
+    # Two actions, one manifest entry and one settled file.
+    assert rows_on_disk(tmp_path / "store") - before == 4
+    assert Counter(row[-1] for row in merged) == {1: 500, 2: 1}
+
+    maintenance.compact_actions(spark, store.root)
+    assert rows_of(store.read_changes(ingest.MERGED_ACTIONS)) == merged
+
+
+def fill(store, *batches):
+    for number, actions in enumerate(batches):
+        maintenance.store_batch(store, str(number), action_frame(store.spark, actions))
+
+
+def test_a_stopped_compaction_changes_nothing_and_a_rerun_completes_it(spark, store, tmp_path):
+    def files_of(day):
+        return store.read(RECEIVED_ACTIONS, {day}).inputFiles()
+
+    large_day = [action(2 * DAY + second) for second in range(90)]
+    fill(store, [action(0), action(DAY), *large_day], [action(1), action(action_date="")])
+    rows, compact_day = rows_of(store.read(RECEIVED_ACTIONS)), files_of("2024-03-05")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "write_bytes", lambda *_: 1 / 0)
+        maintenance.compact_actions(spark, store.root, rows_per_file=30)
+    assert rows_of(store.read(RECEIVED_ACTIONS)) == rows
+    assert len(files_of("2024-03-04")) == 2
+
+    for _ in range(2):
+        assert maintenance.compact_actions(spark, store.root, rows_per_file=30) == []
+    assert store.next_batch_no() == 3
+    assert rows_of(store.read(RECEIVED_ACTIONS)) == rows
+    assert [len(files_of(day)) for day in ("2024-03-04", "2024-03-06")] == [1, 3]
+    assert files_of("2024-03-05") == compact_day
+    assert rows_on_disk(tmp_path / "store", RECEIVED_ACTIONS.name) == len(rows)
+
+
+def requests_of(spark, *users):
+    requests = [(number, user, at(0)) for number, user in enumerate(users)]
+    return frame(spark, requests, "request_id long, user_id long, requested_at timestamp_ntz")
+
+
+def test_erasure_leaves_no_copy_and_survives_stops_and_replays(spark, store, tmp_path):
+    staying = [click(user_id=0), click(DAY, user_id=2), click(user_id=2, action_date="?")]
+    fill(store, [*staying, click(5), click(2 * DAY), click(category=2), click(action_date="")])
+    untouched = store.read(RECEIVED_ACTIONS, {"2024-03-05"}).inputFiles()
+    requests = requests_of(spark, 1, 1, 0, None, 404)
+    with stop_before_writing(maintenance.APPLIED_REQUESTS):
+        maintenance.apply_requests(store, requests)
+    assert store.read(RECEIVED_ACTIONS).count() == 7
+
+    for _ in range(2):
+        assert maintenance.apply_requests(store, requests) == []
+    assert rows_of(store.read(daily_counts.DAILY_COUNTS)) == [
+        ("2024-03-04", "1", "click", 1, at(0)),
+        ("2024-03-05", "1", "click", 1, at(DAY)),
+        ("?", "1", "click", 1, at(0)),
+    ]
+    assert rows_on_disk(tmp_path / "store", RECEIVED_ACTIONS.name) == len(staying)
+    assert store.read(RECEIVED_ACTIONS, {"2024-03-05"}).inputFiles() == untouched
+
+
+def test_files_of_an_earlier_run_are_reported_and_not_removed(spark, store, tmp_path):
+    fill(store, [click(), click(user_id=2)])
+    earlier = BatchStore(spark, str(shutil.copytree(store.root, tmp_path / "earlier")))
+    left = maintenance.apply_requests(earlier, requests_of(spark, 1))
+    assert [folder.removeprefix(f"{earlier.root}/batch=0000000000/") for folder in left] == [
+        "received_actions/day=2024-03-04",
+        "daily_counts/day=2024-03-04",
+    ]
+    assert earlier.read(RECEIVED_ACTIONS).count() == 1
+    assert rows_on_disk(tmp_path / "earlier", RECEIVED_ACTIONS.name) == 3
+
+
+def test_a_later_run_keeps_finished_snapshots_and_completes_the_open_one(spark, landing, store):
+    def snapshot(*arrivals):
+        action_frame(spark, arrivals).write.mode("append").parquet(str(landing))
+        profiles = snapshot_user_profiles(spark, str(landing), store.root)
+        return rows_of(profiles.select(F.day("snapshot_day"), "active_days", "longest_streak"))
+
+    assert snapshot(action(0), action(7 * DAY)) == [(11, 1, 1), (18, 2, 1)]
+    finished = store.read(USER_PROFILES, {"2024-03-11"}).inputFiles()
+    late = action(6 * DAY, received_at=at(8 * DAY))
+    assert snapshot(late, action(14 * DAY)) == [(11, 1, 1), (18, 3, 2), (25, 4, 2)]
+    assert store.read(USER_PROFILES, {"2024-03-11"}).inputFiles() == finished
+
+
 def test_upsert_corrects_late_days_and_leaves_the_others_alone(spark, landing, store):
     def offer(name):
         return rows_of(daily_counts.upsert_category_counts(spark, str(landing / name), store.root))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.models.churn import ChurnModel
 from shoptrail.models.click_forecast import forecast_category_clicks
 from shoptrail.models.next_page import NextPageModel
 from shoptrail.models.order_propensity import OrderPropensityModel
@@ -28,8 +29,8 @@ def ask(data_dir, sql, **results):
     return connect(data_dir, **results).execute(f"{ACTION_VIEWS} {sql}").fetchall()
 
 
-def area_under_curve(scores):
-    ranks = scores.order_probability.rank()[scores.has_order]
+def area_under_curve(scores, score="order_probability", outcome="has_order"):
+    ranks = scores[score].rank()[scores[outcome]]
     positives, negatives = len(ranks), len(scores) - len(ranks)
     return (ranks.sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
@@ -234,6 +235,53 @@ def test_forecast_repeats_a_steady_week_and_ignores_a_sale(spark):
     assert [row[3] for row in rows_of(forecast)] == week
 
 
+def test_forecast_of_a_short_log_is_not_upset_by_a_click_from_1970(spark, data_root):
+    three_weeks = read_actions(spark, f"{data_root}/sf0.1").filter("action_time >= '2024-03-04'")
+    stray = action_frame(spark, [click(action_time="1970-01-01 00:00:00")])
+    week_before = models.FORECAST_FROM - timedelta(7)
+    last_week = defaultdict(int)
+    for category, day, actual, _ in rows_of(forecast_category_clicks(three_weeks, week_before)):
+        last_week[category, day + timedelta(7)] = actual
+    forecasts = rows_of(forecast_category_clicks(three_weeks.union(stray), models.FORECAST_FROM))
+    error = sum(abs(forecast - actual) for _, _, actual, forecast in forecasts)
+    assert error < 0.8 * sum(abs(last_week[row[:2]] - row[2]) for row in forecasts)
+
+
+def test_forecast_follows_a_young_category_and_remembers_an_old_one(spark):
+    def daily(category, days, count):
+        return [click(86_400 * day, category) for day in days for _ in range(count)]
+
+    actions = daily(1, range(-100, 21), 100) + daily(2, range(21), 100) + daily(3, [-90], 50)
+    forecasts = rows_of(forecast_category_clicks(action_frame(spark, actions), date(2024, 3, 25)))
+    assert all(80 < row[3] < 120 for row in forecasts if row[0] == "2")
+    assert all(0 < row[3] < 1 for row in forecasts if row[0] == "3")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_churn_ranks_leavers_higher_than_idle_days_do(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    predicted = models.user_churn_prediction(spark, data_dir)
+    assert rows_of(predicted.drop("churn_probability")) == ask(
+        data_dir,
+        f"""SELECT user_id,
+            {CUTOFF}::DATE - max(acted_at::DATE) FILTER (acted_at < {CUTOFF}) AS idle,
+            NOT bool_or(acted_at::DATE - {CUTOFF}::DATE BETWEEN 0 AND 13)
+        FROM timed WHERE user_id <> 0 GROUP BY user_id HAVING idle > 0 ORDER BY user_id""",
+    )
+    scores = predicted.toPandas()
+    by_idleness = area_under_curve(scores, "idle_days", "has_churned")
+    assert area_under_curve(scores, "churn_probability", "has_churned") > max(by_idleness, 0.55)
+
+
+def test_churn_does_not_look_ahead(spark, odd_shop):
+    actions, today = read_actions(spark, odd_shop), models.HELD_OUT_FROM
+    informed, blind = (
+        [row[3] for row in rows_of(ChurnModel.fit(log, today).predict(log, today))]
+        for log in (actions, actions_before(actions, today))
+    )
+    assert informed == pytest.approx(blind)
+
+
 def test_forecast_does_not_look_ahead(spark, odd_shop):
     actions = read_actions(spark, odd_shop)
     informed, blind = (
@@ -286,6 +334,7 @@ def test_planted_anomalies_stand_out(spark, data_root):
         (models.search_category_prediction, 0),
         (models.product_recommendations, 0),
         (models.category_click_forecast, 7),
+        (models.user_churn_prediction, 1),
         (models.shopper_segments, 1),
         (models.product_vectors, 1),
         (models.session_anomaly_scores, 1),
