@@ -29,6 +29,7 @@ _VECTOR_SIZE = 4
 _HIDDEN_SIZE = 12
 _MAX_FEATURES = 1 << 16
 _MIN_FEATURE_TEXTS = 3
+_FALSE_DISCOVERY_RATE = 0.05
 _WINDOWS_PER_PASS = 512
 
 _ROUNDS = 3
@@ -37,6 +38,10 @@ _BATCH_WINDOWS = 64
 _NETWORK_RATE = 0.01
 _VECTOR_RATE = 0.3
 
+# The odds that a text is labelled positive for a reason that the model cannot see. Without them, it
+# would learn the harmless words of such texts by heart.
+_UNEXPLAINED_ODDS = 0.1
+
 
 class _Windows(NamedTuple):
     """A batch of texts as windows over its distinct words.
@@ -137,11 +142,13 @@ class WindowClassifier:
         return Ragged(by_word[windows.grid.values].max(axis=1), windows.grid.offsets)
 
     def _learn(self, batch: _Windows, labels: np.ndarray, optimizer: gru.Adam) -> None:
-        """One step on the cross-entropy. Vectors move by plain descent, so rare ones move little."""
+        """One step on the cross-entropy. Vectors take plain descent, so rare ones move little."""
         features, grid = batch.features, batch.grid.values
         inputs, ngram_vectors = self._embed(features)
         logits, trace = self._read(inputs, grid)
-        errors = (gru.sigmoid(logits) - labels) / len(labels)
+        scores = gru.sigmoid(logits)
+        explained = np.where(labels, scores / (scores + _UNEXPLAINED_ODDS), 1)
+        errors = explained * (scores - labels) / len(labels)
         gradients, d_steps = gru.backward(self.weights, trace, errors.astype(np.float32))
         optimizer.step(gradients)
 
@@ -219,15 +226,34 @@ def _choose_features(
     """The most telling and then the commonest features of the positive texts, with their evidence.
 
     That is the log of how much commoner a feature is in positive texts, less two standard errors.
+    Among so many features some look telling by chance, so only the discoveries get any.
     """
-    in_positives = _count_texts(positives)
-    in_positives = in_positives[in_positives >= _MIN_FEATURE_TEXTS]
-    ups = in_positives.to_numpy() + 0.5
-    downs = _count_texts(negatives).reindex(in_positives.index, fill_value=0).to_numpy() + 0.5
+    counts = pd.concat([_count_texts(positives), _count_texts(negatives)], axis=1).fillna(0)
+    n_tested = (counts.sum(axis=1) >= _MIN_FEATURE_TEXTS).sum()
+    counts = counts[counts[0] >= _MIN_FEATURE_TEXTS]
+    ups, downs = counts.to_numpy().T
     balance = (sum(map(len, negatives)) + 1) / (sum(map(len, positives)) + 1)
-    evidence = np.maximum(np.log(balance * ups / downs) - 2 * np.sqrt(1 / ups + 1 / downs), 0)
+
+    log_ratios = np.log(balance * (ups + 0.5) / (downs + 0.5))
+    evidence = np.maximum(log_ratios - 2 * np.sqrt(1 / (ups + 0.5) + 1 / (downs + 0.5)), 0)
+    p_values = np.where(evidence > 0, _binomial_tail(ups, downs, 1 / (1 + balance)), 1)
+    evidence *= _are_discoveries(p_values, n_tested)
     best = np.lexsort([-ups, -evidence])[:_MAX_FEATURES]
-    return in_positives.index.to_numpy()[best], evidence[best]
+    return counts.index.to_numpy()[best], evidence[best]
+
+
+def _binomial_tail(ups: np.ndarray, downs: np.ndarray, chance: float) -> np.ndarray:
+    """Chernoff's bound on the chance of at least so many ups."""
+    draws = ups + downs
+    surprise = ups * np.log(ups / (draws * chance))
+    return np.exp(-surprise - downs * np.log(np.maximum(downs, 1) / (draws * (1 - chance))))
+
+
+def _are_discoveries(p_values: np.ndarray, n_tested: int) -> np.ndarray:
+    """The procedure of Benjamini and Hochberg."""
+    ordered = np.sort(p_values)
+    passing = ordered[ordered * n_tested <= _FALSE_DISCOVERY_RATE * np.arange(1, len(ordered) + 1)]
+    return p_values <= passing.max(initial=-1)
 
 
 def _highest(windows: _Windows, scores: Ragged) -> list[bytes]:
