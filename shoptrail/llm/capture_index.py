@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.expressions import let
 from shoptrail.llm.task_files import create_file, open_file, part_name
 from shoptrail.llm.tasks import map_records
 from shoptrail.llm.warc_records import compress, decompress
@@ -34,7 +35,7 @@ _LAST_CHARACTER = "\U0010ffff"
 
 
 def url_key(url: Column) -> Column:
-    """The sort key of a URL: ``http://www.Example.com/a?y=2&x=1#top`` is ``com,example)/a?x=1&y=2``.
+    """A URL's sort key: ``http://www.Example.com/a?y=2&x=1#top`` is ``com,example)/a?x=1&y=2``.
 
     Any text has a key, and null has that of the empty text. A long key ends in a hash of itself.
     """
@@ -46,10 +47,7 @@ def url_key(url: Column) -> Column:
         F.regexp_replace(path, "^$", "/"),
         F.regexp_replace(F.array_join(F.sort_array(F.split(query, "&")), "&"), "(?s)^(?=.)", "?"),
     )
-    shortened = F.concat(F.left(key, F.lit(_MAX_KEY_CHARS - 32)), F.md5(key))
-    return F.when(F.length(clean) < _MAX_KEY_CHARS - 2, key).otherwise(
-        F.when(F.length(key) <= _MAX_KEY_CHARS, key).otherwise(shortened)
-    )
+    return let(key, _shortened)
 
 
 def write_index(entries: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> None:
@@ -85,6 +83,11 @@ def look_up_domains(domains: DataFrame, folder: str) -> DataFrame:
     return _look_up(ranges, folder)
 
 
+def _shortened(key: Column) -> Column:
+    hashed = F.concat(F.left(key, F.lit(_MAX_KEY_CHARS - 32)), F.md5(key))
+    return F.when(F.length(key) <= _MAX_KEY_CHARS, key).otherwise(hashed)
+
+
 def _host_key(authority: Column) -> Column:
     host = F.regexp_replace(F.lower(authority), r"^www\d*\.|\.?(:\d*)?$", "")
     port = F.regexp_extract(authority, r"(:(?!80$|443$)\d+)$", 1)
@@ -101,9 +104,10 @@ def _write_part(lines: Iterator[dict], folder: str, block_lines: int) -> Iterato
         create_file(folder, f"{part}.idx") as directory,
     ):
         while block:
-            member = compress("".join(f"{line['key']} {line['entry']}\n" for line in block).encode())
-            last_key = block[-1]["key"]
-            directory.write(f"{block[0]['key']} {last_key} {blocks.tell()} {len(member)}\n".encode())
+            content = "".join(f"{line['key']} {line['entry']}\n" for line in block)
+            member, last_key = compress(content.encode()), block[-1]["key"]
+            listing = f"{block[0]['key']} {last_key} {blocks.tell()} {len(member)}\n"
+            directory.write(listing.encode())
             blocks.write(member)
             block = list(islice(lines, block_lines))
     yield {"first_key": first_key, "last_key": last_key, "part": part}
@@ -113,8 +117,8 @@ def _look_up(key_ranges: DataFrame, folder: str) -> DataFrame:
     """The entries with a key from ``low`` to ``high``, for each distinct pair of these."""
     spark = key_ranges.sparkSession
     folder = files.qualified(spark, folder)
-    listed = sorted(map(tuple, spark.read.parquet(f"{folder}/parts").collect()))
-    parts = spark.sparkContext.broadcast(listed)
+    listed = spark.read.parquet(files.literal(f"{folder}/parts")).collect()
+    parts = spark.sparkContext.broadcast(sorted(map(tuple, listed)))
 
     def route(requests: Iterator[dict]) -> Iterator[dict]:
         for request in requests:
@@ -122,7 +126,8 @@ def _look_up(key_ranges: DataFrame, folder: str) -> DataFrame:
                 yield request | {"part": part}
 
     routed = map_records(key_ranges.distinct(), route, "part string, low string, high string")
-    ordered = routed.repartition(shuffle_partitions(spark), "part").sortWithinPartitions("part", "low")
+    by_part = routed.repartition(shuffle_partitions(spark), "part")
+    ordered = by_part.sortWithinPartitions("part", "low")
     return map_records(ordered, lambda requests: _search(requests, folder), "entry string")
 
 

@@ -97,8 +97,8 @@ class PassageIndex:
         self._walks = walks_for_recall(max_edit_rate, recall)
         self._max_edits = (max_edit_rate * np.arange(MAX_PASSAGE_WORDS + 1)).astype(np.int64)
 
-        steps = _steps(len(passages))
-        keys = np.vstack([lsh_keys(self._words[at], self._lengths[at], self._walks) for at in steps])
+        parts = ((self._words[at], self._lengths[at]) for at in _steps(len(passages)))
+        keys = np.vstack([lsh_keys(words, lengths, self._walks) for words, lengths in parts])
         order = np.argsort(keys, axis=None)
         self._keys, self._owners = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
 
@@ -183,8 +183,8 @@ def _steps(count: int) -> Iterator[slice]:
 
 def _stretches(texts: Ragged, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The words from each start to its end that lie within the text of its row."""
-    starts, ends = np.maximum(starts, texts.offsets[rows]), np.minimum(ends, texts.offsets[rows + 1])
-    return _rectangle(texts.values, starts, ends)
+    bounds = texts.offsets[rows], texts.offsets[rows + 1]
+    return _rectangle(texts.values, starts.clip(*bounds), ends.clip(*bounds))
 
 
 def _rectangle(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -225,7 +225,8 @@ def _confirmed_links(
         return {name: passed[name] for name in ("tile", "group", "doc_id", "text_hash")}
 
     def connect(rows: pa.Table) -> Columns:
-        parts = [shingle_sets(part, likeness.shingle_words) for _, part in text_slices(rows["text"])]
+        slices = text_slices(rows["text"])
+        parts = [shingle_sets(part, likeness.shingle_words) for _, part in slices]
         sizes = np.concatenate([part.lengths for part in parts])
         full = Ragged(np.concatenate([part.values for part in parts]), offsets_of(sizes))
         sketches = pa.table({"size": sizes, "sketch": bottom_k(full, likeness.sketch_size)})
@@ -238,15 +239,16 @@ def _confirmed_links(
         # A tile is few bytes but much work, so a fixed partition count keeps the tiles spread out.
         return rows.repartition(shuffle_partitions(rows.sparkSession), "tile")
 
+    group = F.coalesce("group", "doc_id").alias("group")
     sketched = sets.join(broadcast_if_small(materialize(tiles)), "row_no").select(
-        "tile", F.coalesce("group", "doc_id").alias("group"), "doc_id", "text_hash", "size", "sketch"
+        "tile", group, "doc_id", "text_hash", "size", "sketch"
     )
     schema = "tile long, group long, doc_id long, text_hash long"
     passed = materialize(map_groups(by_tile(sketched), "tile", screen, schema))
 
+    wanted = texts.join(broadcast_if_small(passed), ["doc_id", "text_hash"])
     # Repeated rows would enter a tile many times over.
-    keys = ["doc_id", "text_hash"]
-    fetched = texts.join(broadcast_if_small(passed), keys).select("tile", "group", "text").distinct()
+    fetched = wanted.select("tile", "group", "text").distinct()
     return materialize(map_groups(by_tile(fetched), "tile", connect, "source long, target long"))
 
 

@@ -128,8 +128,8 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
             run = runs.pop(bisect_left(runs, (length,)))
             per_sequence = min(run.room // length, count - placed)
             used = min(run.n_sequences, (count - placed) // per_sequence)
-            n_pieces = used * per_sequence
-            plan.append(Slots(length, placed, n_pieces, run.first, per_sequence, capacity - run.room))
+            n_pieces, offset = used * per_sequence, capacity - run.room
+            plan.append(Slots(length, placed, n_pieces, run.first, per_sequence, offset))
             placed += n_pieces
             insort(runs, _Open(run.room - per_sequence * length, run.first, used))
             if used < run.n_sequences:

@@ -114,12 +114,52 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+        CASE WHEN strlen(html) >= 1000
+             THEN nullif(max(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM payloads
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by shingles of four words."""
     docs = read_corpus_table(spark, data_dir)
     return near_duplicates.group_near_duplicates(docs, Likeness(shingle_words=4))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(range(greatest(len(words) - 3, 1)),
+        lambda skipped: array_to_string(words[skipped + 1:skipped + 4], ' '))) AS shingle
+    FROM worded WHERE len(words) > 0
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY 1, 2, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(other) AS component_id,
+    doc_id = component_id AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id
+"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes items of the benchmark, how many, and how closely."""
     docs = read_corpus_table(spark, data_dir)

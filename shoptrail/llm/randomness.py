@@ -80,7 +80,8 @@ def discovery_levels(tokens: DataFrame, false_discovery_rate: float) -> dict[int
         _length_class(token).alias("length_class"), evidence(token).alias("level")
     )
     of_class = Window.partitionBy("length_class")
-    rank, size = F.sum("count").over(of_class.orderBy(F.desc("level"))), F.sum("count").over(of_class)
+    rank = F.sum("count").over(of_class.orderBy(F.desc("level")))
+    size = F.sum("count").over(of_class)
     p_value = 2 ** (-F.col("level") / _LEVELS_PER_HALVING)
     return dict(
         histogram.groupBy("length_class", "level")
@@ -137,7 +138,8 @@ def _serial_correlation(token: Column, alphabet: Column) -> Column:
     k = F.length(alphabet)
 
     def score(centred: Column) -> Column:
-        products = F.transform(centred, lambda own, at: own * F.nvl(F.get(centred, at + 1), F.lit(0)))
+        following = F.array_append(F.slice(centred, 2, F.size(centred)), 0.0)
+        products = F.zip_with(centred, following, lambda own, other: own * other)
         total = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
         return total / ((k**2 - 1) / 12) / F.sqrt(F.size(centred) - 1)
 

@@ -122,6 +122,7 @@ def _replace(letters: Column, spans: Column, placeholder: str) -> Column:
     def up_to(span: Column, reach: Column) -> Column:
         width = F.coalesce(span["start"], F.size(letters)) - reach
         between = F.array_join(F.slice(letters, reach + 1, width), "")
-        return F.when(span.isNull(), between).when(width >= 0, F.concat(between, F.lit(placeholder)))
+        replaced = F.concat(between, F.lit(placeholder))
+        return F.when(span.isNull(), between).when(width >= 0, replaced)
 
     return F.array_join(F.zip_with(spans, _reach_before(spans), up_to), "")

@@ -12,6 +12,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from shoptrail.llm.expressions import let
 from shoptrail.session import shuffle_partitions
 from shoptrail.storage.scratch import materialize
 
@@ -93,14 +94,16 @@ def _position(sizes: DataFrame, max_group_size: float) -> Column:
 
 def _range_of(splitters: Sequence[Position]) -> Column:
     """How many of the sorted splitters are at most ``position``, by binary search."""
-    bounds = _literal(splitters, "key long, tie long")
     steps = F.lit([1 << power for power in range(len(splitters).bit_length(), -1, -1)])
 
-    def advance(passed: Column, step: Column) -> Column:
-        is_behind = F.get(bounds, passed + step - 1) <= F.col("position")
-        return F.when(is_behind, passed + step).otherwise(passed)
+    def search(bounds: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            is_behind = F.get(bounds, passed + step - 1) <= F.col("position")
+            return F.when(is_behind, passed + step).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), advance)
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return let(_literal(splitters, "key long, tie long"), search)
 
 
 def _find_ranges(atoms: DataFrame, target: float) -> tuple[list[Position], list[Row]]:

@@ -36,7 +36,7 @@ class Likeness:
     def min_shared(self) -> int:
         """How many values of their union's sketch two near duplicates must share."""
         k, p = self.sketch_size, self.min_percent / 100
-        chances = (math.comb(k, shared) * p**shared * (1 - p) ** (k - shared) for shared in range(k))
+        chances = (math.comb(k, n) * p**n * (1 - p) ** (k - n) for n in range(k))
         return sum(tail <= self.miss_rate for tail in accumulate(chances))
 
 

@@ -155,7 +155,7 @@ def _spread_parts(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest with each part's ``start``. The window sees one row per part."""
     tokens_so_far = F.sum("n_tokens").over(Window.orderBy("part"))
     return (
-        spark.read.parquet(f"{folder}/manifest")
+        spark.read.parquet(files.literal(f"{folder}/manifest"))
         .withColumn("start", tokens_so_far - F.col("n_tokens"))
         .repartition(shuffle_partitions(spark))
     )

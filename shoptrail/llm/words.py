@@ -25,7 +25,7 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Spans(NamedTuple):
-    """Stretches of a batch's bytes. Those of text ``i`` are ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Stretches of a batch's bytes, which ``offsets`` divides among the texts."""
 
     starts: np.ndarray
     ends: np.ndarray
