@@ -5,11 +5,14 @@ in the folder ``sf_dir``. All stages but the last return the columns that they w
 table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import decontamination, near_duplicates, packing, quality, queries, secret_scan
 from shoptrail.llm.tokenization import vocabulary_path
+from shoptrail.session import build_session
 from shoptrail.storage.scratch import materialize, scratch_path, scratch_scope
 
 
@@ -61,3 +64,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = materialize(stage(spark, docs, sf_dir), path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir", help="a new folder for one Parquet row per sequence")
+    given = parser.parse_args()
+    sequences = packing.assemble_sequences(run(build_session("corpus-pipeline"), given.data_dir))
+    sequences.write.parquet(given.output_dir)
