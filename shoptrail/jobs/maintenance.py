@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.jobs.daily_counts import DAILY_COUNTS, add_counts, apply_once, count_mentions
 from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.schema import ANONYMOUS_USER, TABLE_SCHEMAS, require_columns
-from shoptrail.sources.tables import action_table_of, read_checked_actions
+from shoptrail.sources.tables import action_table_of, as_typed_actions, read_checked_actions
 from shoptrail.storage.action_tables import RECEIVED_ACTIONS
 from shoptrail.storage.batches import Batch, BatchStore, Table, days_in
 from shoptrail.storage.scratch import materialize, scratch_scope
@@ -108,7 +108,8 @@ def _erase(batch: Batch, table: Table, users: DataFrame) -> None:
 
     counted_days = days_in(dates, "action_date") & store.days(DAILY_COUNTS)
     others = store.read(DAILY_COUNTS, counted_days).join(dates, "action_date", "left_anti")
-    recounted = count_mentions(batch.read(table)).join(dates, "action_date", "left_semi")
+    kept = as_typed_actions(batch.read(table))
+    recounted = count_mentions(kept).join(dates, "action_date", "left_semi")
     counts = others.unionByName(recounted).filter(DAILY_COUNTS.day().isin(counted_days))
     batch.write(DAILY_COUNTS, counts, counted_days)
 

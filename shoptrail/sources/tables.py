@@ -59,12 +59,13 @@ def action_table_of(store: BatchStore) -> Table:
 def read_stored_actions(
     spark: SparkSession, root: str, days: Collection[str] | None = None
 ) -> DataFrame:
-    """The loaded actions of all or some days.
-
-    Those that came from log files are ordered by file and line, and their ``received_at`` is null.
-    """
+    """The loaded actions of all or some days, with the columns that the analyses need."""
     store = BatchStore(spark, root)
-    actions = store.read(action_table_of(store), days)
+    return as_typed_actions(store.read(action_table_of(store), days))
+
+
+def as_typed_actions(actions: DataFrame) -> DataFrame:
+    """Order stored rows from log files by file and line, and give them a null ``received_at``."""
     if "action_seq" in actions.columns:
         return actions
     unknown_time = F.lit(None).cast("timestamp_ntz")

@@ -179,7 +179,8 @@ def test_a_batch_costs_the_same_after_ten_times_the_history(spark, tmp_path, mon
         folder = tmp_path / str(session_count)
         feed = Feed(spark, folder, name)
         visit = [*DELIVERY, click(DAY), click(2 * DAY)]
-        feed.send(*(row | {"session_id": f"s{no}"} for no in range(session_count) for row in visit))
+        names = [f"s{number}" for number in range(session_count)]
+        feed.send(*(row | {"session_id": name} for name in names for row in visit))
         for row in (pay(1), click(1), click(action_time="1970-01-01 00:00:00")):
             opened.clear()
             stored = rows_on_disk(folder / "output")
