@@ -7,8 +7,9 @@
    neighbourhood. That is cut into tiles of bounded size, each of which also holds the hub.
 4. In a tile, overlaps and the sketch of the union screen the documents. Only those that pass have
    their texts fetched, and every link is confirmed on the full sets.
-5. Where a neighbourhood took several tiles, the members that did not end up in its main group meet
-   all the others. A crowd of near copies thus costs in proportion to its size and its outsiders.
+5. Where a neighbourhood took several tiles and did not become one group, its groups must still
+   meet. An exact count of each member's shingles that no other group has rules out most members,
+   such as the pages of one template. Of the others, those outside the largest group meet the rest.
 
 A tile reports which groups it merged, never its pairs. No list or tile is cut short.
 """
@@ -33,6 +34,13 @@ BLOCK_DOCUMENTS = 256
 # A longer document counts as several, which bounds the text in a block.
 _SHINGLES_PER_DOCUMENT = 4_096
 
+_ALL_SHINGLES = 2**31 - 1
+_MEMBER = ["row_no", "doc_id", "text_hash", "size"]
+
+# The bits of a member's side. Two members need not meet if they have a bit in common.
+_IN_LARGEST_GROUP = 1
+_NEEDS_PLAINER_PARTNER = 2
+
 
 def group_near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), block_documents: int = BLOCK_DOCUMENTS
@@ -49,7 +57,7 @@ def group_near_duplicates(
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     result_path = scratch_path(spark, "groups")
     with scratch_scope(spark):
-        sketched = materialize(_sketch(texts, likeness))
+        sketched = materialize(_sketch(texts, likeness.shingle_words, likeness.sketch_size))
         sets, copy_links = _merge_equal_sets(sketched)
         members = materialize(_neighbourhoods(materialize(_postings(sets, likeness))))
 
@@ -59,7 +67,9 @@ def group_near_duplicates(
 
         crowds = blocks.filter(F.col("n_blocks") > 1).select(members.columns)
         if not crowds.isEmpty():
-            tiles = _tiles_of_outsiders(_with_group(crowds, groups), block_documents)
+            crowds = materialize(_still_linkable(_divided_crowds(crowds, groups), texts, likeness))
+        if not crowds.isEmpty():
+            tiles = _tiles_across_sides(crowds, block_documents)
             groups = _merge_groups(groups, _confirmed_links(tiles, sets, texts, likeness))
 
         result = _with_group(sketched, groups).select(
@@ -94,19 +104,19 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return kept.select("row.*")
 
 
-def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _sketch(texts: DataFrame, shingle_words: int, k: int) -> DataFrame:
     """One row per text, named by ``row_no``, which is stable once the result is stored."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for first, part in text_slices(batch["text"]):
-                sets = shingle_sets(part, likeness.shingle_words)
+                sets = shingle_sets(part, shingle_words)
                 yield {
                     "doc_id": batch["doc_id"].slice(first, len(part)),
                     "text_hash": batch["text_hash"].slice(first, len(part)),
                     "size": sets.lengths,
                     "fingerprint": fingerprints(sets),
-                    "sketch": bottom_k(sets, likeness.sketch_size),
+                    "sketch": bottom_k(sets, k),
                 }
 
     schema = "doc_id long, text_hash long, size long, fingerprint binary, sketch array<long>"
@@ -149,14 +159,14 @@ def _postings(sets: DataFrame, likeness: Likeness) -> DataFrame:
     n_posted = F.size("rarest_first") - F.least(by_size, F.lit(likeness.min_shared)).cast("int") + 1
     values = F.slice("rarest_first.value", 1, n_posted)
     return (
-        shared.join(sets.select("row_no", "doc_id", "size"), "row_no")
+        shared.join(sets.select(_MEMBER), "row_no")
         .filter(n_posted > 0)
-        .select("row_no", "doc_id", "size", "centrality", values.alias("values"))
+        .select(*_MEMBER, "centrality", values.alias("values"))
     )
 
 
 def _neighbourhoods(postings: DataFrame) -> DataFrame:
-    """``(hub, row_no, doc_id, size)``. Sets that share a list also share a hub."""
+    """Each ``hub`` with its members. Sets that share a list also share a hub."""
     listed = postings.withColumn("value", F.explode("values"))
     hubs = (
         listed.groupBy("value")
@@ -164,7 +174,7 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
         .toDF("value", "hub", "length")
         .filter(F.col("length") > 1)
     )
-    return join_per_key(listed, hubs, "value").select("hub", "row_no", "doc_id", "size").distinct()
+    return join_per_key(listed, hubs, "value").select("hub", *_MEMBER).distinct()
 
 
 def _into_blocks(members: DataFrame, keys: list[str], block_documents: int) -> DataFrame:
@@ -185,29 +195,65 @@ def _tiles_with_hub(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_of_outsiders(crowds: DataFrame, block_documents: int) -> DataFrame:
-    """``(tile, row_no, group)`` with one tile for each two blocks that are not both insiders.
-
-    The insiders of a neighbourhood are the members of its largest group.
-    """
-    crowds = materialize(crowds)
+def _divided_crowds(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the hubs that have several groups, and whether each is in the largest."""
+    crowds = materialize(_with_group(crowds, groups))
     largest = (
         crowds.groupBy("hub", "group")
         .count()
         .groupBy("hub")
-        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("n"))
+        .filter(F.col("n") > 1)
+    )
+    divided = join_per_key(crowds, largest, "hub")
+    return materialize(divided.select(*crowds.columns, F.expr("group = largest AS inside")))
+
+
+def _still_linkable(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that could be linked with another group, each with its ``side``.
+
+    A member's ``private`` shingles are those that no other group has. They enlarge the union with
+    any partner, and a member bears at most its ``tolerance`` of the partner's. Of two linked
+    members, that with fewer private shingles would thus also bear its own.
+    """
+    keys = ["doc_id", "text_hash"]
+    members = broadcast_if_small(materialize(crowds.select(*keys, "group").distinct()))
+    own_texts = texts.join(members, keys, "left_semi").distinct()
+    full_sets = materialize(_sketch(own_texts, likeness.shingle_words, _ALL_SHINGLES))
+    held = full_sets.join(members, keys).select(*keys, "group", F.explode("sketch").alias("value"))
+    crossing = held.groupBy("value").agg(F.expr("min(group) < max(group) AS crosses"))
+    crossing = broadcast_if_small(materialize(crossing.filter("crosses")))
+    shared = held.join(crossing, "value", "left_semi").groupBy(keys).count()
+
+    size, inside = F.col("size"), F.col("inside")
+    private = size - F.col("count")
+    tolerance = F.expr(f"100 * count div {likeness.min_percent}") - size
+    weighed = materialize(crowds.join(shared, keys).filter(tolerance >= 0))
+    partners = weighed.groupBy("hub").agg(
+        F.struct(F.min(private), F.max(tolerance)).alias("all"),
+        F.struct(F.min(F.when(~inside, private)), F.max(F.when(~inside, tolerance))).alias("rest"),
     )
-    sided = join_per_key(crowds, largest, "hub").withColumn("inside", F.expr("group = largest"))
-    blocks = materialize(_into_blocks(sided, ["hub", "inside"], block_documents))
-    sides = blocks.select("hub", "inside", "n_blocks").distinct()
-    own, other = F.struct("inside", "block"), F.struct("other_inside", "other_block")
+    best = F.when(inside, F.col("rest")).otherwise(F.col("all"))
+    side = F.when(inside, _IN_LARGEST_GROUP).otherwise(0)
+    side += F.when(private > tolerance, _NEEDS_PLAINER_PARTNER).otherwise(0)
+    return (
+        join_per_key(weighed, partners, "hub")
+        .withColumn("best", best.cast("struct<private long, tolerance long>"))
+        .filter((F.col("best.private") <= tolerance) & (private <= F.col("best.tolerance")))
+        .select("hub", "row_no", "size", "group", side.alias("side"))
+    )
+
+
+def _tiles_across_sides(crowds: DataFrame, block_documents: int) -> DataFrame:
+    """``(tile, row_no, group)`` with one tile for each two blocks whose sides must meet."""
+    blocks = materialize(_into_blocks(crowds, ["hub", "side"], block_documents))
+    sides = blocks.select("hub", "side", "n_blocks").distinct()
+    both = F.array(F.xxhash64("side", "block"), F.xxhash64("other_side", "other_block"))
     return (
-        join_per_key(blocks, sides.toDF("hub", "other_inside", "other_blocks"), "hub")
-        .filter(~(F.col("inside") & F.col("other_inside")))
+        join_per_key(blocks, sides.toDF("hub", "other_side", "other_blocks"), "hub")
+        .filter("side & other_side = 0")
         .withColumn("other_block", F.explode(_up_to("other_blocks")))
-        .filter(own != other)
-        .withColumn("tile", F.xxhash64("hub", own).bitwiseXOR(F.xxhash64("hub", other)))
-        .select("tile", "row_no", "group")
+        .select(F.xxhash64("hub", F.sort_array(both)).alias("tile"), "row_no", "group")
     )
 
 

@@ -5,7 +5,7 @@ A word enters as its own vector, joined with the largest values among the vector
 n-grams, so that a new spelling or ending is still recognised.
 
 Training alternates between picking the highest window of each text and fitting those windows to
-the texts' labels. To point the first round at the right windows, one coordinate of each vector
+the texts' labels. To point the first pass at the right windows, one coordinate of each vector
 starts as the evidence that the word or n-gram is commoner in positive texts.
 """
 
@@ -32,8 +32,8 @@ _MIN_FEATURE_TEXTS = 3
 _FALSE_DISCOVERY_RATE = 0.05
 _WINDOWS_PER_PASS = 512
 
-_ROUNDS = 3
-_STEPS_PER_ROUND = 120
+_PICKS = 3
+_STEPS_PER_PICK = 120
 _BATCH_WINDOWS = 64
 _NETWORK_RATE = 0.01
 _VECTOR_RATE = 0.3
@@ -181,7 +181,7 @@ def train(positives: Sequence[Ragged], negatives: Sequence[Ragged], seed: int) -
 
     cut = [[model._look_up(_cut_windows(texts)) for texts in slices] for slices in classes]
     optimizer = gru.Adam(weights, _NETWORK_RATE)
-    for rate in [model._evidence_of_windows] + [model._score_windows] * (_ROUNDS - 1):
+    for rate in [model._evidence_of_windows] + [model._score_windows] * (_PICKS - 1):
         picked = [[text for part in parts for text in _highest(part, rate(part))] for parts in cut]
         for batch, labels in _batches(*picked, rng):
             model._learn(model._look_up(_cut_windows(batch)), labels, optimizer)
@@ -268,5 +268,5 @@ def _batches(
     rng.shuffle(negatives)
     rng.shuffle(positives)
     supplies = cycle(negatives), cycle(positives)
-    for _ in range(_STEPS_PER_ROUND):
+    for _ in range(_STEPS_PER_PICK):
         yield Ragged.from_bytes([next(supplies[label]) for label in labels.tolist()]), labels

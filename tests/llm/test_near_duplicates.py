@@ -74,14 +74,20 @@ def test_crowds_with_outsiders_and_shared_passages_match_brute_force(spark):
     assert rows_of(found) == groups_by_brute_force(rows, 4)
 
 
-def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
-    places, confirm = [], near_duplicates._confirmed_links
+@pytest.fixture
+def places(monkeypatch):
+    """How many places in tiles each pass fills."""
+    counts, confirm = [], near_duplicates._confirmed_links
 
     def watched(tiles, *others):
-        places.append(tiles.count())
+        counts.append(tiles.count())
         return confirm(tiles, *others)
 
     monkeypatch.setattr(near_duplicates, "_confirmed_links", watched)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_not_paired_up(spark, places):
     rng, original = random.Random(4), prose("crowd", 150)
     docs = documents(spark, [(no, edited(original, 1, rng)) for no in range(2_000)])
     found = group_near_duplicates(docs, block_documents=32)
@@ -89,6 +95,16 @@ def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert sum(places) < 5 * 2_000
 
 
+def test_the_pages_of_one_template_are_not_paired_up(spark, places):
+    # The template has 200 shingles, so two pages are linked if they add at most 50 together.
+    template, added = prose("template", 204), [10 + no % 100 for no in range(2_000)]
+    rows = [(no, f"{template} page{no} {prose(no, size - 1)}") for no, size in enumerate(added)]
+    found = group_near_duplicates(documents(spark, rows), block_documents=32)
+    expected = [(no, 0 if size <= 40 else no) for no, size in enumerate(added)]
+    assert rows_of(found.select("doc_id", "component_id")) == expected
+    assert sum(places) < 5 * 2_000
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = odd_documents(spark, (20, prose("repeated row", 79)), (21, "ONE"))
     kept = drop_near_duplicates(docs)
