@@ -3,22 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.actions import timed_actions
-from shoptrail.functions.actions import is_click
 from shoptrail.functions.times import HOUR, MINUTE, epoch_seconds, floor_time, seconds
 
 # A click's load is its session's clicks in its own second and in this many before it.
 LOOKBACK_SECONDS = MINUTE - 1
 
 
-def clicks_per_second(actions: DataFrame) -> DataFrame:
-    return (
-        timed_actions(actions.filter(is_click()))
-        .groupBy("session_id", "acted_at")
-        .agg(F.count("*").alias("clicks"))
-    )
-
-
 def burst_alerts(per_second: DataFrame, min_load: int) -> DataFrame:
     """Per session and clock hour with a load of ``min_load``: when it began, and its peak.
 

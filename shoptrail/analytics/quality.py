@@ -1,10 +1,13 @@
 """Faults in the log, counted so that one can tell whether to trust a day's reports."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.actions import product_clicks, with_action_timestamp, with_markers
-from shoptrail.functions.actions import is_click, is_present
+from shoptrail.analytics.actions import with_action_timestamp, with_markers
+from shoptrail.functions.actions import is_click, is_present, is_product_click
 from shoptrail.functions.times import HOUR, seconds
 from shoptrail.schema import CATEGORY_FIELDS, LOG_FIELDS
 
@@ -24,14 +27,14 @@ def log_quality_report(
         .withColumn("resent_rows", F.col("row_count") - F.coalesce("originals", F.lit(0)))
         .drop("originals")
     )
-    clicks = rows.filter(is_click()).withColumnRenamed("click_category_id", "category_id")
-    for unmatched in (
-        _unmatched(clicks, categories, "category_id", "unknown_category"),
-        _unmatched(product_clicks(rows), products, "product_id", "unknown_product"),
-        _unmatched(rows, cities, "city_id", "unknown_city"),
-    ):
-        report = report.join(unmatched, "received_day", "left")
-    return report.fillna(0)
+    category = F.when(is_click(), F.col("click_category_id"))
+    product = F.when(is_product_click(), F.col("click_product_id"))
+    lists = {
+        "unknown_category": (category, categories.select("category_id")),
+        "unknown_product": (product, products.select("product_id")),
+        "unknown_city": (F.col("city_id"), cities.select("city_id")),
+    }
+    return report.join(_unmatched(rows, lists), "received_day", "left").fillna(0)
 
 
 def _row_faults(rows: DataFrame, late_seconds: int) -> DataFrame:
@@ -63,12 +66,22 @@ def _originals(rows: DataFrame) -> DataFrame:
     )
 
 
-def _unmatched(rows: DataFrame, listed: DataFrame, key: str, name: str) -> DataFrame:
-    """Per day, the rows whose key is not listed. Only one row per day and key enters the join."""
+def _unmatched(rows: DataFrame, lists: Mapping[str, tuple[Column, DataFrame]]) -> DataFrame:
+    """Per day and fault, the rows whose id is not in that fault's list.
+
+    All faults share one scan, and only one row per day and id enters the join.
+    """
+    used = [F.struct(F.lit(fault), key.alias("key")) for fault, (key, _) in lists.items()]
+    known = [ids.select(F.lit(fault), ids[0], F.lit(True)) for fault, (_, ids) in lists.items()]
+    listed = reduce(DataFrame.union, known).distinct().toDF("fault", "key", "is_listed")
     return (
-        rows.groupBy("received_day", key)
+        rows.select("received_day", F.inline(F.array(*used)).alias("fault", "key"))
+        .dropna(subset="key")
+        .groupBy("received_day", "fault", "key")
         .count()
-        .join(listed.select(key).distinct().withColumn("is_listed", F.lit(True)), key, "left")
+        .join(listed, ["fault", "key"], "left")
+        .filter(F.col("is_listed").isNull())
         .groupBy("received_day")
-        .agg(F.sum(F.when(F.col("is_listed").isNull(), F.col("count"))).alias(name))
+        .pivot("fault", list(lists))
+        .sum("count")
     )

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_per_key
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.files import literal
+from shoptrail.storage.scratch import latest_only, materialize, scratch_path
 
 _PASSES_PER_TABLE = 4
 
@@ -54,13 +55,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         return state.select("node", (F.col("received") + even_share).alias("score"))
 
     state = silent
-    for _ in range(iterations):
-        messages = links.join(_as(scores(state), "source"), "source").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
-        )
-        received = F.sum("received").alias("received")
-        state = materialize(messages.unionByName(silent).groupBy("node").agg(received))
-    return scores(state)
+    with latest_only(nodes.sparkSession) as keep:
+        for _ in range(iterations):
+            messages = links.join(_as(scores(state), "source"), "source").select(
+                F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
+            )
+            received = F.sum("received").alias("received")
+            state = keep(messages.unionByName(silent).groupBy("node").agg(received))
+        return materialize(scores(state))
 
 
 def reach_probability(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
@@ -113,19 +115,20 @@ def breadth_first(starts: DataFrame, edges: DataFrame) -> DataFrame:
     The parent is the smallest node one level up that has an edge to the node.
     """
     no_parent = F.lit(None).cast(starts.schema["node"].dataType)
-    reached = starts.select("node", F.lit(0).cast("long").alias("depth"), no_parent.alias("parent"))
-    frontier, depth = reached, 0
+    spark, depth = starts.sparkSession, 0
+    folder = scratch_path(spark, "levels")
+    roots = starts.select("node", F.lit(0).cast("long").alias("depth"), no_parent.alias("parent"))
+    frontier = reached = materialize(roots, f"{folder}/0")
     while not frontier.isEmpty():
         depth += 1
+        reached = spark.read.schema(roots.schema).parquet(literal(folder), recursiveFileLookup=True)
         fresh = (
             edges.join(_as(frontier, "source"), "source", "left_semi")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.min("source").alias("parent"))
+            .agg(F.lit(depth).cast("long").alias("depth"), F.min("source").alias("parent"))
             .join(reached, "node", "left_anti")
-            .withColumn("depth", F.lit(depth))
         )
-        reached = materialize(reached.unionByName(fresh))
-        frontier = reached.filter(F.col("depth") == depth)
+        frontier = materialize(fresh, f"{folder}/{depth}")
     return reached
 
 

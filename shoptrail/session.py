@@ -22,6 +22,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         SparkSession.builder.appName(app_name)
         # Recording the Python call site of every expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The jobs run more distinct steps than the 100 whose compiled code Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
         .getOrCreate()
     )

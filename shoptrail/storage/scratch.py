@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
@@ -62,3 +62,16 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
+
+
+@contextmanager
+def latest_only(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``materialize`` for a loop's state, which frees each table after the next one."""
+    with ExitStack() as current:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                folder = files.temporary_folder(spark, _shared_root(spark), "shoptrail")
+                return materialize(rows, f"{current.enter_context(folder)}/table")
+
+        yield keep

@@ -18,6 +18,12 @@ def spark():
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            # These two let a restarted stream reuse compiled code and write its checkpoint faster.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing."
+                "FileSystemBasedCheckpointFileManager"
+            ),
             # The log spans a change to daylight saving in this zone, which no result may show.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -17,7 +17,7 @@ from shoptrail.storage.batches import BatchStore
 from shoptrail.streaming import conversion, hourly, ingest, leaderboards, sessions
 from shoptrail.streaming.memory import STATE_ROWS_SETTING
 from shoptrail.streaming.replay import replay_actions
-from tests.helpers.compare import assert_matches_sql, rows_of
+from tests.helpers.compare import assert_matches_sql, rows_of, rows_on_disk
 from tests.helpers.rows import action, action_frame, at, click, order, pay, write_log
 
 JOBS = {
