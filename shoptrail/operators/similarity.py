@@ -77,26 +77,31 @@ def candidate_pairs(keys: DataFrame, min_similarity: float, block_sets: int) ->
 
     The sets of one key are hashed into blocks, and each pair of blocks is a tile of the join.
     """
-    block_count = F.ceil(F.col("key_sets") / block_sets)
-    sized = materialize(with_group_size(keys, "element", "key_sets").filter("key_sets > 1"))
+    # Its partner is at least as large, so the smaller set can afford even fewer misses.
+    can_be_smaller = _jaccard(F.col("rest"), 2 * F.col("size")) >= min_similarity
+    side_sizes = (
+        keys.groupBy("element")
+        .agg(F.count_if(can_be_smaller).alias("sets_a"), F.count("*").alias("sets_b"))
+        .filter("sets_a > 0 AND sets_b > 1")
+    )
+    sized = materialize(join_per_key(keys, side_sizes, "element"))
+    blocks = {name: F.ceil(F.col(f"sets_{name}") / block_sets) for name in "ab"}
 
     def side(rows: DataFrame, name: str, other: str) -> DataFrame:
         return rows.select(
             "element",
             F.struct("size", "set_id", "rest", "low_bits", "high_bits").alias(name),
-            F.pmod(F.xxhash64("set_id"), block_count).alias(f"block_{name}"),
-            F.explode(F.sequence(F.lit(0), block_count - 1)).alias(f"block_{other}"),
+            F.pmod(F.xxhash64("set_id"), blocks[name]).alias(f"block_{name}"),
+            F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(f"block_{other}"),
         )
 
-    # Its partner is at least as large, so the smaller set can afford even fewer misses.
-    smaller = sized.filter(_jaccard(F.col("rest"), 2 * F.col("size")) >= min_similarity)
     size_sum = F.col("a.size") + F.col("b.size")
     unshared = F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
     most_shared = F.least("a.rest", "b.rest", F.floor((size_sum - unshared) / 2))
     # A tile is few bytes but much work, so a fixed partition count keeps the tiles spread out.
     tile = ["element", "block_a", "block_b"]
     return (
-        side(smaller, "a", "b")
+        side(sized.filter(can_be_smaller), "a", "b")
         .repartition(shuffle_partitions(keys.sparkSession), *tile)
         .join(side(sized, "b", "a").hint("merge"), tile)
         .filter((_jaccard(most_shared, size_sum) >= min_similarity) & (F.col("a") < F.col("b")))
