@@ -4,15 +4,19 @@ The network (see ``window_classifier``) is trained on a bounded sample of labell
 has under 2 MB. Scoring is one pass over the corpus without a shuffle.
 """
 
+from bisect import bisect_right
+from itertools import accumulate
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.ragged import Ragged
+from shoptrail.llm.sampling import shortlist
 from shoptrail.llm.tasks import measure_text, text_bytes, text_slices
 from shoptrail.llm.window_classifier import WindowClassifier, train
 from shoptrail.operators.joins import join_per_key
-from shoptrail.operators.ranking import top_per_group
+from shoptrail.sources.tables import local_table
 
 THRESHOLD = 0.7
 
@@ -43,14 +47,16 @@ def fit_toxicity(
         .groupBy("draw", "bytes")
         .agg(F.max("toxic").alias("toxic"))
     )
-    chosen = (
-        top_per_group(offered, ["toxic"], ["draw"], sample_documents, "rank")
-        .withColumn("so_far", F.sum("bytes").over(Window.partitionBy("toxic").orderBy("rank")))
-        .filter(F.col("so_far") <= sample_bytes)
-    )
-    sample = texts.join(F.broadcast(chosen), "draw").select("toxic", "draw", "text").distinct()
-    table = sample.toArrow().sort_by("draw")
-    return train(_slices(table, toxic=True), _slices(table, toxic=False), seed)
+    listed = sorted(shortlist(offered, "toxic", sample_documents).collect())
+    chosen = []
+    for toxic in (True, False):
+        lowest = [row for row in listed if row.toxic == toxic][:sample_documents]
+        fitting = bisect_right(list(accumulate(row.bytes for row in lowest)), sample_bytes)
+        chosen += [row.asDict() for row in lowest[:fitting]]
+
+    wanted = F.broadcast(local_table(docs.sparkSession, chosen, "draw long, toxic boolean"))
+    sample = texts.join(wanted, "draw").drop("doc_id").distinct().toArrow().sort_by("draw")
+    return train(_slices(sample, toxic=True), _slices(sample, toxic=False), seed)
 
 
 def score_toxicity(
