@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm import words
 from shoptrail.llm.cross_parsing import PhraseParser, count_phrases
 from shoptrail.llm.ragged import Ragged
+from shoptrail.llm.sampling import shortlist
 from shoptrail.llm.tasks import Columns, measure_text
 from shoptrail.operators.ranking import top_per_group
 
@@ -65,7 +66,7 @@ def fit_languages(
     offered = labelled.filter(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), draw.alias("draw"), passage.alias("passage")
     )
-    chosen = top_per_group(offered, ["lang"], ["draw"], passages, "rank")
+    chosen = top_per_group(shortlist(offered, "lang", passages), ["lang"], ["draw"], passages, "no")
     rows = chosen.groupBy("lang").agg(F.collect_set("passage")).limit(MAX_LANGUAGES + 1).collect()
     if len(rows) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
