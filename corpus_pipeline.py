@@ -33,11 +33,12 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets redacted and its ``n_chars``, if any, counted anew."""
-    redacted = secret_scan.redact_secrets(docs)
+    """Keep every row, with its secrets redacted. Its ``n_chars``, if any, changes with the text."""
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return secret_scan.redact_secrets(docs)
+    length = F.coalesce(F.length("text"), F.lit(0))
+    redacted = secret_scan.redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
