@@ -114,7 +114,7 @@ def frequent_subsequences(
     Patterns grow by one item per pass, as in PrefixSpan. MLlib's version needs each sequence in
     one row. Here a match is only the position at which it ends, and it grows by a join with the
     first occurrences after that position. An extension is counted only if its suffix is frequent,
-    and its matches are stored only once it has proved frequent itself.
+    and a match is stored only once its pattern has proved frequent and can still grow.
     """
     supports = materialize(
         rows.groupBy(item)
@@ -129,20 +129,18 @@ def frequent_subsequences(
     matches = _grow(starts, key, piece_items)
     for length in range(2, max_length + 1):
         grown = _grow(matches.join(index, [key, "block"]), key, piece_items)
-        grown = grown.filter(_is_among(F.slice("pattern", 2, length - 1), found[-1]))
+        prefix, suffix = (F.slice("pattern", start, length - 1) for start in (1, 2))
+        grown = grown.filter(suffix.isin(found[-1].select("pattern")))
         counted = grown.groupBy("pattern").agg(F.count("*").alias("support"))
         frequent = materialize(counted.filter(F.col("support") >= min_support))
         found.append(frequent)
         if length == max_length or frequent.isEmpty():
             break
-        matches = materialize(grown.filter(_is_among(F.col("pattern"), frequent)))
+        growing = frequent.filter(suffix.isin(frequent.select(prefix))).select("pattern")
+        matches = materialize(grown.filter(~F.col("is_spent") & F.col("pattern").isin(growing)))
     return reduce(DataFrame.unionByName, found)
 
 
-def _is_among(pattern: Column, known: DataFrame) -> Column:
-    return pattern.isin(known.select("pattern"))
-
-
 def _occurrence_index(
     rows: DataFrame, key: str, order: Sequence[str], item: str, block_items: int
 ) -> DataFrame:
@@ -161,19 +159,26 @@ def _occurrence_index(
         linked.rows.fillna({"previous": 0})
         .withColumn("block", F.explode(blocks))
         .groupBy(key, "block")
-        .agg(F.collect_list(F.struct("item", "previous", "position")).alias("occurrences"))
+        .agg(
+            F.collect_list(F.struct("item", "previous", "position")).alias("occurrences"),
+            F.max("position").alias("last"),
+        )
     )
 
 
 def _grow(matches: DataFrame, key: str, block_items: int) -> DataFrame:
-    """Extend each match by the first occurrence of every item after its ``end``."""
+    """Extend each match by the first occurrence of every item after its ``end``.
+
+    A match ``is_spent`` at the end of its sequence, which shows as a block that is not full.
+    """
     return (
-        matches.select(key, "pattern", "end", F.inline("occurrences"))
+        matches.select(key, "pattern", "end", "block", "last", F.inline("occurrences"))
         .filter((F.col("previous") <= F.col("end")) & (F.col("end") < F.col("position")))
         .select(
             key,
             F.concat("pattern", F.array("item")).alias("pattern"),
             F.col("position").alias("end"),
             _quotient(F.col("position"), block_items).alias("block"),
+            F.expr(f"position = last AND last < (block + 1) * {block_items}").alias("is_spent"),
         )
     )
