@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.components import connected_groups
 from shoptrail.llm.ragged import Ragged, offsets_of
 from shoptrail.llm.sketches import Likeness, Tile, bottom_k, fingerprints, shingle_sets
 from shoptrail.llm.tasks import Columns, map_batches, map_groups, text_bytes, text_slices
-from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import broadcast_if_small, join_per_key
 from shoptrail.session import shuffle_partitions
 from shoptrail.storage.scratch import materialize, scratch_path, scratch_scope
@@ -63,7 +63,7 @@ def group_near_duplicates(
 
         blocks = materialize(_into_blocks(members, ["hub"], block_documents))
         links = _confirmed_links(_tiles_with_hub(blocks), sets, texts, likeness)
-        groups = connected_components(links.unionByName(copy_links))
+        groups = connected_groups(links.unionByName(copy_links))
 
         crowds = blocks.filter(F.col("n_blocks") > 1).select(members.columns)
         if not crowds.isEmpty():
@@ -308,6 +308,6 @@ def _merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Apply further links, which lead from one group's label to another's."""
     if links.isEmpty():
         return groups
-    merged = connected_components(links)
+    merged = connected_groups(links)
     moved = groups.join(merged.toDF("component", "merged"), "component", "left")
     return moved.select("node", F.coalesce("merged", "component").alias("component")).union(merged)

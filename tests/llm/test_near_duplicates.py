@@ -1,12 +1,15 @@
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
 from shoptrail.llm import near_duplicates, queries
+from shoptrail.llm.components import connected_groups
 from shoptrail.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from shoptrail.llm.sketches import Likeness
 from tests.helpers.compare import rows_of
+from tests.helpers.rows import frame
 from tests.llm.corpus import ODD_ROWS, documents, in_order, odd_documents, prose, words_of
 
 
@@ -113,6 +116,14 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert ids == [-(2**63), *range(1, 10), 2**63 - 1, None, None]
 
 
+@pytest.mark.parametrize("links_per_task", [40, 1_000])
+def test_a_chain_is_one_group_within_and_across_tasks(spark, links_per_task):
+    chain = random.Random(5).sample(range(100), 100)
+    links = frame(spark, [*pairwise(chain), (200, 201), (300, 300)], "source long, target long")
+    found = connected_groups(links.repartition(3), links_per_task)
+    assert rows_of(found) == [*((node, 0) for node in range(1, 100)), (201, 200)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(group_near_duplicates(documents(spark, []))) == []
 
