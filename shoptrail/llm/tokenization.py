@@ -148,5 +148,7 @@ def _word_cuts(texts: Ragged) -> np.ndarray:
     is_cut = np.zeros(len(texts.values) + 1, bool)
     is_cut[:-2] = flags(_IS_BREAK)[:-1] & flags(_IS_VISIBLE)[1:]
     is_cut[1:-1] |= flags(_IS_LETTER)[:-1] & flags(_IS_MARK)[1:]
+    # What follows a text's last byte belongs to the next text.
+    is_cut[texts.offsets - 1] = False
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)

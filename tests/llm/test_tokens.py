@@ -10,7 +10,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -62,6 +62,7 @@ def encode(any_encoder, texts):
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 @settings(database=None, deadline=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), max_size=4))
+@example(["a\n\n", ".", "b  ", "", "c"])
 def test_encoding_by_words_equals_encoding_whole(name, texts):
     assert encode(encoder(name), texts) == [ids_of(text, name) for text in texts]
 
