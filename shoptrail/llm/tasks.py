@@ -22,11 +22,22 @@ from shoptrail.storage.scratch import application_scratch
 
 SLICE_BYTES = 1 << 20
 
+# A batch is buffered several times on its way to Python, and idle workers keep that memory.
+_BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. A batch size that the caller has chosen stays."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the package importable on the executors, unless it came in an archive already."""
     package = Path(shoptrail.__file__).parent
     if not package.is_dir():
@@ -60,7 +71,7 @@ def measure_text(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A struct of what ``measure`` returns for the column ``text``, one value per text."""
-    ship_package(spark)
+    _prepare(spark)
     result_type = StructType.fromDDL(schema)
     fields = to_arrow_schema(result_type)
 
@@ -76,7 +87,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` yields, as columns by name, for the batches of each partition."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(
         lambda batches: (pa.record_batch(part, schema=fields) for part in work(batches)), schema
@@ -87,7 +98,7 @@ def map_groups(
     rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """The rows that ``work`` returns for each group. The caller bounds the size of a group."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
