@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -108,6 +109,14 @@ def test_shuffled_reads_return_every_record_in_the_order_of_a_seed(spark, tmp_pa
     assert sorted(first) == rows_of(token_records.read_token_records(spark, folder)) != first
 
 
+def test_the_files_of_a_repeated_task_are_not_read(spark, tmp_path):
+    docs, folder = documents(spark, [(1, "some text")]), tmp_path / "tokens"
+    token_records.write_token_records(docs, str(folder), vocabulary_path(BYTES), 2)
+    for path in list(folder.glob("part-*")):
+        shutil.copy(path, path.with_stem(f"{path.stem}0"))
+    assert token_records.read_token_records(spark, str(folder)).count() == 1
+
+
 def test_any_damage_to_a_record_is_noticed(spark, tmp_path):
     record = token_records.frame(b"some ids")
     assert token_records.unframe(record) == b"some ids"
