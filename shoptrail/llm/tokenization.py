@@ -21,9 +21,9 @@ from tokenizers import Tokenizer
 from shoptrail.llm.ragged import Ragged, offsets_of, ranges
 from shoptrail.llm.words import hash_spans, mix, translate
 
-# Together about 110 MB in each process.
-_MEMORY_SLOTS = 1 << 22
-_MEMORY_IDS = 12_000_000
+# Together about 50 MB in each process.
+_MEMORY_SLOTS = 1 << 21
+_MEMORY_IDS = 10_000_000
 
 _TEXTS_PER_CALL = 256
 
@@ -46,10 +46,10 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class _WordMemory:
     """The ids of recently encoded words. A word takes over its hash's slot from any other."""
 
-    def __init__(self) -> None:
+    def __init__(self, id_bytes: int) -> None:
         self._slots = np.zeros(_MEMORY_SLOTS, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
         self._used = 0
-        self.ids = np.empty(_MEMORY_IDS, np.uint32)
+        self.ids = np.empty(_MEMORY_IDS, f"u{id_bytes}")
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each word is known, and if so where its ``ids`` start and how many they are."""
@@ -108,7 +108,7 @@ class Encoder:
 
     @cached_property
     def _memory(self) -> _WordMemory:
-        return _WordMemory()
+        return _WordMemory(self.id_bytes)
 
     @cached_property
     def _can_cut(self) -> bool:
