@@ -11,8 +11,12 @@ def join_per_key(
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
     aggregate is already partitioned by its key and would get none, so it is rebalanced first.
+
+    Nor does it split a join whose partitioning the next step relies on, unless the session forces
+    it. The key therefore leaves as an equal expression, which no later step can take for granted.
     """
-    return rows.join(per_key.hint("rebalance"), keys, how)
+    key = keys if isinstance(keys, str) else keys[0]
+    return rows.join(per_key.hint("rebalance"), keys, how).withColumn(key, F.greatest(key, key))
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

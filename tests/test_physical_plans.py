@@ -15,6 +15,7 @@ from tests.helpers.rows import write_log
 from tests.helpers.small_shop import LOG
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_FORCED_SPLIT = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
 
 
 @pytest.fixture
@@ -83,18 +84,21 @@ def test_line_numbers_come_from_stored_offsets(spark, tmp_path, plan_of):
     assert plan_of(log.files()).count("FileScan") == 1
 
 
-def test_a_hot_key_is_split_when_it_meets_its_aggregate(spark, plan_of):
+@pytest.mark.parametrize("next_keys", [[], ["key"]])
+def test_a_hot_key_is_split_when_it_meets_its_aggregate(spark, plan_of, next_keys):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1_000)
     small_partitions = {
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
     }
-    with spark_settings(spark, NO_AUTOMATIC_BROADCAST | small_partitions):
+    with spark_settings(spark, NO_AUTOMATIC_BROADCAST | NO_FORCED_SPLIT | small_partitions):
         rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", key)
-        sized = with_group_size(rows, "key", "size").agg(F.max("size"), F.max("id"))
-        assert sized.collect() == [(20_000, 59_999)]
-        assert "skew=true" in plan_of(sized)
+        sized = with_group_size(rows, "key", "size").groupBy(next_keys)
+        largest = sized.agg(F.max("size"), F.max("id")).drop("key")
+        assert max(largest.collect())[0] == 20_000
+        assert max(last_id for _, last_id in largest.collect()) == 59_999
+        assert "skew=true" in plan_of(largest)
 
 
 @pytest.mark.parametrize("max_rows, join", [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])
