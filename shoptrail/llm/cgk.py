@@ -23,13 +23,17 @@ _COORDINATES_PER_KEY = 3
 _WALK_COUNTS = (2, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
 _TRIALS = 400
 _WINDOWS_PER_STEP = 1_024
+_COLLISIONS_PER_STEP = 1 << 18
 _MAX_GRAM_SLOTS = 1 << 22
+_WORD_BITS = 512
 
 _RANDOM = mix(np.arange(_WALK_COUNTS[-1] * 256)).reshape(-1, 256)
 _COIN_FACTORS = (_RANDOM[:, : 2 * MAX_PASSAGE_WORDS] | 1).T.copy()
 _KEY_FACTORS = (_RANDOM[:, -_KEYS_PER_WALK * _COORDINATES_PER_KEY :] | 1).T
 _SAMPLED_SHARES = mix(_KEY_FACTORS) / 2.0**64
 
+_Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def lsh_keys(windows: np.ndarray, lengths: np.ndarray, walks: int) -> np.ndarray:
     """For each row of word hashes, a row of keys from sampled coordinates of its embeddings.
@@ -94,6 +98,7 @@ class PassageIndex:
     def __init__(self, passages: Ragged, max_edit_rate: float, recall: float) -> None:
         self._lengths = passages.lengths
         self._words = _rectangle(passages.values, passages.offsets[:-1], passages.offsets[1:])
+        self._word_bits = _word_bits(self._words)
         self._walks = walks_for_recall(max_edit_rate, recall)
         self._max_edits = (max_edit_rate * np.arange(MAX_PASSAGE_WORDS + 1)).astype(np.int64)
 
@@ -117,11 +122,12 @@ class PassageIndex:
         for step in _steps(len(windows)):
             rows, starts, lengths = windows[step].T
             content = _stretches(texts, rows, starts, starts + lengths)
-            window, passage = self._collisions(lsh_keys(content, lengths, self._walks))
-            for at in _steps(len(window)):
-                found.append(self._verify(texts, rows[window[at]], starts[window[at]], passage[at]))
-        matches = np.unique(np.vstack(found), axis=0)
-        return matches[np.unique(matches[:, :2], axis=0, return_index=True)[1]]
+            slack = 2 * self._max_edits[lengths]
+            regions = _stretches(texts, rows, starts - slack, starts + lengths + slack)
+            candidates = self._collisions(lsh_keys(content, lengths, self._walks))
+            for window, passage, edits in self._verify(regions, candidates):
+                found.append(_closest(np.column_stack([rows[window], passage, edits])))
+        return _closest(np.vstack(found))
 
     def _slot_of(self, ngrams: np.ndarray) -> np.ndarray:
         return ngrams.view(np.int64) & (len(self._length_bits) - 1)
@@ -157,24 +163,52 @@ class PassageIndex:
             windows.append(np.column_stack(columns))
         return np.vstack(windows)
 
-    def _collisions(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a row of keys and a passage that has one of those keys."""
+    def _collisions(self, keys: np.ndarray) -> Iterator[_Pairs]:
+        """All pairs of a row of keys and a passage that has one of those keys, in bounded lots.
+
+        The items of one template share buckets, so a single row can meet most of the passages.
+        """
         firsts = np.searchsorted(self._keys, keys)
         windows, columns = np.nonzero(self._keys.take(firsts, mode="clip") == keys)
         firsts = firsts[windows, columns]
         counts = np.searchsorted(self._keys, keys[windows, columns], side="right") - firsts
-        passages = self._owners[ranges(firsts, counts)]
-        pairs = np.unique(np.repeat(windows, counts) * len(self._words) + passages)
-        return np.divmod(pairs, len(self._words))
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _COLLISIONS_PER_STEP)) + 1
+        for lot in np.split(np.arange(len(counts)), cuts):
+            passages = self._owners[ranges(firsts[lot], counts[lot])]
+            pairs = np.sort(np.repeat(windows[lot], counts[lot]) * len(self._words) + passages)
+            yield np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self._words))
 
     def _verify(
-        self, texts: Ragged, rows: np.ndarray, starts: np.ndarray, passages: np.ndarray
-    ) -> np.ndarray:
-        lengths = self._lengths[passages]
-        slack = 2 * self._max_edits[lengths]
-        regions = _stretches(texts, rows, starts - slack, starts + lengths + slack)
-        edits = least_edits(self._words[passages], lengths, regions)
-        return np.column_stack([rows, passages, edits])[edits <= self._max_edits[lengths]]
+        self, regions: np.ndarray, candidates: Iterator[_Pairs]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Of each lot, the regions and passages that match, and their exact edit distances.
+
+        Each word of a passage that its region lacks takes an edit, which settles most pairs.
+        """
+        absent = ~_word_bits(regions)
+        for windows, passages in candidates:
+            lacking = np.bitwise_count(self._word_bits[passages] & absent[windows]).sum(axis=1)
+            is_open = lacking <= self._max_edits[self._lengths[passages]]
+            windows, passages = windows[is_open], passages[is_open]
+            lengths, edits = self._lengths[passages], np.empty(len(passages), np.int64)
+            for at in _steps(len(passages)):
+                words = self._words[passages[at]]
+                edits[at] = least_edits(words, lengths[at], regions[windows[at]])
+            is_match = edits <= self._max_edits[lengths]
+            yield windows[is_match], passages[is_match], edits[is_match]
+
+
+def _word_bits(words: np.ndarray) -> np.ndarray:
+    """For each row of word hashes, a bit set with one bit for each of them but the filling."""
+    flags = np.zeros((len(words), _WORD_BITS), bool)
+    flags[np.nonzero(words)[0], words[words != 0] % _WORD_BITS] = True
+    return np.packbits(flags, axis=1).view(np.uint64)
+
+
+def _closest(matches: np.ndarray) -> np.ndarray:
+    """Of rows of ``(text, passage, edits)``, that with the fewest edits for each pair."""
+    matches = matches[np.lexsort(matches.T[::-1])]
+    return matches[np.diff(matches[:, :2], axis=0, prepend=-1).any(axis=1)]
 
 
 def _steps(count: int) -> Iterator[slice]:

@@ -1,6 +1,7 @@
 """The benchmark items here, and their edited copies, are made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -72,6 +73,32 @@ def test_every_match_is_true_and_has_its_exact_distance():
     assert len(found) >= 0.98 * len(expected) > 100
 
 
+def test_items_of_one_template_are_told_apart_in_little_memory():
+    rng, vocabulary = random.Random(3), range(5_000)
+    template = rng.choices(vocabulary, k=24)
+    passages = [template + rng.choices(vocabulary, k=16) for _ in range(5_000)]
+    texts = [template + rng.choices(vocabulary, k=30) for _ in range(10)] + passages[:3]
+    index = cgk.PassageIndex(hashed(passages), 0.2, 0.99)
+    tracemalloc.start()
+    try:
+        found = index.search(hashed(texts))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == [[10, 0, 0], [11, 1, 0], [12, 2, 0]]
+    assert peak_bytes < 64 << 20
+
+
+def test_the_size_of_a_lot_changes_no_match(monkeypatch):
+    rng, vocabulary = random.Random(4), range(6)
+    passages = [rng.choices(vocabulary, k=rng.randint(6, 12)) for _ in range(25)]
+    texts = hashed([planted(one, 1, vocabulary, rng) for one in passages])
+    index = cgk.PassageIndex(hashed(passages), 0.2, 0.99)
+    at_once = index.search(texts).tolist()
+    monkeypatch.setattr(cgk, "_COLLISIONS_PER_STEP", 7)
+    assert index.search(texts).tolist() == at_once != []
+
+
 @pytest.mark.parametrize("block_bytes", [1_000, 1 << 20])
 def test_odd_rows_against_odd_items(spark, block_bytes):
     item, long_item, nameless = prose("item", 30), prose("long item", 150), prose("nameless", 20)
