@@ -24,6 +24,7 @@ SEQUENCE_TOKENS = 4096
 
 _CELLS_PER_PARTITION = 8
 _MAX_CELLS = 1 << 18
+_DRAW_BITS = 40
 
 
 class Slots(NamedTuple):
@@ -80,6 +81,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     All other columns of the pieces travel along through one shuffle, and break ties between them.
+    The same pieces get the same places, however they or the session's shuffles are partitioned.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     histogram = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
@@ -138,17 +140,18 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 
 
 def _rank_within_length(pieces: DataFrame, n_pieces: int) -> DataFrame:
-    """``(row, length, rank)``. A common length is hashed into cells that are ranked separately.
+    """``(row, length, rank)`` in the order of a hash.
 
-    There is at most one cell per length, plus ``_MAX_CELLS``.
+    A common length is cut into ranges of that hash, its cells, which are ranked separately. There
+    is at most one cell per length, plus ``_MAX_CELLS``.
     """
     spare_cells = min(_CELLS_PER_PARTITION * shuffle_partitions(pieces.sparkSession), _MAX_CELLS)
     n_cells = F.ceil(F.count("*") / max(n_pieces, 1) * spare_cells)
     celled = (
-        pieces.select(F.struct("*"), "length", F.xxhash64("doc_id", "piece"))
-        .toDF("row", "length", "spread")
+        pieces.select(F.struct("*"), "length", F.pmod(F.xxhash64("doc_id", "piece"), 2**_DRAW_BITS))
+        .toDF("row", "length", "draw")
         .join(F.broadcast(pieces.groupBy("length").agg(n_cells.alias("n_cells"))), "length")
-        .select("row", "length", F.pmod("spread", "n_cells").alias("cell"))
+        .withColumn("cell", F.shiftright(F.col("draw") * F.col("n_cells"), _DRAW_BITS))
     )
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("cell"))
     cells = (
@@ -156,7 +159,7 @@ def _rank_within_length(pieces: DataFrame, n_pieces: int) -> DataFrame:
         .count()
         .select("length", "cell", (so_far - F.col("count")).alias("earlier"))
     )
-    in_cell = F.row_number().over(Window.partitionBy("length", "cell").orderBy("row"))
+    in_cell = F.row_number().over(Window.partitionBy("length", "cell").orderBy("draw", "row"))
     return celled.join(F.broadcast(cells), ["length", "cell"]).select(
         "row", "length", (F.col("earlier") + in_cell - 1).alias("rank")
     )

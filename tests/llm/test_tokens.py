@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from shoptrail.llm import packing, queries, token_records, tokenization
 from shoptrail.llm.ragged import Ragged
 from shoptrail.llm.tokenization import Encoder, vocabulary_path
+from shoptrail.session import SHUFFLE_PARTITIONS_SETTING, spark_settings
 from tests.helpers.compare import rows_of
 from tests.helpers.rows import frame
 from tests.llm.corpus import (
@@ -230,3 +231,12 @@ def test_sample_pieces_match_the_library_and_best_fit(spark, sample_dir, sample_
     assert sorted(row[:5] for row in rows) == digests
     fills = fills_of((row.sequence_id, row.offset, row.length) for row in rows)
     assert fills == fills_by_best_fit_decreasing([row.length for row in rows], 4096)
+
+
+def test_places_do_not_depend_on_the_number_of_partitions(spark):
+    rows = [(no, 0, 3 + no % 4) for no in range(300)]
+    pieces, places = frame(spark, rows, "doc_id long, piece int, length long"), []
+    for partitions in (1, 7):
+        with spark_settings(spark, {SHUFFLE_PARTITIONS_SETTING: str(partitions)}):
+            places.append(rows_of(packing.place_pieces(pieces.repartition(partitions), 16)))
+    assert places[0] == places[1]
