@@ -61,7 +61,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
 
     by_pattern = F.filter("spans", lambda span: span.kind != secret_scan.RANDOM)
-    return secret_scan.find_secrets(read_corpus_table(spark, data_dir)).select(
+    return secret_scan.find_secrets(read_corpus_table(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(joined(by_pattern), 256).alias("base_sha256"),

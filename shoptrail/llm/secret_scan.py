@@ -33,14 +33,21 @@ _TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 _PLAIN_PART = r"[A-Za-z0-9]{20,}"
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    whole_matches: bool = False,
+) -> DataFrame:
     """``(doc_id, spans)`` for every row, also with a null or repeated id.
 
     A span is ``(kind, start, end)`` in code points, end exclusive. Spans are ordered by start, then
     by kind as in ``PATTERNS``, and those of different kinds may overlap. A ``random`` span comes
     last, and is left out if another covers it. A null or empty text has no spans.
+
+    An ``assign`` span is the assigned value. With ``whole_matches``, it begins at the keyword.
     """
-    return docs.select("doc_id", _spans(_fit_levels(docs, false_discovery_rate)).alias("spans"))
+    spans = _spans(_fit_levels(docs, false_discovery_rate), whole_matches)
+    return docs.select("doc_id", spans.alias("spans"))
 
 
 def redact_secrets(
@@ -80,8 +87,8 @@ def _fit_levels(docs: DataFrame, false_discovery_rate: float) -> dict[int, int]:
     return randomness.discovery_levels(tokens, false_discovery_rate)
 
 
-def _spans(levels: Mapping[int, int]) -> Column:
-    found = {kind: _pattern_matches(*rule) for kind, rule in PATTERNS.items()}
+def _spans(levels: Mapping[int, int], whole_matches: bool = False) -> Column:
+    found = {kind: _pattern_matches(*rule, whole_matches) for kind, rule in PATTERNS.items()}
     found[RANDOM] = F.filter(_candidates(), lambda token: randomness.is_random(token.value, levels))
     ordered = F.sort_array(F.concat(*(_sortable(found[kind], kind) for kind in found)))
 
@@ -95,9 +102,12 @@ def _spans(levels: Mapping[int, int]) -> Column:
     return let(ordered, without_covered)
 
 
-def _pattern_matches(pattern: str, group: int, min_length: int) -> Column:
-    matches = find_all(F.col("text"), pattern, group)
-    return F.filter(matches, lambda match: match["end"] - match["start"] >= min_length)
+def _pattern_matches(pattern: str, group: int, min_length: int, whole: bool) -> Column:
+    def is_long(match: Column) -> Column:
+        secret = F.regexp_extract(match["value"], pattern, group) if whole else match["value"]
+        return F.length(secret) >= min_length
+
+    return F.filter(find_all(F.col("text"), pattern, 0 if whole else group), is_long)
 
 
 def _sortable(matches: Column, kind: str) -> Column:
