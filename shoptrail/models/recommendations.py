@@ -15,6 +15,7 @@ from shoptrail.functions.actions import clicked_category, is_signed_in
 from shoptrail.operators.joins import join_per_key
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.sequences import Sequences
+from shoptrail.operators.tasks import bounded_tasks
 from shoptrail.storage.scratch import materialize
 
 _WHOLE_SHOP = "all"
@@ -25,29 +26,33 @@ def recommend_products(actions: DataFrame, k: int = 10, prior_products: float =
 
     A user's own taste outweighs the crowd's once they have clicked ``prior_products`` products.
     """
+    spark = actions.sparkSession
     clicks = with_markers(product_clicks(actions.filter(is_signed_in())))
-    seen = materialize(clicks.select("user_id", "product_id").distinct())
-    shelves = materialize(_shelves(clicks, seen))
-    seen_on_shelves = materialize(
-        seen.join(shelves, "product_id").select("user_id", "shelf", "shelf_rank")
-    )
-    tastes = (
-        seen_on_shelves.filter(F.col("shelf") != _WHOLE_SHOP)
-        .groupBy("user_id", F.col("shelf").alias("category_id"))
-        .agg(F.count("*").alias("own_products"))
-    )
+    with bounded_tasks(spark, clicks.count()):
+        seen = materialize(clicks.select("user_id", "product_id").distinct())
+        shelves = materialize(_shelves(clicks, seen))
+        seen_on_shelves = materialize(
+            seen.join(shelves, "product_id").select("user_id", "shelf", "shelf_rank")
+        )
+        tastes = materialize(
+            seen_on_shelves.filter(F.col("shelf") != _WHOLE_SHOP)
+            .groupBy("user_id", F.col("shelf").alias("category_id"))
+            .agg(F.count("*").alias("own_products"))
+        )
     expected = prior_products * F.col("category_clickers") / max(seen.count(), 1)
     score = F.col("clickers") * (1 + F.coalesce("own_products", F.lit(0)) / expected)
-    candidates = (
-        _first_unseen_ranks(seen_on_shelves, k)
-        .join(shelves, ["shelf", "shelf_rank"])
-        .join(tastes, ["user_id", "category_id"], "left")
-        .groupBy("user_id", "category_id", "product_id")
-        .agg(F.max(score).alias("score"))
-    )
     order = [F.desc("score"), "product_id"]
-    best = top_per_group(candidates, ["user_id"], order, k, "recommendation_rank")
-    return best.select("user_id", "recommendation_rank", "product_id")
+    # Each of a user's shelves offers ``k`` candidates, so there are far more of them than clicks.
+    with bounded_tasks(spark, seen_on_shelves.count() + k * tastes.count()):
+        candidates = (
+            _first_unseen_ranks(seen_on_shelves, k)
+            .join(shelves, ["shelf", "shelf_rank"])
+            .join(tastes, ["user_id", "category_id"], "left")
+            .groupBy("user_id", "category_id", "product_id")
+            .agg(F.max(score).alias("score"))
+        )
+        best = top_per_group(candidates, ["user_id"], order, k, "recommendation_rank")
+        return materialize(best.select("user_id", "recommendation_rank", "product_id"))
 
 
 def _shelves(clicks: DataFrame, seen: DataFrame) -> DataFrame:

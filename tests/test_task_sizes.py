@@ -1,12 +1,15 @@
 """The size of a task must follow from the data, whatever the session's number of partitions."""
 
+import uuid
+
 import pytest
 from pyspark.ml.recommendation import ALS
 
 from shoptrail.operators.slices import MIN_SLICE_ROWS_SETTING
-from shoptrail.operators.tasks import bounded_tasks
+from shoptrail.operators.tasks import TASK_ROWS_SETTING, bounded_tasks
 from shoptrail.plans import models
 from shoptrail.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions, spark_settings
+from tests.helpers.compare import assert_same_rows, rows_of
 from tests.helpers.rows import click, write_tables
 
 CLICKS = 240
@@ -46,3 +49,28 @@ def test_more_shuffle_partitions_make_no_more_copies_of_product_vectors(spark, s
     with spark_settings(spark, many):
         assert models.product_vectors(spark, shop).count() == CLICKS
     assert max(blocks) <= cores
+
+
+def assert_tasks_follow_the_rows(spark, query, shop):
+    """In a session of one partition, the query still splits its rows, and its result stays."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    expected = rows_of(query(spark, shop))
+    settings = {
+        SHUFFLE_PARTITIONS_SETTING: "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        TASK_ROWS_SETTING: "40",
+    }
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with spark_settings(spark, settings):
+            assert_same_rows(query(spark, shop), expected)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= CLICKS // 40
+
+
+def test_recommendations_are_ranked_in_tasks_of_bounded_size(spark, shop):
+    assert_tasks_follow_the_rows(spark, models.product_recommendations, shop)
