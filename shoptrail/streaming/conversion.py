@@ -3,22 +3,24 @@
 A new action lands between two known ones, and replaces their hop by two others. So each batch
 fetches the known neighbours of its actions, counts the hops around them once with the new actions
 and once without, and adds the difference to the totals. An ordinary session comes whole from the
-state store. Of a crowded one, only the touched hours and the ends of the hours nearby are read.
+state store, in one row, and is counted there without a shuffle. Of a crowded one, only the touched
+hours and the ends of the hours nearby are read.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.analytics import page_flow
 from shoptrail.analytics.actions import SESSION_ORDER
 from shoptrail.functions.times import UNDATED, day_label
+from shoptrail.operators.joins import broadcast_if_small
 from shoptrail.operators.sequences import Sequences
 from shoptrail.storage.batches import Batch, BatchStore, Table, days_in
 from shoptrail.storage.scratch import materialize
-from shoptrail.streaming.memory import recall, state_rows, with_memory
+from shoptrail.streaming.memory import recall, state_layout, state_rows, with_memory
 from shoptrail.streaming.runner import start_job
 
 _VIEW_COLUMNS = ("session_id", *SESSION_ORDER, "page_id")
@@ -42,28 +44,48 @@ def start_page_conversion(
     path: Sequence[int] = page_flow.DEFAULT_PATH,
 ) -> StreamingQuery:
     """Publish the conversion rate of each step of the path after each batch."""
+    limit = state_rows(actions)
 
     def apply(rows: DataFrame, store: BatchStore, batch: Batch) -> None:
         views, remembered, crowded = recall(rows, ["session_id"])
-        known = remembered.exceptAll(views)
+        moves, crowded = _remembered_changes(remembered), materialize(crowded)
         if not crowded.isEmpty():
-            known = known.unionByName(_stored_neighbours(views, crowded, store))
+            sessions = broadcast_if_small(crowded.select("session_id"))
+            new = materialize(views.join(sessions, "session_id", "left_semi"))
+            outgrown = _outgrown_views(new, crowded, store, limit)
+            known = _stored_neighbours(new, crowded, store).unionByName(outgrown).distinct()
+            moves = moves.unionByName(_count_changes(known, new))
+            batch.write(HOUR_ENDS, _hour_ends(new.unionByName(outgrown)))
         totals = (
             store.read(STEP_COUNTS)
-            .unionByName(_count_changes(known, views, path))
+            .unionByName(page_flow.steps_from_path(moves, path))
             .groupBy("from_page", "to_page")
             .agg(F.sum("hop_count").alias("hop_count"))
         )
         batch.write(STEP_COUNTS, totals)
         batch.write(CONVERSION_RATES, page_flow.rates_from_step_counts(batch.read(STEP_COUNTS)))
         batch.write(PAGE_VIEWS, _with_hour(views))
-        batch.write(HOUR_ENDS, _hour_ends(views))
 
     views = with_memory(actions.select(*_VIEW_COLUMNS), ["session_id"], "action_time")
-    identity = ["page_conversion", state_rows(actions), *path]
+    identity = ["page_conversion", *state_layout(actions), *path]
     return start_job(views, output_dir, apply, interval, identity, "update")
 
 
+def _remembered_changes(sessions: DataFrame) -> DataFrame:
+    """All moves, with a ``hop_count`` of -1 from before the batch and of 1 from after it."""
+
+    def version(views: Column, sign: int) -> Column:
+        return F.struct(views["page_id"].alias("from_page"), F.lit(sign).alias("hop_count"))
+
+    before = F.filter("views", lambda view: ~view["is_new"])
+    return (
+        sessions.select(F.sort_array("history").alias("views"))
+        .select(F.inline(F.array(version(before, -1), version(F.col("views"), 1))))
+        .withColumn("to_page", F.slice("from_page", 2, F.size("from_page")))
+        .select(F.inline(F.arrays_zip("from_page", "to_page")), "hop_count")
+    )
+
+
 def _with_hour(views: DataFrame) -> DataFrame:
     """Add the hour as text, which sorts like the times even where they are malformed."""
     return views.withColumn("hour", F.substring("action_time", 1, len("yyyy-MM-dd HH")))
@@ -77,6 +99,19 @@ def _hour_ends(views: DataFrame) -> DataFrame:
     return hours.select(F.inline("ends"))
 
 
+def _outgrown_views(
+    views: DataFrame, crowded: DataFrame, store: BatchStore, limit: int
+) -> DataFrame:
+    """The earlier views of the sessions that this batch made crowded. They have no hour ends."""
+    added = views.groupBy("session_id").agg(F.count("*").alias("added"))
+    had_few = (F.col("row_count") - F.col("added")).between(1, limit)
+    sessions = crowded.join(added, "session_id").filter(had_few)
+    days = days_in(sessions.select(F.explode("days").alias("day")), "day")
+    if not days:
+        return views.limit(0)
+    return store.look_up(PAGE_VIEWS, days, sessions.select("session_id")).drop("hour")
+
+
 def _stored_neighbours(views: DataFrame, crowded: DataFrame, store: BatchStore) -> DataFrame:
     """Stored views that include the one before and after each new view of a crowded session.
 
@@ -85,7 +120,7 @@ def _stored_neighbours(views: DataFrame, crowded: DataFrame, store: BatchStore)
     """
     touched = _with_hour(views).select("session_id", "hour").distinct()
     hours = materialize(touched.join(crowded, "session_id"))
-    same_hours = store.look_up(PAGE_VIEWS, days_in(hours, "hour"), hours.drop("days"))
+    same_hours = store.look_up(PAGE_VIEWS, days_in(hours, "hour"), hours.select(touched.columns))
 
     dates, own_date = F.array_remove("days", UNDATED), F.substring("hour", 1, len("yyyy-MM-dd"))
     nearby = F.array(
@@ -95,10 +130,10 @@ def _stored_neighbours(views: DataFrame, crowded: DataFrame, store: BatchStore)
     )
     days = days_in(hours.select(F.explode(nearby).alias("day")), "day") | {UNDATED}
     ends = store.look_up(HOUR_ENDS, days, hours.select("session_id"))
-    return same_hours.drop("hour").unionByName(ends).distinct()
+    return same_hours.drop("hour").unionByName(ends)
 
 
-def _count_changes(known: DataFrame, new: DataFrame, path: Sequence[int]) -> DataFrame:
+def _count_changes(known: DataFrame, new: DataFrame) -> DataFrame:
     """Hops with a ``hop_count`` of -1 from before the batch and of 1 from after it.
 
     Two known views may look adjacent only because those between them were not fetched. Such a hop
@@ -112,4 +147,4 @@ def _count_changes(known: DataFrame, new: DataFrame, path: Sequence[int]) -> Dat
         .with_next("page_id", "to_page")
         .rows.withColumnsRenamed({"page_id": "from_page", "sign": "hop_count"})
     )
-    return page_flow.steps_from_path(moves, path).select("from_page", "to_page", "hop_count")
+    return moves.select("from_page", "to_page", "hop_count")

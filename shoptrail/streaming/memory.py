@@ -10,51 +10,78 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from shoptrail.functions.times import day_label
 
 STATE_ROWS_SETTING = "spark.shoptrail.maxStateRows"
 STATE_ROWS = 1_000
 
+_STATE_FORMAT = 2
+_MEMORY_COLUMNS = ("kept", "days", "row_count", "batch_time")
+
 
 class Recalled(NamedTuple):
     """One batch of ``with_memory``."""
 
     # The batch's own rows.
     new: DataFrame
-    # All rows so far, the new ones included, of the touched keys that have few.
+    # The touched keys that have few rows, each with a ``history``: an array of all its rows so far,
+    # in no order. A row has the columns besides the keys, then whether it ``is_new`` in this batch.
     remembered: DataFrame
-    # The other touched keys, each with the sorted ``days`` of all its rows so far.
+    # The other touched keys, each with the sorted ``days`` and the ``row_count`` of all its rows.
     crowded: DataFrame
 
 
 def state_rows(stream: DataFrame) -> int:
-    """The most rows that the state store keeps of one key. It is part of a job's identity."""
+    """The most rows that the state store keeps of one key."""
     return int(stream.sparkSession.conf.get(STATE_ROWS_SETTING, str(STATE_ROWS)))
 
 
+def state_layout(stream: DataFrame) -> list[int]:
+    """What shapes the stored state. It is part of a job's identity."""
+    return [_STATE_FORMAT, state_rows(stream)]
+
+
 def with_memory(stream: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
     """A stream for update mode, each batch of which ``recall`` takes apart."""
     limit = state_rows(stream)
+    # In a stream, this is the time of the batch, which stays the same if the batch is repeated.
+    batch_time = F.unix_millis(F.current_timestamp())
+    values = [*(F.col(name) for name in stream.columns if name not in keys), batch_time]
+    packed = F.to_json(F.struct(*(value.alias(str(no)) for no, value in enumerate(values))))
     # This sketch is exact while it has room for all items, and stops growing beyond that.
-    kept = F.expr(f"approx_top_k(packed, {limit}, {2 * limit})")
-    is_whole = F.count("*") <= limit
+    tally = F.expr(f"approx_top_k(packed, {limit}, {2 * limit})")
+    copies = F.transform(tally, lambda row: F.array_repeat(row["item"], row["count"].cast("int")))
+    kept = F.concat(F.lit("["), F.array_join(F.flatten(copies), ","), F.lit("]"))
     memories = (
-        stream.withColumn("packed", F.to_json(F.struct("*")))
+        stream.withColumn("packed", packed)
         .groupBy(*keys)
         .agg(
-            F.when(is_whole, kept).alias("kept"),
+            F.when(F.count("*") <= limit, kept).alias("kept"),
             F.sort_array(F.collect_set(day_label(F.col(time_column)))).alias("days"),
+            F.count("*").alias("row_count"),
         )
+        .withColumn("batch_time", batch_time)
     )
     return stream.unionByName(memories, allowMissingColumns=True)
 
 
 def recall(rows: DataFrame, keys: Sequence[str]) -> Recalled:
-    new = rows.filter(F.col("days").isNull()).drop("kept", "days")
-    copies = F.array_repeat(F.from_json("item", new.schema), F.col("count").cast("int"))
+    is_key, is_whole = F.col("row_count").isNotNull(), F.col("kept").isNotNull()
+    new = rows.filter(~is_key).drop(*_MEMORY_COLUMNS)
+    names = [name for name in new.columns if name not in keys]
+    fields = rows.select(*names, "batch_time").schema
+    packed = StructType([StructField(str(no), field.dataType) for no, field in enumerate(fields)])
+    history = F.transform(
+        F.from_json("kept", ArrayType(packed)),
+        lambda row: F.struct(
+            *(row[str(no)].alias(name) for no, name in enumerate(names)),
+            (row[str(len(names))] == F.col("batch_time")).alias("is_new"),
+        ),
+    )
     return Recalled(
         new,
-        rows.select(F.inline("kept")).select(F.inline(copies)),
-        rows.filter(F.col("days").isNotNull() & F.col("kept").isNull()).select(*keys, "days"),
+        rows.filter(is_whole).select(*keys, history.alias("history")),
+        rows.filter(is_key & ~is_whole).select(*keys, "days", "row_count"),
     )

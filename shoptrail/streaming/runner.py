@@ -21,9 +21,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys, only for a metric, costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A log of changes makes a running job's commits quick, but every start has to replay it key by key.
+# A job that catches up and ends saves the store's files instead, and resumes straight from those.
+_CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 def start_job(
     stream: DataFrame,
@@ -70,6 +75,7 @@ def start_job(
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
+    defaults = _STATE_ON_DISK | {_CHANGELOG_SETTING: "true" if interval else "false"}
+    unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
     with spark_settings(spark, unset):
         return writer.start()

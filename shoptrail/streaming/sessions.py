@@ -20,7 +20,7 @@ from shoptrail.functions.actions import is_click
 from shoptrail.functions.times import HOUR, MINUTE, floor_time, seconds, seconds_between
 from shoptrail.storage.batches import Batch, BatchStore, Table, days_in
 from shoptrail.storage.scratch import materialize
-from shoptrail.streaming.memory import recall, state_rows, with_memory
+from shoptrail.streaming.memory import recall, state_layout, with_memory
 from shoptrail.streaming.runner import start_job
 
 _GAP_SECONDS = 30 * MINUTE
@@ -105,7 +105,8 @@ def start_order_payment_match(
     """
 
     def apply(rows: DataFrame, store: BatchStore, batch: Batch) -> None:
-        items, known, crowded = recall(rows, _PURCHASE_KEYS)
+        items, remembered, crowded = recall(rows, _PURCHASE_KEYS)
+        known = remembered.select(*_PURCHASE_KEYS, F.inline_outer("history")).drop("is_new")
         if not crowded.isEmpty():
             days = days_in(crowded.select(F.explode("days").alias("day")), "day")
             stored = store.look_up(PURCHASE_ITEMS, days, crowded.select("session_id", "product_id"))
@@ -122,7 +123,7 @@ def start_order_payment_match(
     periods = _periods(max(within_seconds, 1), reach)
     purchases = purchase_items(actions, "session_id").withColumn("period", periods)
     remembering = with_memory(purchases, _PURCHASE_KEYS, "acted_at")
-    identity = ["payment_match", state_rows(actions), within_seconds]
+    identity = ["payment_match", *state_layout(actions), within_seconds]
     return start_job(remembering, output_dir, apply, interval, identity, "update")
 
 

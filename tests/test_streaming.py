@@ -279,3 +279,22 @@ def test_hot_products_can_close_old_windows(spark, tmp_path):
     assert feed.send(click(0)) == published
     with pytest.raises(FileExistsError, match="other arguments"):
         Feed(spark, tmp_path, "hot_products").run()
+
+
+@pytest.mark.usefixtures("one_partition")
+def test_a_job_that_catches_up_leaves_no_changes_to_replay(spark, tmp_path):
+    Feed(spark, tmp_path, "page_conversion").send(action())
+    suffixes = {path.suffix for path in (tmp_path / "output" / "_checkpoint" / "state").rglob("*")}
+    assert ".sst" in suffixes
+    assert ".changelog" not in suffixes
+
+
+@pytest.mark.usefixtures("one_partition")
+def test_a_session_gets_its_hour_ends_only_when_it_becomes_crowded(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "page_conversion")
+    with spark_settings(spark, {STATE_ROWS_SETTING: "2"}):
+        assert feed.send(action(0), action(DAY, page_id=2)) == [(1, 2, 1, 1, 1.0)]
+        assert feed.store.read(conversion.HOUR_ENDS).count() == 0
+        assert feed.send(action(5 * DAY, page_id=3)) == [(1, 2, 1, 1, 1.0), (2, 3, 1, 1, 1.0)]
+        assert feed.store.read(conversion.HOUR_ENDS).count() == 3
+        assert feed.send(action(7_200, page_id=20)) == [(2, 3, 1, 1, 1.0)]
