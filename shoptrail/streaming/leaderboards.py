@@ -13,13 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.analytics import categories
 from shoptrail.analytics.actions import product_clicks, timed_actions
 from shoptrail.analytics.audiences import clicks_in_categories, rank_sessions
-from shoptrail.functions.times import epoch_seconds, from_epoch_seconds
+from shoptrail.functions.times import HOUR, MINUTE, epoch_seconds, from_epoch_seconds
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.schema import COUNT_COLUMNS, COUNTS_DDL
 from shoptrail.storage.batches import Batch, BatchStore, Table, days_in
+from shoptrail.storage.scratch import materialize
 from shoptrail.streaming.runner import start_job
 
 _SESSION_RANKS = "category_id string, session_id string, click_count bigint, session_rank bigint"
+_SLIDE_SECONDS = 15 * MINUTE
+_WINDOWS_PER_STATE_ROW = 8
 
 TOP_CATEGORIES = Table(
     "top_categories", f"category_id string, {COUNTS_DDL}, category_rank bigint", replaces=True
@@ -98,24 +101,53 @@ def start_hot_products(
     clicks = timed_actions(product_clicks(actions)).withColumn("instant", instant)
     if close_after:
         clicks = clicks.withWatermark("instant", close_after)
-    running = (
-        clicks.groupBy(F.window("instant", "60 minutes", "15 minutes"), "product_id")
-        .agg(F.count("*").alias("click_count"))
-        .withColumn("window_start", from_epoch_seconds(F.unix_seconds("window.start")))
-        .drop("window")
-    )
+    # A watermark closes whole rows of the state, so under one each window keeps a row to itself.
+    per_row = 1 if close_after else _WINDOWS_PER_STATE_ROW
 
-    def apply(counts: DataFrame, store: BatchStore, batch: Batch) -> None:
+    def best(counts: DataFrame) -> DataFrame:
+        order = [F.desc("click_count"), "product_id"]
+        return top_per_group(counts, ["window_start"], order, k, "product_rank")
+
+    def apply(rows: DataFrame, store: BatchStore, batch: Batch) -> None:
+        counts = materialize(best(_single_windows(rows)))
         leaders = store.read(HOT_PRODUCTS, days_in(counts, "window_start"))
         contenders = _latest(leaders, counts, ["window_start", "product_id"], ["click_count"])
-        order = [F.desc("click_count"), "product_id"]
-        ranked = top_per_group(contenders, ["window_start"], order, k, "product_rank")
-        batch.write(HOT_PRODUCTS, ranked)
+        batch.write(HOT_PRODUCTS, best(contenders))
 
-    identity = ["hot_products", k, close_after or "never"]
+    running = _window_counts(clicks, per_row)
+    identity = ["hot_products", k, close_after or "never", per_row]
     return start_job(running, output_dir, apply, interval, identity, "update")
 
 
+def _window_counts(clicks: DataFrame, per_row: int) -> DataFrame:
+    """Each product's ``click_counts`` in ``per_row`` consecutive windows from ``first_start`` on.
+
+    The four windows of a click thus mostly cost one update of the state instead of four.
+    """
+    stride = per_row * _SLIDE_SECONDS
+    span = F.window("instant", f"{stride - _SLIDE_SECONDS + HOUR} seconds", f"{stride} seconds")
+    first_start = F.unix_seconds("span.start")
+    elapsed, starts = F.col("elapsed"), range(0, stride, _SLIDE_SECONDS)
+    counts = [F.count_if(elapsed.between(start, start + HOUR - 1)) for start in starts]
+    return (
+        clicks.withColumn("span", span)
+        .withColumn("elapsed", F.unix_seconds("instant") - first_start)
+        .groupBy("span", "product_id")
+        .agg(F.array(*counts).alias("click_counts"))
+        .select(first_start.alias("first_start"), "product_id", "click_counts")
+    )
+
+
+def _single_windows(counts: DataFrame) -> DataFrame:
+    """One row for each window of ``_window_counts`` in which the product was clicked."""
+    start = from_epoch_seconds(F.col("first_start") + _SLIDE_SECONDS * F.col("window_no"))
+    return (
+        counts.select("*", F.posexplode("click_counts").alias("window_no", "click_count"))
+        .filter(F.col("click_count") > 0)
+        .select(start.alias("window_start"), "product_id", "click_count")
+    )
+
+
 def _latest(
     known: DataFrame, changed: DataFrame, keys: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:

@@ -298,3 +298,13 @@ def test_a_session_gets_its_hour_ends_only_when_it_becomes_crowded(spark, tmp_pa
         assert feed.send(action(5 * DAY, page_id=3)) == [(1, 2, 1, 1, 1.0), (2, 3, 1, 1, 1.0)]
         assert feed.store.read(conversion.HOUR_ENDS).count() == 3
         assert feed.send(action(7_200, page_id=20)) == [(2, 3, 1, 1, 1.0)]
+
+
+@pytest.mark.usefixtures("one_partition")
+@pytest.mark.parametrize("second, state_rows", [(0, 2), (2_699, 2), (2_700, 1), (7_199, 1)])
+def test_the_four_windows_of_a_click_share_their_state(spark, tmp_path, second, state_rows):
+    feed = Feed(spark, tmp_path, "hot_products")
+    feed.land(click(second))
+    assert feed.catch_up().lastProgress.stateOperators[0].numRowsUpdated == state_rows
+    starts = [at(900 * (second // 900 - back)) for back in (3, 2, 1, 0)]
+    assert rows_of(feed.store.read(feed.table)) == [(start, 1, 1, 1) for start in starts]
