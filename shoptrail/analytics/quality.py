@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from shoptrail.analytics.actions import with_action_timestamp, with_markers
 from shoptrail.functions.actions import is_click, is_present, is_product_click
 from shoptrail.functions.times import HOUR, seconds
+from shoptrail.operators.tasks import bounded_tasks
 from shoptrail.schema import CATEGORY_FIELDS, LOG_FIELDS
+from shoptrail.storage.scratch import materialize
 
 
 def log_quality_report(
@@ -34,7 +36,9 @@ def log_quality_report(
         "unknown_product": (product, products.select("product_id")),
         "unknown_city": (F.col("city_id"), cities.select("city_id")),
     }
-    return report.join(_unmatched(rows, lists), "received_day", "left").fillna(0)
+    # Nearly every action is an original, so a task holds all the rows that it compares.
+    with bounded_tasks(actions.sparkSession, actions.count()):
+        return materialize(report.join(_unmatched(rows, lists), "received_day", "left").fillna(0))
 
 
 def _row_faults(rows: DataFrame, late_seconds: int) -> DataFrame:

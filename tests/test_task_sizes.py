@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALS
 
 from shoptrail.operators.slices import MIN_SLICE_ROWS_SETTING
 from shoptrail.operators.tasks import TASK_ROWS_SETTING, bounded_tasks
-from shoptrail.plans import models
+from shoptrail.plans import models, quality
 from shoptrail.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions, spark_settings
 from tests.helpers.compare import assert_same_rows, rows_of
 from tests.helpers.rows import click, write_tables
@@ -74,3 +74,7 @@ def assert_tasks_follow_the_rows(spark, query, shop):
 
 def test_recommendations_are_ranked_in_tasks_of_bounded_size(spark, shop):
     assert_tasks_follow_the_rows(spark, models.product_recommendations, shop)
+
+
+def test_resent_actions_are_found_in_tasks_of_bounded_size(spark, shop):
+    assert_tasks_follow_the_rows(spark, quality.log_quality_report, shop)
