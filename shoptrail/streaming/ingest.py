@@ -7,12 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.analytics.actions import with_markers
 from shoptrail.jobs.ingest import append_log
 from shoptrail.schema import LOG_DDL, LOG_FIELDS
+from shoptrail.session import spark_settings
 from shoptrail.sources.log_files import locate_lines
 from shoptrail.sources.parsing import ParsedLog
 from shoptrail.storage.batches import Batch, BatchStore, Table
 from shoptrail.streaming.runner import start_job
 
-DISTINCT_ACTIONS = Table("distinct_actions", LOG_DDL, day_column="action_date")
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
+# Sorted, the actions of a session lie together again and compress well.
+DISTINCT_ACTIONS = Table(
+    "distinct_actions", LOG_DDL, day_column="action_date", lookup_by=("session_id", "action_time")
+)
 
 
 def start_log_ingest(
@@ -36,10 +42,14 @@ def start_dedupe_actions(
     """
 
     def apply(rows: DataFrame, _store: BatchStore, batch: Batch) -> None:
-        batch.write(DISTINCT_ACTIONS, rows.filter("is_new"))
+        # The stream's own session has adaptive execution off, which filing the rows by day needs.
+        adaptive = {_ADAPTIVE_SETTING: actions.sparkSession.conf.get(_ADAPTIVE_SETTING)}
+        with spark_settings(rows.sparkSession, adaptive):
+            batch.write(DISTINCT_ACTIONS, rows.filter("is_new"))
 
     # In a stream, this is the time of the batch, which stays the same if the batch is repeated.
     stamped = with_markers(actions).withColumn("batch_time", F.current_timestamp())
     is_new = F.min("batch_time") == F.max("batch_time")
     sightings = stamped.groupBy(*LOG_FIELDS).agg(is_new.alias("is_new"))
-    return start_job(sightings, output_dir, apply, interval, ["dedupe_actions"], "update")
+    identity = ["dedupe_actions"]
+    return start_job(sightings, output_dir, apply, interval, identity, "update", stage_rows=False)

@@ -25,7 +25,7 @@ def replay_actions(
     partitions = partitions_for(spark, sum(delivery.count() for delivery in deliveries))
     with spark_settings(spark, {SHUFFLE_PARTITIONS_SETTING: str(partitions)}):
         for delivery in deliveries:
-            delivery.write.mode("append").parquet(inbox)
+            delivery.write.mode("append").parquet(inbox, compression="zstd")
             start(stream_actions(spark, inbox), output_dir).awaitTermination()
 
 

@@ -308,3 +308,11 @@ def test_the_four_windows_of_a_click_share_their_state(spark, tmp_path, second,
     assert feed.catch_up().lastProgress.stateOperators[0].numRowsUpdated == state_rows
     starts = [at(900 * (second // 900 - back)) for back in (3, 2, 1, 0)]
     assert rows_of(feed.store.read(feed.table)) == [(start, 1, 1, 1) for start in starts]
+
+
+def test_distinct_actions_are_written_once_and_by_session(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("shoptrail.streaming.runner.scratch_path")
+    names = [f"s{number:02d}" for number in range(40)]
+    Feed(spark, tmp_path, "dedupe_actions").send(*(click(session_id=name) for name in 2 * names))
+    (written,) = (tmp_path / "output").glob("batch=*/**/*.parquet")
+    assert pq.ParquetFile(written).read()["session_id"].to_pylist() == names
