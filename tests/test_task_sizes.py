@@ -78,3 +78,7 @@ def test_recommendations_are_ranked_in_tasks_of_bounded_size(spark, shop):
 
 def test_resent_actions_are_found_in_tasks_of_bounded_size(spark, shop):
     assert_tasks_follow_the_rows(spark, quality.log_quality_report, shop)
+
+
+def test_sessions_are_measured_in_tasks_of_bounded_size(spark, shop):
+    assert_tasks_follow_the_rows(spark, models.session_anomaly_scores, shop)
